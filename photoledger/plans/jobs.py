@@ -9,10 +9,13 @@ return the tables as written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from photoledger.plans import reports, profiles
-from photoledger.session import ensure_utc
-from photoledger.sources import read_table, table_path
+from photoledger.operators import merge
+from photoledger.operators.photos import latest_probes
+from photoledger.plans import crawl, images, ingest, profiles, reports
+from photoledger.session import ensure_utc, new_run_folder
+from photoledger.sources import read_table, snapshot, table_path
 
 
 def tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -185,3 +188,178 @@ def approx_distinct_image_urls(spark: SparkSession, root: str) -> DataFrame:
 def shared_image_components(spark: SparkSession, root: str) -> DataFrame:
     (image,) = tables(spark, root, "image")
     return profiles.shared_image_components(image)
+
+
+# ---------------------------------------------------------------- crawl extraction
+
+
+def latest_pages(spark: SparkSession, root: str) -> DataFrame:
+    (pages,) = tables(spark, root, "crawled_pages")
+    return snapshot.latest_pages(pages)
+
+
+def extract_post_links(spark: SparkSession, root: str) -> DataFrame:
+    (pages,) = tables(spark, root, "crawled_pages")
+    return crawl.extract_post_links(pages)
+
+
+def extract_posts(spark: SparkSession, root: str) -> DataFrame:
+    (pages,) = tables(spark, root, "crawled_pages")
+    return crawl.extract_posts(pages)
+
+
+def extract_tags(spark: SparkSession, root: str) -> DataFrame:
+    (pages,) = tables(spark, root, "crawled_pages")
+    return crawl.extract_tags(pages)
+
+
+def extract_image_refs(spark: SparkSession, root: str) -> DataFrame:
+    (pages,) = tables(spark, root, "crawled_pages")
+    return crawl.extract_image_refs(pages)
+
+
+def valid_posts(spark: SparkSession, root: str) -> DataFrame:
+    (pages,) = tables(spark, root, "crawled_pages")
+    return crawl.valid_posts(crawl.extract_posts(pages))
+
+
+def filter_image_refs(spark: SparkSession, root: str) -> DataFrame:
+    (pages,) = tables(spark, root, "crawled_pages")
+    return crawl.filter_image_refs(crawl.extract_image_refs(pages))
+
+
+def repair_image_urls(spark: SparkSession, root: str) -> DataFrame:
+    (pages,) = tables(spark, root, "crawled_pages")
+    return crawl.repair_image_urls(crawl.filter_image_refs(crawl.extract_image_refs(pages)))
+
+
+def parse_post_dates(spark: SparkSession, root: str) -> DataFrame:
+    (pages,) = tables(spark, root, "crawled_pages")
+    return crawl.parse_post_dates(crawl.extract_posts(pages))
+
+
+def resolve_page_urls(spark: SparkSession, root: str) -> DataFrame:
+    (pages,) = tables(spark, root, "crawled_pages")
+    return crawl.resolve_page_urls(crawl.extract_post_links(pages), snapshot.latest_pages(pages))
+
+
+def unlisted_post_pages(spark: SparkSession, root: str) -> DataFrame:
+    (pages,) = tables(spark, root, "crawled_pages")
+    return crawl.unlisted_post_pages(pages)
+
+
+def archive_month_coverage(spark: SparkSession, root: str) -> DataFrame:
+    (pages,) = tables(spark, root, "crawled_pages")
+    return crawl.archive_month_coverage(spark, pages)
+
+
+# ---------------------------------------------------------------- merge previews
+
+
+def _incoming(pages: DataFrame) -> DataFrame:
+    return crawl.incoming_posts(crawl.parsed_posts(pages))
+
+
+def post_surrogate_ids(spark: SparkSession, root: str) -> DataFrame:
+    pages, post = tables(spark, root, "crawled_pages", "post")
+    return merge.surrogate_ids(crawl.valid_posts(crawl.extract_posts(pages)), post)
+
+
+def post_upsert_changes(spark: SparkSession, root: str) -> DataFrame:
+    pages, post = tables(spark, root, "crawled_pages", "post")
+    return merge.upsert_changes(post, _incoming(pages))
+
+
+def _repaired_refs_and_ids(pages: DataFrame, post: DataFrame):
+    parsed = crawl.parsed_posts(pages)
+    valid = parsed.where(F.col("has_body") & F.col("has_title")).select("url")
+    refs = crawl.repair_image_urls(crawl.filter_image_refs(crawl.image_refs_of(parsed)))
+    return refs, merge.surrogate_ids(valid, post), valid
+
+
+def pending_images(spark: SparkSession, root: str) -> DataFrame:
+    pages, post, image = tables(spark, root, "crawled_pages", "post", "image")
+    refs, ids, _ = _repaired_refs_and_ids(pages, post)
+    return merge.pending_images(merge.candidate_images(refs, ids), image)
+
+
+def images_no_longer_on_page(spark: SparkSession, root: str) -> DataFrame:
+    pages, post, image = tables(spark, root, "crawled_pages", "post", "image")
+    refs, _, valid = _repaired_refs_and_ids(pages, post)
+    return merge.images_no_longer_on_page(image, post, valid, refs)
+
+
+# ---------------------------------------------------------------- image bytes
+
+
+def _latest_blobs(spark: SparkSession, root: str) -> DataFrame:
+    (blobs,) = tables(spark, root, "image_blobs")
+    return latest_probes(blobs)
+
+
+def image_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    return images.image_dimensions(_latest_blobs(spark, root))
+
+
+def extract_exif(spark: SparkSession, root: str) -> DataFrame:
+    return images.extract_exif(_latest_blobs(spark, root))
+
+
+def blank_exif_to_null(spark: SparkSession, root: str) -> DataFrame:
+    return images.blank_exif_to_null(images.extract_exif(_latest_blobs(spark, root)))
+
+
+def exif_timestamp_validity(spark: SparkSession, root: str) -> DataFrame:
+    return images.exif_timestamp_validity(images.extract_exif(_latest_blobs(spark, root)))
+
+
+def inspect_images(spark: SparkSession, root: str) -> DataFrame:
+    (blobs,) = tables(spark, root, "image_blobs")
+    return images.inspect_images(blobs)
+
+
+def duplicate_blob_content(spark: SparkSession, root: str) -> DataFrame:
+    return images.duplicate_blob_content(_latest_blobs(spark, root))
+
+
+# ---------------------------------------------------------------- ingest (these write)
+
+
+def _ingest(spark: SparkSession, root: str, wanted: str) -> ingest.IngestResult:
+    """One ingest into a fresh store under the work root, started from the tables in ``root``."""
+    pages, blobs = tables(spark, root, "crawled_pages", "image_blobs")
+    store = ingest.open_store(
+        spark, new_run_folder(spark, "ingest"), table_path(root, "post"), table_path(root, "image")
+    )
+    urls = ingest.post_urls_of_crawl(pages) if wanted == "crawl" else None
+    return ingest.ingest(spark, pages, blobs, store, wanted=urls)
+
+
+def ingest_archive(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, "archive").post
+
+
+def ingest_archive_images(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, "archive").image
+
+
+def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, "archive").rejects
+
+
+def ingest_posts(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, "crawl").post
+
+
+def append_images(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, "crawl").image
+
+
+def upsert_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Merge every valid crawled post into the stored posts and write the result as a new version."""
+    pages, post = tables(spark, root, "crawled_pages", "post")
+    store = ingest.open_store(
+        spark, new_run_folder(spark, "upsert"), table_path(root, "post"), table_path(root, "image")
+    )
+    merged = merge.upsert_posts(store.read("post"), _incoming(pages))
+    return store.replace("post", merged)

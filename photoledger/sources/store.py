@@ -116,10 +116,14 @@ class TableStore:
         return self.read(name)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Add the rows of ``df`` to ``name`` without touching stored rows."""
+        """Add the rows of ``df`` to ``name`` without touching stored rows. Appending no rows
+        leaves the table's version unchanged."""
         expected = self.version(name)
         current = self.folders(name)
         folder = self._new_folder(name)
         df.write.mode("errorifexists").parquet(folder)
+        if self.spark.read.schema(df.schema).parquet(folder).limit(1).count() == 0:
+            self._fs.delete(self._Path(folder), True)  # the empty folder this call just wrote
+            return self.read(name)
         self._switch(name, current + [folder], expected)
         return self.read(name)
