@@ -282,7 +282,7 @@ def probe(data: bytes | None) -> dict:
 # ---------------------------------------------------------------- the Spark pass
 
 PROBED_SCHEMA = (
-    "url string, fetched_at timestamp, has_content boolean, digest string, file_size bigint, "
+    "url string, fetched_at timestamp, has_content boolean, digest string, head binary, file_size bigint, "
     "readable boolean, width int, height int, "
     + ", ".join(f"{f} string" for f in EXIF_FIELDS)
 )
@@ -293,6 +293,7 @@ _ARROW = pa.schema(
         ("fetched_at", pa.timestamp("us", tz="UTC")),
         ("has_content", pa.bool_()),
         ("digest", pa.string()),
+        ("head", pa.binary()),
         ("file_size", pa.int64()),
         ("readable", pa.bool_()),
         ("width", pa.int32()),
@@ -302,6 +303,8 @@ _ARROW = pa.schema(
 )
 
 _INT32 = 2**31
+# Leading bytes kept with each probe row, to order downloads of one URL made at the same time.
+HEAD_BYTES = 256
 
 
 def _probe_batches(batches):
@@ -309,6 +312,7 @@ def _probe_batches(batches):
         cols = {name: [] for name in _ARROW.names}
         cols["url"] = batch.column("url").to_pylist()
         cols["digest"] = batch.column("digest").to_pylist()
+        cols["head"] = batch.column("head").to_pylist()
         for data in batch.column("content").to_pylist():
             info = probe(data)
             if info["readable"] and not all(0 <= info[k] < _INT32 for k in ("width", "height")):
@@ -325,9 +329,16 @@ def _probe_batches(batches):
 
 
 def probe_blobs(blobs: DataFrame) -> DataFrame:
-    """One metadata row per blob row (schema ``PROBED_SCHEMA``), computed where the bytes are read."""
+    """One metadata row per blob row (schema ``PROBED_SCHEMA``), computed where the bytes are read.
+    ``digest`` is the SHA-256 of the bytes and ``head`` their first ``HEAD_BYTES`` bytes."""
     ship_package(blobs.sparkSession)
-    src = blobs.select("url", "fetched_at", "content", F.sha2(F.col("content"), 256).alias("digest"))
+    src = blobs.select(
+        "url",
+        "fetched_at",
+        "content",
+        F.sha2(F.col("content"), 256).alias("digest"),
+        F.substring(F.col("content"), 1, HEAD_BYTES).alias("head"),
+    )
     return src.mapInArrow(_probe_batches, PROBED_SCHEMA)
 
 

@@ -107,6 +107,16 @@ def check_keys(post: DataFrame, new_images: DataFrame, stored_images: DataFrame)
         raise ConstraintError("key rules broken: " + ", ".join(f"{r['rule']}={r['count']}" for r in problems))
 
 
+def latest_probes_of(blobs: DataFrame, urls: DataFrame) -> DataFrame:
+    """Latest-download metadata of the given URLs only, reading bytes only for them when the URL
+    list is small enough to broadcast (checked by counting it); otherwise every blob is probed
+    where it is read and the small metadata rows are filtered. Bytes are never shuffled."""
+    urls = urls.checkpoint()
+    if urls.count() <= BROADCAST_PENDING_URLS:
+        return latest_probes(blobs.join(F.broadcast(urls), "url", "left_semi"))
+    return latest_probes(blobs).join(urls, "url", "left_semi")
+
+
 def ingest(
     spark: SparkSession,
     pages: DataFrame,
@@ -135,13 +145,7 @@ def ingest(
     pending = merge.pending_images(merge.candidate_images(refs, ids), stored_image)
     pending = pending.join(page_of, "post_id", "inner").checkpoint()
 
-    pending_urls = pending.select("url").distinct()
-    if pending_urls.count() <= BROADCAST_PENDING_URLS:
-        wanted_blobs = blobs.join(F.broadcast(pending_urls), "url", "left_semi")
-        latest_blob = latest_probes(wanted_blobs)
-    else:
-        latest_blob = latest_probes(blobs).join(pending_urls, "url", "left_semi")
-    latest_blob = latest_blob.checkpoint()
+    latest_blob = latest_probes_of(blobs, pending.select("url").distinct()).checkpoint()
     new_images = merge.new_image_rows(pending.select("post_id", "url"), clean_metadata(latest_blob)).checkpoint()
 
     check_keys(new_post, new_images, stored_image)

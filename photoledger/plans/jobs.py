@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from photoledger.operators import merge
 from photoledger.operators.photos import latest_probes
+from photoledger import streaming
 from photoledger.plans import crawl, images, ingest, profiles, reports
 from photoledger.session import ensure_utc, new_run_folder
-from photoledger.sources import read_table, snapshot, table_path
+from photoledger.sources import TableStore, read_table, snapshot, table_path
 
 
 def tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -363,3 +364,57 @@ def upsert_posts(spark: SparkSession, root: str) -> DataFrame:
     )
     merged = merge.upsert_posts(store.read("post"), _incoming(pages))
     return store.replace("post", merged)
+
+
+# ---------------------------------------------------------------- streaming (these write)
+
+
+def _stream_pages(spark: SparkSession, root: str, keep_posts_stat: bool) -> TableStore:
+    ensure_utc(spark)
+    store = TableStore(spark, new_run_folder(spark, "stream-pages"))
+    store.seed("post_seed", table_path(root, "post"))
+    store.seed("post", table_path(root, "post"))
+    stream = streaming.read_stream(spark, table_path(root, "crawled_pages"), "crawled_pages")
+    streaming.run_stream(stream, streaming.PostStream(store, keep_posts_stat=keep_posts_stat), f"{store.root}/_checkpoint")
+    return store
+
+
+def stream_ingest_pages(spark: SparkSession, root: str) -> DataFrame:
+    return _stream_pages(spark, root, keep_posts_stat=False).read("post")
+
+
+def stream_posts_stat(spark: SparkSession, root: str) -> DataFrame:
+    store = _stream_pages(spark, root, keep_posts_stat=True)
+    return store.read("posts_stat") if store.exists("posts_stat") else reports.posts_stat(store.read("post"))
+
+
+def stream_image_metadata(spark: SparkSession, root: str) -> DataFrame:
+    ensure_utc(spark)
+    store = TableStore(spark, new_run_folder(spark, "stream-blobs"))
+    stream = streaming.read_stream(spark, table_path(root, "image_blobs"), "image_blobs")
+    streaming.run_stream(stream, streaming.ImageMetadataStream(store), f"{store.root}/_checkpoint")
+    return store.read("image_metadata")
+
+
+def _stream_images(spark: SparkSession, root: str, keep_cameras_stat: bool) -> TableStore:
+    pages, post, image = tables(spark, root, "crawled_pages", "post", "image")
+    store = TableStore(spark, new_run_folder(spark, "stream-images"))
+    store.seed("image", table_path(root, "image"))
+    store.replace("post", merge.upsert_posts(post, _incoming(pages)))  # posts before their images
+    pending = streaming.pending_for_crawl(pages, post, image).checkpoint()
+    stream = streaming.read_stream(spark, table_path(root, "image_blobs"), "image_blobs")
+    sink = streaming.ImageAppendStream(store, pending, keep_cameras_stat=keep_cameras_stat)
+    streaming.run_stream(stream, sink, f"{store.root}/_checkpoint")
+    return store
+
+
+def stream_append_images(spark: SparkSession, root: str) -> DataFrame:
+    store = _stream_images(spark, root, keep_cameras_stat=False)
+    return merge.stored_images_by_key(store.read("image")).select("post_id", "url", "width", "height", "file_size")
+
+
+def stream_cameras_stat(spark: SparkSession, root: str) -> DataFrame:
+    store = _stream_images(spark, root, keep_cameras_stat=True)
+    if store.exists("cameras_stat"):
+        return store.read("cameras_stat")
+    return reports.cameras_stat(merge.stored_images_by_key(store.read("image")), store.read("post"))
