@@ -140,20 +140,20 @@ def top_one_per_group(df: DataFrame, group: str, metric: str, tiebreak: str) ->
 
 
 def densify(df: DataFrame, row_col: str, col_col: str, value_col: str, fill=0) -> DataFrame:
-    """Every distinct ``row_col`` with every distinct ``col_col``, ``value_col`` filled with ``fill``.
+    """Every distinct ``row_col`` with every distinct ``col_col``, ``value_col`` filled with ``fill``
+    and other columns NULL where ``df`` has no cell.
 
-    The distinct column values are gathered into one array (they must be few, as years are) and
-    exploded per row value, then the original cells are joined back null-safely.
+    The distinct column values must be few (years are): they are gathered into one array, which
+    is attached to each distinct row value and exploded; the cells are joined back null-safely.
     """
-    cols = df.agg(F.array_sort(F.collect_set(F.struct(F.col(col_col).alias("v")))).alias("_cols"))
+    cols = df.agg(F.collect_set(F.struct(F.col(col_col).alias("v"))).alias("_cols"))
     rows = df.select(row_col).distinct()
-    grid = rows.crossJoin(F.broadcast(cols)).select(row_col, F.explode_outer("_cols").alias("_c")).select(
+    grid = rows.crossJoin(F.broadcast(cols)).select(row_col, F.explode("_cols").alias("_c")).select(
         row_col, F.col("_c.v").alias(col_col)
     )
-    cells = df.select(
-        F.col(row_col).alias("_r"), F.col(col_col).alias("_k"), *[c for c in df.columns if c not in (row_col, col_col)]
-    )
-    cond = grid[row_col].eqNullSafe(cells["_r"]) & grid[col_col].eqNullSafe(cells["_k"])
+    others = [c for c in df.columns if c not in (row_col, col_col)]
+    cells = df.select(F.col(row_col).alias("_r"), F.col(col_col).alias("_k"), *others)
+    cond = (grid[row_col] == cells["_r"]) & grid[col_col].eqNullSafe(cells["_k"])
     out = grid.join(cells, cond, "left").drop("_r", "_k")
     return out.withColumn(value_col, F.coalesce(F.col(value_col), F.lit(fill)))
 

@@ -131,8 +131,9 @@ def ingest(
     if wanted is None:
         wanted = wanted_from_archive(latest, selectors, months)
     resolved = crawl.resolve_page_urls(wanted, latest)
-    pages_wanted = crawl.post_pages(latest).join(wanted, "url", "left_semi")
-    parsed = parse_pages(pages_wanted, selectors).checkpoint()
+    found = latest.where(F.col("html").isNotNull()).join(wanted, "url", "left_semi")
+    parsed_all = parse_pages(found, selectors).checkpoint()
+    parsed = parsed_all.where(is_post_url(F.col("url")))
 
     stored_post = store.read("post")
     stored_image = store.read("image")
@@ -151,7 +152,7 @@ def ingest(
     check_keys(new_post, new_images, stored_image)
     post_after = store.replace("post", new_post)
     store.append("image", new_images)
-    rejects = page_rejects(resolved, parsed).unionByName(image_rejects(pending, latest_blob)).distinct()
+    rejects = page_rejects(resolved, parsed_all).unionByName(image_rejects(pending, latest_blob)).distinct()
     rejects_after = store.replace("ingest_rejects", rejects)
     return IngestResult(post_after, merge.stored_images_by_key(store.read("image")), rejects_after)
 

@@ -418,3 +418,20 @@ def stream_cameras_stat(spark: SparkSession, root: str) -> DataFrame:
     if store.exists("cameras_stat"):
         return store.read("cameras_stat")
     return reports.cameras_stat(merge.stored_images_by_key(store.read("image")), store.read("post"))
+
+
+def publish_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Compute and publish all default reports under a reports folder of the work root."""
+    image, post = tables(spark, root, "image", "post")
+    store = TableStore(spark, new_run_folder(spark, "reports"))
+    return reports.publish_reports(image, post, store)
+
+
+def camera_model_variants(spark: SparkSession, root: str) -> DataFrame:
+    (image,) = tables(spark, root, "image")
+    return profiles.camera_model_variants(image)
+
+
+def suspect_capture_times(spark: SparkSession, root: str) -> DataFrame:
+    image, post = tables(spark, root, "image", "post")
+    return profiles.suspect_capture_times(image, post)

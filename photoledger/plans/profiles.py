@@ -229,3 +229,41 @@ def approx_distinct_image_urls(image: DataFrame, rsd: float = 0.005) -> DataFram
         F.approx_count_distinct("url", rsd).cast("long").alias("urls"),
         F.approx_count_distinct("post_id", rsd).cast("long").alias("posts"),
     )
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def camera_model_variants(image: DataFrame) -> DataFrame:
+    """Camera model texts that differ only in case or surrounding white space.
+
+    The camera report groups by exact text, so one camera written ``Korvex D7``, ``Korvex D7 `` and
+    ``KORVEX D7`` is split into three rows. One row per variant of every model key (trimmed,
+    lower-cased text) that has at least two variants: ``(model_key, exif_camera_model, n_images)``.
+    """
+    key = F.lower(F.trim(F.col("exif_camera_model")))
+    per_text = (
+        image.where(F.col("exif_camera_model").isNotNull())
+        .groupBy("exif_camera_model")
+        .agg(F.count(F.lit(1)).alias("n_images"))
+        .withColumn("model_key", key)
+    )
+    keys = per_text.groupBy("model_key").agg(F.count(F.lit(1)).alias("_variants")).where(F.col("_variants") >= 2)
+    return per_text.join(keys.select("model_key"), "model_key", "left_semi").select(
+        "model_key", "exif_camera_model", "n_images"
+    )
+
+
+def suspect_capture_times(image: DataFrame, post: DataFrame, default_dates=("2001-01-01",)) -> DataFrame:
+    """Image rows whose capture time cannot be right: later than their post's publication, or on
+    a camera's factory-default date. ``(id, post_id, exif_date_time, date_published, reason)``."""
+    p = post.select(F.col("id").alias("_pid"), "date_published")
+    j = image.where(F.col("exif_date_time").isNotNull()).select("id", "post_id", "exif_date_time").join(
+        p, F.col("post_id") == F.col("_pid"), "inner"
+    )
+    reason = F.when(F.to_date("exif_date_time").isin(*[F.lit(d).cast("date") for d in default_dates]), "default date").when(
+        F.col("exif_date_time") > F.col("date_published"), "after publication"
+    )
+    return j.select("id", "post_id", "exif_date_time", "date_published", reason.alias("reason")).where(
+        F.col("reason").isNotNull()
+    )

@@ -23,6 +23,7 @@ from photoledger.functions import (
 )
 from photoledger.operators.relational import (
     DEFAULT_YEARS,
+    densify,
     first_seen,
     images_with_posts,
     photo_year_matrix,
@@ -182,24 +183,10 @@ def top_tags_by_year(
 
 
 def top_tags_long(post: DataFrame, k: int = 5, exclude: Sequence[str] = (NEWS_TAG,)) -> DataFrame:
-    """Every kept tag with every year that kept any tag: count and rank where kept, else 0 and NULL.
-
-    The kept years are few (one per calendar year present, plus NULL), so they are gathered into
-    one array that is attached to each kept tag and exploded.
-    """
-    kept = top_tags(post, k, exclude)
-    years = kept.agg(F.collect_set(F.struct(F.col("year").alias("y"))).alias("_years"))
-    tags = kept.select("tag").distinct()
-    grid = tags.crossJoin(F.broadcast(years)).select("tag", F.explode("_years").alias("_y")).select(
-        "tag", F.col("_y.y").alias("year")
-    )
-    k2 = kept.select(F.col("tag").alias("_t"), F.col("year").alias("_yr"), "count", "rank")
-    cond = (grid["tag"] == k2["_t"]) & grid["year"].eqNullSafe(k2["_yr"])
-    return grid.join(k2, cond, "left").select(
-        "tag",
-        "year",
-        F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("tags_count"),
-        F.col("rank").cast("int"),
+    """Every kept tag with every year that kept any tag: count and rank where kept, else 0 and NULL."""
+    kept = top_tags(post, k, exclude).select("tag", "year", F.col("count").alias("tags_count"), "rank")
+    return densify(kept, "tag", "year", "tags_count").select(
+        "tag", "year", F.col("tags_count").cast("long"), F.col("rank").cast("int")
     )
 
 
@@ -245,3 +232,29 @@ def posts_heatmap_cells(post: DataFrame, years: Sequence[int] = DEFAULT_YEARS) -
 
 def top_tags_heatmap_cells(post: DataFrame, years: Sequence[int] = DEFAULT_YEARS, k: int = 5) -> DataFrame:
     return heatmap_cells(top_tags_by_year(post, years, k), "tag", years)
+
+
+# ---------------------------------------------------------------- publishing
+
+DEFAULT_REPORTS = {
+    "cameras_stat": lambda image, post: cameras_stat(image, post),
+    "iso_stat": lambda image, post: iso_stat(image, post),
+    "posts_stat": lambda image, post: posts_stat(post),
+    "most_popular_dimensions": lambda image, post: most_popular_dimensions(image, post),
+    "top_tags_by_year": lambda image, post: top_tags_by_year(post),
+    "camera_heatmap_cells": lambda image, post: camera_heatmap_cells(image, post),
+    "iso_heatmap_cells": lambda image, post: iso_heatmap_cells(image, post),
+    "posts_heatmap_cells": lambda image, post: posts_heatmap_cells(post),
+}
+
+
+def publish_reports(image: DataFrame, post: DataFrame, store) -> DataFrame:
+    """Write every default report as its own table in ``store`` (replacing earlier output), make
+    each queryable by name as a temporary view, and return ``(report, rows)``."""
+    counts = None
+    for name, build in DEFAULT_REPORTS.items():
+        written = store.replace(name, build(image, post))
+        written.createOrReplaceTempView(name)
+        n = written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows")
+        counts = n if counts is None else counts.unionByName(n)
+    return counts
