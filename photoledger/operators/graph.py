@@ -19,17 +19,23 @@ from photoledger.session import work_root
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``(node, component)`` for every non-NULL node; ``component`` is the smallest node reachable.
 
-    Rounds repeat until no label changes; the number of rounds follows the longest chain of
-    shared links, and ``max_rounds`` guards against runaway input (exceeding it raises).
+    The edges are written once in two layouts, hash-partitioned by node and by link. Checkpoints
+    keep their partitioning, so in each round the joins need no shuffle of the edges; only the
+    per-link and per-node minimums (partially aggregated) move. Rounds repeat until no label
+    changes; their number follows the longest chain of shared links, and ``max_rounds`` guards
+    against runaway input (exceeding it raises).
     """
     spark = edges.sparkSession
     work_root(spark)
-    e = edges.where(F.col("node").isNotNull()).select("node", "link")
-    links = e.where(F.col("link").isNotNull()).distinct()
-    labels = e.select("node").distinct().withColumn("component", F.col("node")).checkpoint()
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pairs = edges.where(F.col("node").isNotNull()).select("node", "link").repartition(parts, "node")
+    pairs = pairs.distinct().checkpoint()
+    by_node = pairs.where(F.col("link").isNotNull())
+    by_link = by_node.repartition(parts, "link").checkpoint()
+    labels = pairs.select("node").distinct().withColumn("component", F.col("node"))
     for _ in range(max_rounds):
-        link_label = links.join(labels, "node").groupBy("link").agg(F.min("component").alias("_lc"))
-        node_label = links.join(link_label, "link").groupBy("node").agg(F.min("_lc").alias("_nc"))
+        link_label = labels.join(by_node, "node").groupBy("link").agg(F.min("component").alias("_lc"))
+        node_label = by_link.join(link_label, "link").groupBy("node").agg(F.min("_lc").alias("_nc"))
         step = (
             labels.join(node_label, "node", "left")
             .select(

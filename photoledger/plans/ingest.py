@@ -110,8 +110,8 @@ def check_keys(post: DataFrame, new_images: DataFrame, stored_images: DataFrame)
 def latest_probes_of(blobs: DataFrame, urls: DataFrame) -> DataFrame:
     """Latest-download metadata of the given URLs only, reading bytes only for them when the URL
     list is small enough to broadcast (checked by counting it); otherwise every blob is probed
-    where it is read and the small metadata rows are filtered. Bytes are never shuffled."""
-    urls = urls.checkpoint()
+    where it is read and the small metadata rows are filtered. Bytes are never shuffled.
+    ``urls`` should be cheap to recompute (derived from checkpointed rows): it is counted, then used."""
     if urls.count() <= BROADCAST_PENDING_URLS:
         return latest_probes(blobs.join(F.broadcast(urls), "url", "left_semi"))
     return latest_probes(blobs).join(urls, "url", "left_semi")
@@ -146,8 +146,8 @@ def ingest(
     pending = merge.pending_images(merge.candidate_images(refs, ids), stored_image)
     pending = pending.join(page_of, "post_id", "inner").checkpoint()
 
-    latest_blob = latest_probes_of(blobs, pending.select("url").distinct()).checkpoint()
-    new_images = merge.new_image_rows(pending.select("post_id", "url"), clean_metadata(latest_blob)).checkpoint()
+    latest_blob = latest_probes_of(blobs, pending.select("url").distinct())
+    new_images = merge.new_image_rows(pending.select("post_id", "url"), clean_metadata(latest_blob))
 
     check_keys(new_post, new_images, stored_image)
     post_after = store.replace("post", new_post)
