@@ -4,43 +4,89 @@ Two nodes are connected when they share a link value (two posts sharing an image
 is never expanded into node pairs, which a link shared by a large share of all nodes would make
 quadratic. Instead labels alternate between the two sides: every link takes the smallest label of
 its nodes, then every node the smallest label of its links. Both steps are grouped minimums with
-partial aggregation, so a hot link costs one row per task. Each round's labels are checkpointed
-to the session's checkpoint folder, which cuts the lineage and survives lost executors.
+partial aggregation.
+
+Hot vertices are split so that no task holds one vertex's edges: a link (or node) with more than
+``max_degree`` edges becomes several sub-links (sub-nodes), each with a share of the edges, tied
+together through one hub vertex. The hub of a split link is a virtual node whose label can never
+win; the hub of a split node is a virtual link. Splitting changes no component.
+
+The edges are written once in two layouts, hash-partitioned by node and by link; checkpoints keep
+their partitioning, so the rounds move only the partially aggregated minimums. Each round's labels
+are checkpointed to the session's checkpoint folder, which cuts the lineage and survives lost
+executors.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from photoledger.session import work_root
 
+NEVER = 2**63 - 1  # label of hub vertices: larger than every node id
+MAX_HOT_KEYS = 100_000  # the hot-vertex lists are broadcast; this bounds their size
+
+
+def _parts(degree: Column, max_degree: int) -> Column:
+    return F.greatest(F.lit(1), F.ceil(degree / F.lit(max_degree))).cast("int")
+
+
+def _split_hot(pairs: DataFrame, max_degree: int) -> DataFrame:
+    """``(left, right, label)`` string-keyed edges in which no vertex has more than about
+    ``max_degree`` edges; ``left`` is ``n:<node>:<part>`` or a link hub ``v:<link>``."""
+    node_deg = pairs.groupBy("node").agg(F.count(F.lit(1)).alias("_d")).where(F.col("_d") > max_degree)
+    link_deg = pairs.groupBy("link").agg(F.count(F.lit(1)).alias("_d")).where(F.col("_d") > max_degree)
+    hot_nodes = node_deg.select("node", _parts(F.col("_d"), max_degree).alias("_np"))
+    hot_links = link_deg.select("link", _parts(F.col("_d"), max_degree).alias("_lp"))
+    e = pairs.join(F.broadcast(hot_nodes), "node", "left").join(F.broadcast(hot_links), "link", "left")
+    node_part = F.when(F.col("_np").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("link"), F.col("_np")))
+    link_part = F.when(F.col("_lp").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("node"), F.col("_lp")))
+    left = F.concat(F.lit("n:"), F.col("node").cast("string"), F.lit(":"), node_part.cast("string"))
+    right = F.concat(F.lit("l:"), F.col("link"), F.lit(":"), link_part.cast("string"))
+    real = e.select(left.alias("left"), right.alias("right"), F.col("node").alias("label"))
+    sub = F.explode(F.sequence(F.lit(0), F.col("_np") - 1)).alias("_i")
+    node_hubs = hot_nodes.select("node", sub).select(
+        F.concat(F.lit("n:"), F.col("node").cast("string"), F.lit(":"), F.col("_i").cast("string")).alias("left"),
+        F.concat(F.lit("h:"), F.col("node").cast("string")).alias("right"),
+        F.col("node").alias("label"),
+    )
+    sub = F.explode(F.sequence(F.lit(0), F.col("_lp") - 1)).alias("_i")
+    link_hubs = hot_links.select("link", sub).select(
+        F.concat(F.lit("v:"), F.col("link")).alias("left"),
+        F.concat(F.lit("l:"), F.col("link"), F.lit(":"), F.col("_i").cast("string")).alias("right"),
+        F.lit(NEVER).cast("long").alias("label"),
+    )
+    return real.unionByName(node_hubs).unionByName(link_hubs)
+
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, max_degree: int = 100_000, max_rounds: int = 200) -> DataFrame:
     """``(node, component)`` for every non-NULL node; ``component`` is the smallest node reachable.
 
-    The edges are written once in two layouts, hash-partitioned by node and by link. Checkpoints
-    keep their partitioning, so in each round the joins need no shuffle of the edges; only the
-    per-link and per-node minimums (partially aggregated) move. Rounds repeat until no label
-    changes; their number follows the longest chain of shared links, and ``max_rounds`` guards
-    against runaway input (exceeding it raises).
+    Rounds repeat until no label changes; their number follows the longest chain of shared links,
+    and ``max_rounds`` guards against runaway input (exceeding it raises).
     """
     spark = edges.sparkSession
     work_root(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = edges.where(F.col("node").isNotNull()).select("node", "link").repartition(parts, "node")
-    pairs = pairs.distinct().checkpoint()
-    by_node = pairs.where(F.col("link").isNotNull())
-    by_link = by_node.repartition(parts, "link").checkpoint()
-    labels = pairs.select("node").distinct().withColumn("component", F.col("node"))
+    pairs = edges.where(F.col("node").isNotNull()).select("node", "link").distinct().checkpoint()
+    nodes = pairs.select("node").distinct()
+    linked = pairs.where(F.col("link").isNotNull())
+    # At most MAX_HOT_KEYS vertices can exceed this degree, so the hot lists stay small.
+    max_degree = max(max_degree, -(-linked.count() // MAX_HOT_KEYS))
+    split = _split_hot(linked, max_degree)
+    by_left = split.repartition(parts, "left").checkpoint()
+    by_right = by_left.select("left", "right").repartition(parts, "right").checkpoint()
+    labels = by_left.groupBy("left").agg(F.min("label").alias("component"))
+    by_left = by_left.select("left", "right")
     for _ in range(max_rounds):
-        link_label = labels.join(by_node, "node").groupBy("link").agg(F.min("component").alias("_lc"))
-        node_label = by_link.join(link_label, "link").groupBy("node").agg(F.min("_lc").alias("_nc"))
+        right_label = labels.join(by_left, "left").groupBy("right").agg(F.min("component").alias("_rc"))
+        left_label = by_right.join(right_label, "right").groupBy("left").agg(F.min("_rc").alias("_lc"))
         step = (
-            labels.join(node_label, "node", "left")
+            labels.join(left_label, "left", "left")
             .select(
-                "node",
-                F.least(F.col("component"), F.coalesce(F.col("_nc"), F.col("component"))).alias("component"),
+                "left",
+                F.least(F.col("component"), F.coalesce(F.col("_lc"), F.col("component"))).alias("component"),
                 F.col("component").alias("_prev"),
             )
             .checkpoint()
@@ -48,5 +94,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         changed = step.where(F.col("component") != F.col("_prev")).limit(1).count()
         labels = step.drop("_prev")
         if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+            break
+    else:
+        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    real = labels.where(F.col("left").startswith("n:")).select(
+        F.split(F.col("left"), ":").getItem(1).cast("long").alias("node"), "component"
+    )
+    found = real.groupBy("node").agg(F.min("component").alias("component"))
+    return nodes.join(found, "node", "left").select(
+        "node", F.coalesce(F.col("component"), F.col("node")).alias("component")
+    )
