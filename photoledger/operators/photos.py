@@ -354,12 +354,8 @@ def latest_probes(blobs: DataFrame) -> DataFrame:
     work_root(spark)
     probed = probe_blobs(blobs).checkpoint()
     w = Window.partitionBy("url").orderBy(F.col("fetched_at").desc(), F.col("has_content").desc())
-    top = (
-        probed.withColumn("_r", F.rank().over(w))
-        .withColumn("any_content", F.max("has_content").over(Window.partitionBy("url")))
-        .where(F.col("_r") == 1)
-        .drop("_r")
-    )
+    any_content = probed.groupBy("url").agg(F.max("has_content").alias("any_content"))
+    top = probed.withColumn("_r", F.rank().over(w)).where(F.col("_r") == 1).drop("_r").join(any_content, "url")
     ties = top.groupBy("url").agg(F.count_distinct("digest").alias("_d")).where(F.col("_d") > 1).select("url")
     if ties.limit(1).count() > 0:
         keys = top.join(ties, "url", "left_semi").select("url", "fetched_at").distinct()
