@@ -371,11 +371,12 @@ def upsert_posts(spark: SparkSession, root: str) -> DataFrame:
 
 def _stream_pages(spark: SparkSession, root: str, keep_posts_stat: bool) -> TableStore:
     ensure_utc(spark)
+    (post,) = tables(spark, root, "post")
     store = TableStore(spark, new_run_folder(spark, "stream-pages"))
-    store.seed("post_seed", table_path(root, "post"))
-    store.seed("post", table_path(root, "post"))
+    sink = streaming.PostStream(store, keep_posts_stat=keep_posts_stat)
+    sink.start(post)
     stream = streaming.read_stream(spark, table_path(root, "crawled_pages"), "crawled_pages")
-    streaming.run_stream(stream, streaming.PostStream(store, keep_posts_stat=keep_posts_stat), f"{store.root}/_checkpoint")
+    streaming.run_stream(stream, sink, f"{store.root}/_checkpoint")
     return store
 
 
@@ -391,9 +392,11 @@ def stream_posts_stat(spark: SparkSession, root: str) -> DataFrame:
 def stream_image_metadata(spark: SparkSession, root: str) -> DataFrame:
     ensure_utc(spark)
     store = TableStore(spark, new_run_folder(spark, "stream-blobs"))
+    (blobs,) = tables(spark, root, "image_blobs")
+    sink = streaming.ImageMetadataStream(store, buckets=streaming.bucket_count(blobs.count()))
     stream = streaming.read_stream(spark, table_path(root, "image_blobs"), "image_blobs")
-    streaming.run_stream(stream, streaming.ImageMetadataStream(store), f"{store.root}/_checkpoint")
-    return store.read("image_metadata")
+    streaming.run_stream(stream, sink, f"{store.root}/_checkpoint")
+    return store.read("image_metadata", streaming.IMAGE_METADATA)
 
 
 def _stream_images(spark: SparkSession, root: str, keep_cameras_stat: bool) -> TableStore:

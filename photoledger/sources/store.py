@@ -9,6 +9,8 @@ the table. A write that fails leaves the old manifest, so the stored table is ne
 - ``append`` writes only the new rows and adds their folder to the manifest (image rows are never
   changed once written).
 - ``seed`` starts a table from an existing folder without copying it.
+- ``replace_buckets`` rewrites only some hash buckets of a bucketed table (each bucket is its own
+  folder in the manifest), so a small update to a large table rewrites only what it touches.
 
 Manifests are numbered and created with ``overwrite=False``, so two writers cannot both switch
 the same version. The store assumes one writer per table.
@@ -91,13 +93,17 @@ class TableStore:
         """Start ``name`` from an existing Parquet folder or file, without copying it."""
         self._switch(name, [path], self.version(name))
 
-    def read(self, name: str) -> DataFrame:
-        """The current version of ``name`` with its fixed schema."""
+    def read(self, name: str, schema=None, buckets=None) -> DataFrame:
+        """The current version of ``name`` with its fixed schema; with ``buckets``, only the
+        folders of those buckets of a bucketed table."""
         folders = self.folders(name)
-        schema = schemas.BY_NAME.get(name)
+        if buckets is not None:
+            wanted = {int(b) for b in buckets}
+            folders = [f for f in folders if _bucket_of(f) in wanted]
+        schema = schema or schemas.BY_NAME.get(name)
         if not folders:
             if schema is None:
-                raise KeyError(f"table {name!r} does not exist in {self.root}")
+                raise KeyError(f"table {name!r} has no data in {self.root}")
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read
         if schema is not None:
@@ -127,3 +133,51 @@ class TableStore:
             return self.read(name)
         self._switch(name, current + [folder], expected)
         return self.read(name)
+
+    def share(self, name: str, source: str) -> None:
+        """Make ``name`` a new version holding exactly the folders of ``source``. Folders are never
+        changed once written, so sharing them is safe; later writes to either table go elsewhere."""
+        self._switch(name, self.folders(source), self.version(name))
+
+    def setting(self, key: str, default: str) -> str:
+        """A value fixed for the life of the store: the first call records ``default``, later calls
+        (also after a restart) return the recorded value."""
+        path = self._Path(f"{self.root}/_settings/{key}.txt")
+        if not self._fs.exists(path):
+            out = self._fs.create(path, False)
+            try:
+                out.write(bytearray(str(default).encode("utf-8")))
+            finally:
+                out.close()
+        stream = self._fs.open(path)
+        reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        try:
+            return reader.readLine().strip()
+        finally:
+            reader.close()
+
+    def replace_buckets(self, name: str, df: DataFrame, buckets) -> None:
+        """Replace buckets ``buckets`` of ``name`` with the rows of ``df`` (which must hold only
+        rows of those buckets, in column ``BUCKET``); other buckets keep their folders."""
+        expected = self.version(name)
+        touched = {int(b) for b in buckets}
+        keep = [f for f in self.folders(name) if _bucket_of(f) not in touched]
+        folder = self._new_folder(name)
+        # one writing task per bucket, so each bucket is one folder of few files
+        df.repartition(BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(folder)
+        written = []
+        for status in self._fs.listStatus(self._Path(folder)):
+            leaf = status.getPath().getName()
+            if status.isDirectory() and leaf.startswith(f"{BUCKET}="):
+                written.append(f"{folder}/{leaf}")
+        self._switch(name, keep + sorted(written), expected)
+
+
+BUCKET = "url_bucket"
+
+
+def _bucket_of(folder: str) -> int | None:
+    leaf = folder.rstrip("/").rsplit("/", 1)[-1]
+    if leaf.startswith(f"{BUCKET}="):
+        return int(leaf.split("=", 1)[1])
+    return None

@@ -1,12 +1,14 @@
 """Structured Streaming versions of the ingest and of the reports it keeps current."""
 
 from photoledger.streaming.pipelines import (
+    IMAGE_METADATA,
     ImageAppendStream,
     ImageMetadataStream,
     PostStream,
+    bucket_count,
     pending_for_crawl,
     read_stream,
     run_stream,
 )
 
-__all__ = ["ImageAppendStream", "ImageMetadataStream", "PostStream", "pending_for_crawl", "read_stream", "run_stream"]
+__all__ = ["IMAGE_METADATA", "ImageAppendStream", "ImageMetadataStream", "PostStream", "bucket_count", "pending_for_crawl", "read_stream", "run_stream"]

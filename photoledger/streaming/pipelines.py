@@ -3,12 +3,16 @@
 Pages and image downloads arrive as file streams. Each micro-batch is merged in ``foreachBatch``
 into versioned tables of a ``TableStore``:
 
-- ``page_state``: the latest fetch of every URL seen so far, with its parsed post fields, so a page
-  is parsed once when it wins and never again. A fetch wins only if it is later (or, at the same
-  time, present over failed, then the greater text), so late arrivals and repeats change nothing.
+- ``page_state``: the latest fetch of every URL seen so far, with its parsed post fields (not the
+  page text), so a page is parsed once when it wins and never again. A fetch wins only if it is
+  later (or, at the same time, present over failed, then the greater text), so late arrivals and
+  repeats change nothing.
 - ``post``: always ``upsert_posts(seed, valid latest pages)``, recomputed from the stored seed, so a
   later invalid page correctly undoes an earlier valid one.
 - ``blob_state``: the latest download of every image URL, as probe metadata (no bytes).
+
+The state tables and ``post`` are split into hash buckets of the URL, each bucket its own folder
+in the table's manifest; a micro-batch reads and rewrites only the buckets its URLs fall in.
 - ``image``: stored rows plus rows appended as pending images get readable bytes; a pair is
   appended once (first readable download wins) and never changed.
 
@@ -31,12 +35,24 @@ from photoledger.plans import crawl, reports
 from photoledger.plans.images import clean_metadata
 from photoledger.plans.ingest import latest_probes_of
 from photoledger.sources.snapshot import latest_pages
-from photoledger.sources.store import TableStore
+from photoledger.sources.store import BUCKET, TableStore
 
 PAGE_STATE = (
-    "url string, html string, fetched_at timestamp, valid boolean, title string, "
-    "date_published timestamp, date_modified timestamp, tags array<string>"
+    "url string, fetched_at timestamp, has_html boolean, head string, digest string, valid boolean, "
+    "title string, date_published timestamp, date_modified timestamp, tags array<string>"
+)
+BLOB_STATE = (
+    "url string, fetched_at timestamp, has_content boolean, head binary, digest string, any_content boolean, "
+    "file_size bigint, readable boolean, width int, height int, exif_camera_model string, "
+    "exif_focal_length string, exif_exposure_time string, exif_date_time_raw string, "
+    "exif_aperture_value string, exif_iso string"
+)
+IMAGE_METADATA = (
+    "url string, width int, height int, file_size bigint, exif_camera_model string, exif_focal_length string, "
+    "exif_exposure_time string, exif_date_time timestamp, exif_aperture_value string, exif_iso string"
 )
+# Leading characters of a page kept in the stream state, to order fetches made at the same time.
+HEAD_CHARS = 256
 
 
 def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -52,14 +68,26 @@ def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger
     return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
 
 
-def _state(store: TableStore, name: str, ddl: str) -> DataFrame:
-    if store.exists(name):
-        return store.read(name)
-    return store.spark.createDataFrame([], ddl)
+ROWS_PER_BUCKET = 200_000
+
+
+def bucket_count(rows: int) -> int:
+    """Buckets for a table of ``rows`` rows: about ``ROWS_PER_BUCKET`` rows each, 1 to 4096."""
+    return max(1, min(4096, -(-rows // ROWS_PER_BUCKET)))
+
+
+def url_bucket(buckets: int):
+    """Hash bucket of the ``url`` column."""
+    return F.pmod(F.xxhash64("url"), F.lit(buckets)).cast("int")
+
+
+def touched_buckets(df: DataFrame) -> list[int]:
+    """Distinct buckets present in ``df`` (at most the table's bucket count)."""
+    return sorted(r[0] for r in df.select(BUCKET).distinct().collect())
 
 
 def _beats(new_key: list, old_key: list):
-    """Lexicographic "greater than" over key columns; NULL old key means nothing stored yet."""
+    """Lexicographic "greater than" over key columns."""
     cond = F.lit(False)
     equal = F.lit(True)
     for n, o in zip(new_key, old_key):
@@ -69,70 +97,114 @@ def _beats(new_key: list, old_key: list):
 
 
 class PostStream:
-    """Keeps ``post`` (and ``posts_stat``) merged with a stream of page fetches."""
+    """Keeps ``post`` (and ``posts_stat``) merged with a stream of page fetches.
+
+    ``page_state`` and ``post`` are stored in ``buckets`` hash buckets of the URL; a micro-batch
+    rewrites only the buckets its URLs fall in. Within a micro-batch the latest fetch is chosen by
+    the full page text; against earlier batches a fetch at the same instant is ordered by the
+    first ``HEAD_CHARS`` characters of the text, then by its MD5.
+    """
 
-    def __init__(self, store: TableStore, selectors: Selectors = Selectors(), keep_posts_stat: bool = False):
+    def __init__(self, store: TableStore, selectors: Selectors = Selectors(), keep_posts_stat: bool = False,
+                 buckets: int | None = None):
         self.store, self.selectors, self.keep_posts_stat = store, selectors, keep_posts_stat
+        self._buckets = buckets
+
+    @property
+    def buckets(self) -> int:
+        """Bucket count of this store's tables, recorded at the first start."""
+        return int(self.store.setting("page_buckets", str(self._buckets or 8)))
+
+    def start(self, post: DataFrame) -> None:
+        """Seed the stream's tables from the stored post table (a URL stored twice is kept once,
+        under its smallest id). Without an explicit bucket count, it follows the size of ``post``."""
+        if self._buckets is None:
+            self._buckets = bucket_count(post.count())
+        seeded = merge.stored_posts_by_url(post).withColumn(BUCKET, url_bucket(self.buckets))
+        self.store.replace_buckets("post_seed", seeded, range(self.buckets))
+        self.store.share("post", "post_seed")
+        if self.keep_posts_stat:
+            self.store.replace("posts_stat", reports.posts_stat(self.store.read("post")))
 
     def merge_batch(self, batch: DataFrame, epoch_id: int) -> None:
         store = self.store
-        state = _state(store, "page_state", PAGE_STATE)
-        cand = latest_pages(batch)
-        old = state.select(
-            "url", F.col("fetched_at").alias("_f"), F.col("html").isNotNull().alias("_h"), F.col("html").alias("_t")
-        )
+        cand = latest_pages(batch).select(
+            "url", "html", "fetched_at",
+            F.col("html").isNotNull().alias("has_html"),
+            F.substring(F.col("html"), 1, HEAD_CHARS).alias("head"),
+            F.md5(F.col("html")).alias("digest"),
+            url_bucket(self.buckets).alias(BUCKET),
+        ).checkpoint()
+        touched = touched_buckets(cand)
+        if not touched:
+            return
+        state = store.read("page_state", PAGE_STATE, buckets=touched)
+        old = state.select("url", *[F.col(c).alias(f"_o_{c}") for c in ("fetched_at", "has_html", "head", "digest")])
         j = cand.join(old, "url", "left")
-        key_new = [F.col("fetched_at"), F.col("html").isNotNull(), F.coalesce(F.col("html"), F.lit(""))]
-        key_old = [F.col("_f"), F.col("_h"), F.coalesce(F.col("_t"), F.lit(""))]
-        winners = j.where(F.col("_f").isNull() | _beats(key_new, key_old)).select("url", "html", "fetched_at")
-        winners = winners.checkpoint()
-        if winners.limit(1).count() == 0:
+        keys = ("fetched_at", "has_html", "head", "digest")
+        new_key = [F.coalesce(F.col(c), F.lit("")) if c in ("head", "digest") else F.col(c) for c in keys]
+        old_key = [F.coalesce(F.col(f"_o_{c}"), F.lit("")) if c in ("head", "digest") else F.col(f"_o_{c}") for c in keys]
+        winners = j.where(F.col("_o_fetched_at").isNull() | _beats(new_key, old_key)).select(
+            "url", "html", "fetched_at", "has_html", "head", "digest", BUCKET
+        )
+        touched = touched_buckets(winners)
+        if not touched:
             return
         parsed = crawl.incoming_posts(parse_pages(crawl.post_pages(winners), self.selectors))
         fresh = winners.join(parsed.withColumn("_valid", F.lit(True)), "url", "left").select(
-            "url", "html", "fetched_at", F.coalesce(F.col("_valid"), F.lit(False)).alias("valid"),
+            "url", "fetched_at", "has_html", "head", "digest", F.coalesce(F.col("_valid"), F.lit(False)).alias("valid"),
             "title", "date_published", "date_modified", "tags",
         )
+        state = store.read("page_state", PAGE_STATE, buckets=touched)
         new_state = state.join(winners.select("url"), "url", "left_anti").unionByName(fresh)
-        state = store.replace("page_state", new_state)
-        incoming = state.where(F.col("valid")).select("url", "title", "date_published", "date_modified", "tags")
-        post = store.replace("post", merge.upsert_posts(store.read("post_seed"), incoming))
+        store.replace_buckets("page_state", new_state.withColumn(BUCKET, url_bucket(self.buckets)), touched)
+        incoming = (
+            store.read("page_state", PAGE_STATE, buckets=touched)
+            .where(F.col("valid"))
+            .select("url", "title", "date_published", "date_modified", "tags")
+        )
+        post = merge.upsert_posts(store.read("post_seed", schemas.POST, buckets=touched), incoming)
+        store.replace_buckets("post", post.withColumn(BUCKET, url_bucket(self.buckets)), touched)
         if self.keep_posts_stat:
-            store.replace("posts_stat", reports.posts_stat(post))
+            store.replace("posts_stat", reports.posts_stat(store.read("post")))
 
 
-BLOB_STATE_COLUMNS = [
-    "url", "fetched_at", "has_content", "head", "digest", "any_content", "file_size", "readable", "width", "height",
-    "exif_camera_model", "exif_focal_length", "exif_exposure_time", "exif_date_time_raw", "exif_aperture_value",
-    "exif_iso",
-]
+BLOB_STATE_COLUMNS = [c.split(" ")[0] for c in BLOB_STATE.split(", ")]
 
 
 class ImageMetadataStream:
-    """Keeps the cleaned metadata of each image URL's latest download (``image_metadata``)."""
+    """Keeps the cleaned metadata of each image URL's latest download (``image_metadata``),
+    stored in URL hash buckets of which a micro-batch rewrites only those it touches."""
 
-    def __init__(self, store: TableStore, repair: bool = True, site_host: str = "blog.example"):
+    def __init__(self, store: TableStore, repair: bool = True, site_host: str = "blog.example", buckets: int = 8):
         self.store, self.repair, self.site_host = store, repair, site_host
+        self._buckets = buckets
+
+    @property
+    def buckets(self) -> int:
+        """Bucket count of this store's tables, recorded at the first batch."""
+        return int(self.store.setting("blob_buckets", str(self._buckets)))
 
     def merge_batch(self, batch: DataFrame, epoch_id: int) -> None:
         store = self.store
         if self.repair:
             batch = batch.withColumn("url", repair_url(F.col("url"), self.site_host))
-        cand = latest_probes(batch).select(*BLOB_STATE_COLUMNS)
-        if not store.exists("blob_state"):
-            merged = cand
-        else:
-            state = store.read("blob_state")
-            both = state.unionByName(cand)
-            best = F.max_by(
-                F.struct(*[F.col(c) for c in BLOB_STATE_COLUMNS]),
-                F.struct("fetched_at", "has_content", "head", "digest"),
-            )
-            merged = both.groupBy("url").agg(best.alias("_s"), F.max("any_content").alias("_any")).select(
-                *[F.col(f"_s.{c}").alias(c) if c != "any_content" else F.col("_any").alias(c) for c in BLOB_STATE_COLUMNS]
-            )
-        state = store.replace("blob_state", merged)
-        store.replace("image_metadata", clean_metadata(state))
+        cand = latest_probes(batch).select(*BLOB_STATE_COLUMNS).withColumn(BUCKET, url_bucket(self.buckets)).checkpoint()
+        touched = touched_buckets(cand)
+        if not touched:
+            return
+        both = store.read("blob_state", BLOB_STATE, buckets=touched).unionByName(cand.drop(BUCKET))
+        best = F.max_by(
+            F.struct(*[F.col(c) for c in BLOB_STATE_COLUMNS]),
+            F.struct("fetched_at", "has_content", "head", "digest"),
+        )
+        merged = both.groupBy("url").agg(best.alias("_s"), F.max("any_content").alias("_any")).select(
+            *[F.col(f"_s.{c}").alias(c) if c != "any_content" else F.col("_any").alias(c) for c in BLOB_STATE_COLUMNS]
+        )
+        store.replace_buckets("blob_state", merged.withColumn(BUCKET, url_bucket(self.buckets)), touched)
+        state = store.read("blob_state", BLOB_STATE, buckets=touched)
+        meta = clean_metadata(state).select(*[c.split(" ")[0] for c in IMAGE_METADATA.split(", ")])
+        store.replace_buckets("image_metadata", meta.withColumn(BUCKET, url_bucket(self.buckets)), touched)
 
 
 class ImageAppendStream:

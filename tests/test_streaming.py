@@ -11,7 +11,7 @@ from photoledger import schemas
 from photoledger.operators import merge
 from photoledger.plans import crawl, images
 from photoledger.sources.store import TableStore
-from photoledger.streaming import ImageAppendStream, ImageMetadataStream, PostStream, read_stream, run_stream
+from photoledger.streaming import IMAGE_METADATA, ImageAppendStream, ImageMetadataStream, PostStream, read_stream, run_stream
 from tests import imagebytes as ib
 
 T0 = dt.datetime(2020, 6, 1, tzinfo=dt.timezone.utc)
@@ -58,18 +58,15 @@ def test_post_stream_matches_batch_merge(spark):
         [(1, "http://blog.example/1.html", "stored", None, None, ["x"]),
          (3, "http://blog.example/3.html", "stored three", None, None, None)], schemas.POST)
     store = TableStore(spark, os.path.join(root, "store"))
-    seed = os.path.join(root, "post")
-    stored.write.parquet(seed)
-    store.seed("post_seed", seed)
-    store.seed("post", seed)
+    PostStream(store, buckets=4).start(stored)
     src = os.path.join(root, "in")
     os.makedirs(src)
     checkpoint = os.path.join(root, "checkpoint")
 
     write_arrivals(spark, src, ARRIVALS[:2], schemas.CRAWLED_PAGES)
-    run_stream(read_stream(spark, src, "crawled_pages", 1), PostStream(store), checkpoint)
+    run_stream(read_stream(spark, src, "crawled_pages", 1), PostStream(store, buckets=4), checkpoint)
     write_arrivals(spark, src, ARRIVALS, schemas.CRAWLED_PAGES)  # the stream resumes after a stop
-    run_stream(read_stream(spark, src, "crawled_pages", 1), PostStream(store), checkpoint)
+    run_stream(read_stream(spark, src, "crawled_pages", 1), PostStream(store, buckets=4), checkpoint)
 
     everything = spark.createDataFrame([r for b in ARRIVALS for r in b], schemas.CRAWLED_PAGES)
     want = merge.upsert_posts(stored, crawl.incoming_posts(crawl.parsed_posts(everything)))
@@ -94,11 +91,11 @@ def test_image_streams_match_batch(spark):
     os.makedirs(src)
     write_arrivals(spark, src, batches, schemas.IMAGE_BLOBS)
     store = TableStore(spark, os.path.join(root, "store"))
-    run_stream(read_stream(spark, src, "image_blobs", 1), ImageMetadataStream(store), os.path.join(root, "cp1"))
+    run_stream(read_stream(spark, src, "image_blobs", 1), ImageMetadataStream(store, buckets=4), os.path.join(root, "cp1"))
     everything = spark.createDataFrame([r for b in batches for r in b], schemas.IMAGE_BLOBS)
     want = sorted(tuple(r) for r in images.inspect_images(everything).collect())
-    assert sorted(tuple(r) for r in store.read("image_metadata").collect()) == want
-    assert {r.url for r in store.read("image_metadata").collect()} == {
+    assert sorted(tuple(r) for r in store.read("image_metadata", IMAGE_METADATA).collect()) == want
+    assert {r.url for r in store.read("image_metadata", IMAGE_METADATA).collect()} == {
         "http://img.example/a.jpg", "http://img.example/b.jpg", "http://img.example/c.jpg"}
 
     stored = spark.createDataFrame([(1, 7, "http://img.example/kept.jpg", 1, 1, 1, None, None, None, None, None, None)],
