@@ -3,6 +3,7 @@
 from photoledger.sources.snapshot import (
     archive_months,
     latest_pages,
+    read_blob_files,
     read_blobs,
     read_pages,
     read_table,
@@ -14,6 +15,7 @@ __all__ = [
     "TableStore",
     "archive_months",
     "latest_pages",
+    "read_blob_files",
     "read_blobs",
     "read_pages",
     "read_table",

@@ -39,6 +39,24 @@ def read_blobs(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, "image_blobs")
 
 
+def read_blob_files(spark: SparkSession, path: str, url_prefix: str = "", glob: str | None = None) -> DataFrame:
+    """Image downloads kept as files (a crawl cache) as ``(url, content, fetched_at)``: the URL is
+    ``url_prefix`` followed by the file's path below ``path``, the fetch time its modification
+    time. Spark's ``binaryFile`` source reads the files in parallel; empty files are skipped by
+    that source and so count as missing downloads."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    files = reader.load(path)
+    base = path.rstrip("/")
+    rel = F.regexp_replace(F.col("path"), r"^.*?\Q" + base.split(":", 1)[-1] + r"\E/", "")
+    return files.select(
+        F.concat(F.lit(url_prefix), rel).alias("url"),
+        F.col("content"),
+        F.col("modificationTime").cast("timestamp").alias("fetched_at"),
+    )
+
+
 def latest_pages(pages: DataFrame) -> DataFrame:
     """One row per URL: the fetch with the greatest ``fetched_at``.
 
