@@ -146,14 +146,52 @@ def violating_rows(post: DataFrame, image: DataFrame) -> DataFrame:
     return out
 
 
+def _repeated_rows(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One-row count of rows whose non-null key value occurs more than once."""
+    present = df
+    for k in keys:
+        present = present.where(F.col(k).isNotNull())
+    sizes = present.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"))
+    return sizes.agg(F.coalesce(F.sum(F.when(F.col("_c") > 1, F.col("_c"))), F.lit(0)).cast("long").alias("n"))
+
+
 def constraint_violations(post: DataFrame, image: DataFrame) -> DataFrame:
-    """All ten rules with ``n``, the number of offending rows (0 when none)."""
-    counts = violating_rows(post, image).groupBy("rule").agg(F.count(F.lit(1)).alias("_n"))
-    spark = post.sparkSession
-    rules = spark.createDataFrame([(r,) for r in RULES], "rule string")
-    return rules.join(F.broadcast(counts), "rule", "left").select(
-        "rule", F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("n")
+    """All ten rules with ``n``, the number of offending rows (0 when none).
+
+    Null rules are one aggregate per table; duplicate rules sum the sizes of repeated key groups
+    (partially aggregated, no join back); the orphan rule is one anti-join.
+    """
+    post_nulls = post.agg(
+        F.count_if(F.col("id").isNull()).cast("long").alias("post_id_null"),
+        F.count_if(F.col("url").isNull()).cast("long").alias("post_url_null"),
+    )
+    image_nulls = image.agg(
+        F.count_if(F.col("id").isNull()).cast("long").alias("image_id_null"),
+        F.count_if(F.col("post_id").isNull()).cast("long").alias("image_post_id_null"),
+        F.count_if(F.col("url").isNull()).cast("long").alias("image_url_null"),
     )
+    known = post.where(F.col("id").isNotNull()).select(F.col("id").alias("_pid")).distinct()
+    orphans = (
+        image.where(F.col("post_id").isNotNull())
+        .join(known, F.col("post_id") == known["_pid"], "left_anti")
+        .agg(F.count(F.lit(1)).cast("long").alias("n"))
+    )
+    parts = [
+        post_nulls.select(F.lit("post_id_null").alias("rule"), F.col("post_id_null").alias("n")),
+        _repeated_rows(post, ["id"]).select(F.lit("post_id_duplicate").alias("rule"), "n"),
+        post_nulls.select(F.lit("post_url_null").alias("rule"), F.col("post_url_null").alias("n")),
+        _repeated_rows(post, ["url"]).select(F.lit("post_url_duplicate").alias("rule"), "n"),
+        image_nulls.select(F.lit("image_id_null").alias("rule"), F.col("image_id_null").alias("n")),
+        _repeated_rows(image, ["id"]).select(F.lit("image_id_duplicate").alias("rule"), "n"),
+        image_nulls.select(F.lit("image_post_id_null").alias("rule"), F.col("image_post_id_null").alias("n")),
+        image_nulls.select(F.lit("image_url_null").alias("rule"), F.col("image_url_null").alias("n")),
+        _repeated_rows(image, ["post_id", "url"]).select(F.lit("image_pair_duplicate").alias("rule"), "n"),
+        orphans.select(F.lit("image_orphan").alias("rule"), "n"),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def constraint_violation_rows(post: DataFrame, image: DataFrame) -> DataFrame:
