@@ -186,7 +186,7 @@ def parse_html(html: str | None, sel: Selectors = Selectors()) -> dict:
     return parser.finish()
 
 
-def _parse_batches(batches, sel: Selectors):
+def _parse_batches(batches, sel: Selectors, keep: tuple[str, ...] = ()):
     for batch in batches:
         urls = batch.column("url").to_pylist()
         pages = batch.column("html").to_pylist()
@@ -196,10 +196,19 @@ def _parse_batches(batches, sel: Selectors):
             rows["url"].append(url)
             for key, value in fields.items():
                 rows[key].append(value)
-        yield pa.RecordBatch.from_pydict(rows, schema=_ARROW_SCHEMA)
+        arrays = [pa.array(rows[f.name], type=f.type) for f in _ARROW_SCHEMA]
+        fields = list(_ARROW_SCHEMA)
+        for name in keep:
+            arrays.append(batch.column(name))
+            fields.append(batch.schema.field(name))
+        yield pa.RecordBatch.from_arrays(arrays, schema=pa.schema(fields))
 
 
-def parse_pages(pages: DataFrame, selectors: Selectors = Selectors()) -> DataFrame:
-    """Extract the fields of every ``(url, html)`` row (schema ``PARSED_SCHEMA``)."""
+def parse_pages(pages: DataFrame, selectors: Selectors = Selectors(), keep: tuple[str, ...] = ()) -> DataFrame:
+    """Extract the fields of every ``(url, html)`` row (schema ``PARSED_SCHEMA``); columns named
+    in ``keep`` are passed through unchanged after the extracted fields."""
     ship_package(pages.sparkSession)
-    return pages.select("url", "html").mapInArrow(functools.partial(_parse_batches, sel=selectors), PARSED_SCHEMA)
+    extra = "".join(f", {f.name} {f.dataType.simpleString()}" for f in pages.schema.fields if f.name in keep)
+    return pages.select("url", "html", *keep).mapInArrow(
+        functools.partial(_parse_batches, sel=selectors, keep=tuple(keep)), PARSED_SCHEMA + extra
+    )

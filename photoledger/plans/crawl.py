@@ -31,12 +31,17 @@ def _month_key(ym: tuple[int, int]) -> int:
 # ---------------------------------------------------------------- page selection
 
 
+def in_archive_months(url, months: tuple[tuple[int, int], tuple[int, int]] | None = None):
+    """True for month listing URLs, optionally only those of months in a range."""
+    cond = is_archive_url(url)
+    if months is not None:
+        cond = cond & archive_month_of(url).between(_month_key(months[0]), _month_key(months[1]))
+    return cond
+
+
 def archive_pages(latest: DataFrame, months: tuple[tuple[int, int], tuple[int, int]] | None = None) -> DataFrame:
     """Latest fetches of month listings with a page text, optionally only months in a range."""
-    df = latest.where(F.col("html").isNotNull() & is_archive_url(F.col("url")))
-    if months is not None:
-        df = df.where(archive_month_of(F.col("url")).between(_month_key(months[0]), _month_key(months[1])))
-    return df
+    return latest.where(F.col("html").isNotNull() & in_archive_months(F.col("url"), months))
 
 
 def post_pages(latest: DataFrame) -> DataFrame:

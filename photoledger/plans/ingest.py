@@ -50,12 +50,6 @@ class IngestResult:
     rejects: DataFrame
 
 
-def wanted_from_archive(latest: DataFrame, selectors: Selectors = Selectors(), months=(crawl.FIRST_MONTH, crawl.LAST_MONTH)) -> DataFrame:
-    """Distinct non-NULL post links of the month listings in ``months``."""
-    links = crawl.links_of(parse_pages(crawl.archive_pages(latest, months), selectors))
-    return links.where(F.col("url").isNotNull()).select("url").distinct()
-
-
 def post_urls_of_crawl(pages: DataFrame) -> DataFrame:
     """Every distinct post page URL of the snapshot."""
     return pages.where(is_post_url(F.col("url"))).select("url").distinct()
@@ -127,12 +121,18 @@ def ingest(
     months=(crawl.FIRST_MONTH, crawl.LAST_MONTH),
 ) -> IngestResult:
     """Run one ingest of ``wanted`` post URLs (default: the links of the month listings)."""
-    latest = latest_pages(pages)
+    # One shuffle of the page text and one parse of every present latest page; the parse output
+    # (no page text) feeds the links, the page statuses, the posts and the rejects.
+    present = latest_pages(pages).where(F.col("html").isNotNull())
+    parsed_pages = parse_pages(present, selectors, keep=("fetched_at",)).checkpoint()
     if wanted is None:
-        wanted = wanted_from_archive(latest, selectors, months)
-    resolved = crawl.resolve_page_urls(wanted, latest)
-    found = latest.where(F.col("html").isNotNull()).join(wanted, "url", "left_semi")
-    parsed_all = parse_pages(found, selectors).checkpoint()
+        listings = parsed_pages.where(crawl.in_archive_months(F.col("url"), months))
+        wanted = crawl.links_of(listings).where(F.col("url").isNotNull()).select("url").distinct()
+    status = parsed_pages.select("url", F.lit(True).alias("found"), "fetched_at")
+    resolved = wanted.join(status, "url", "left").select(
+        "url", F.coalesce(F.col("found"), F.lit(False)).alias("found"), "fetched_at"
+    )
+    parsed_all = parsed_pages.join(wanted, "url", "left_semi")
     parsed = parsed_all.where(is_post_url(F.col("url")))
 
     stored_post = store.read("post")
