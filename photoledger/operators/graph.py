@@ -32,13 +32,17 @@ def _parts(degree: Column, max_degree: int) -> Column:
     return F.greatest(F.lit(1), F.ceil(degree / F.lit(max_degree))).cast("int")
 
 
-def _split_hot(pairs: DataFrame, max_degree: int) -> DataFrame:
-    """``(left, right, label)`` string-keyed edges in which no vertex has more than about
-    ``max_degree`` edges; ``left`` is ``n:<node>:<part>`` or a link hub ``v:<link>``."""
+def _split_hot(pairs: DataFrame, max_degree: int) -> tuple[DataFrame, bool]:
+    """``(left, right, label)`` edges in which no vertex has more than about ``max_degree``
+    edges. Without hot vertices these are the plain ``(node, link, node)`` rows; otherwise the
+    keys are strings, ``left`` being ``n:<node>:<part>`` or a link hub ``v:<link>``."""
     node_deg = pairs.groupBy("node").agg(F.count(F.lit(1)).alias("_d")).where(F.col("_d") > max_degree)
     link_deg = pairs.groupBy("link").agg(F.count(F.lit(1)).alias("_d")).where(F.col("_d") > max_degree)
     hot_nodes = node_deg.select("node", _parts(F.col("_d"), max_degree).alias("_np"))
     hot_links = link_deg.select("link", _parts(F.col("_d"), max_degree).alias("_lp"))
+    if hot_nodes.limit(1).count() == 0 and hot_links.limit(1).count() == 0:
+        plain = pairs.select(F.col("node").alias("left"), F.col("link").alias("right"), F.col("node").alias("label"))
+        return plain, False
     e = pairs.join(F.broadcast(hot_nodes), "node", "left").join(F.broadcast(hot_links), "link", "left")
     node_part = F.when(F.col("_np").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("link"), F.col("_np")))
     link_part = F.when(F.col("_lp").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("node"), F.col("_lp")))
@@ -57,7 +61,7 @@ def _split_hot(pairs: DataFrame, max_degree: int) -> DataFrame:
         F.concat(F.lit("l:"), F.col("link"), F.lit(":"), F.col("_i").cast("string")).alias("right"),
         F.lit(NEVER).cast("long").alias("label"),
     )
-    return real.unionByName(node_hubs).unionByName(link_hubs)
+    return real.unionByName(node_hubs).unionByName(link_hubs), True
 
 
 def connected_components(edges: DataFrame, max_degree: int = 100_000, max_rounds: int = 200) -> DataFrame:
@@ -74,7 +78,7 @@ def connected_components(edges: DataFrame, max_degree: int = 100_000, max_rounds
     linked = pairs.where(F.col("link").isNotNull())
     # At most MAX_HOT_KEYS vertices can exceed this degree, so the hot lists stay small.
     max_degree = max(max_degree, -(-linked.count() // MAX_HOT_KEYS))
-    split = _split_hot(linked, max_degree)
+    split, was_split = _split_hot(linked, max_degree)
     by_left = split.repartition(parts, "left").checkpoint()
     by_right = by_left.select("left", "right").repartition(parts, "right").checkpoint()
     labels = by_left.groupBy("left").agg(F.min("label").alias("component"))
@@ -97,9 +101,12 @@ def connected_components(edges: DataFrame, max_degree: int = 100_000, max_rounds
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    real = labels.where(F.col("left").startswith("n:")).select(
-        F.split(F.col("left"), ":").getItem(1).cast("long").alias("node"), "component"
-    )
+    if was_split:
+        real = labels.where(F.col("left").startswith("n:")).select(
+            F.split(F.col("left"), ":").getItem(1).cast("long").alias("node"), "component"
+        )
+    else:
+        real = labels.select(F.col("left").alias("node"), "component")
     found = real.groupBy("node").agg(F.min("component").alias("component"))
     return nodes.join(found, "node", "left").select(
         "node", F.coalesce(F.col("component"), F.col("node")).alias("component")
