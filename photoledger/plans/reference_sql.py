@@ -1,6 +1,6 @@
 """Plain SQL statements of what some jobs compute, kept beside the jobs as an independent check.
 
-Each ``sql/<job>.sql`` file states a job's result over the tables ``post`` and ``image`` in the
+Each ``sql/<job>.sql`` file states a job's result over the stored tables and the crawl snapshot in the
 DuckDB dialect, without any of the job's operators. Tests run both and compare the rows.
 """
 
