@@ -251,3 +251,59 @@ def test_approximate_summaries_within_bounds(spark, folder):
             lo = sum(1 for x in vals if x < v)
             hi = sum(1 for x in vals if x <= v)
             assert lo - 0.01 * len(vals) <= q * len(vals) <= hi + 0.01 * len(vals) + 1
+
+
+LISTING = re.compile(r"http://blog\.example/([0-9]{4})/([0-9]{2})(\?skip=[0-9]+)?")
+
+
+def regex_links(page):
+    """Hrefs of anchors whose class is exactly the listing's link class (blog markup only)."""
+    out = []
+    for m in re.finditer(r"<a\b([^>]*)>", page):
+        attrs = dict(re.findall(r'(\w[\w-]*)="([^"]*)"', m.group(1)))
+        if attrs.get("class") == "j-day-subject-link":
+            out.append(htmllib.unescape(attrs["href"]) if "href" in attrs else None)
+    return out
+
+
+def test_link_coverage_jobs(spark, folder):
+    newest = latest(frame(folder, "crawled_pages"), "url", "html")
+    months = {}
+    linked = set()
+    for url, (page, _) in newest.items():
+        m = LISTING.fullmatch(url)
+        if page is None or not m:
+            continue
+        key = (int(m.group(1)), int(m.group(2)))
+        links = regex_links(page)
+        pages, n, urls = months.get(key, (0, 0, set()))
+        months[key] = (pages + 1, n + len(links), urls | {u for u in links if u is not None})
+        if (2006, 1) <= key <= (2020, 12):
+            linked |= {u for u in links if u is not None}
+    found = {u for u, (page, _) in newest.items() if page is not None}
+    got = {(r.year, r.month): (r.pages, r.links, r.posts_linked, r.posts_found)
+           for r in jobs.archive_month_coverage(spark, folder).collect()}
+    for key, row in got.items():
+        pages, n, urls = months.get(key, (0, 0, set()))
+        assert row == (pages, n, len(urls), len(urls & found)), key
+    all_linked = set().union(*(u for _, _, u in months.values())) if months else set()
+    resolved = {r.url: r.found for r in jobs.resolve_page_urls(spark, folder).collect()}
+    assert resolved == {u: u in found for u in all_linked}
+    unlisted = {r.url: r.has_html for r in jobs.unlisted_post_pages(spark, folder).collect()}
+    assert unlisted == {u: p is not None for u, (p, _) in newest.items() if POST_URL.fullmatch(u) and u not in linked}
+
+
+def test_images_no_longer_on_page(spark, folder, post_pages):
+    post = frame(folder, "post").sort_values("id")
+    first_id = {}
+    for row in post.itertuples(index=False):
+        first_id.setdefault(row.url, row.id)
+    shown = {}
+    for url, w in post_pages.items():
+        if url in first_id and w["has_body"] and w["has_title"]:
+            shown[first_id[url]] = {repair(s) for s in w["images"]
+                                    if s is not None and s != "" and not s.endswith((".ico", ".svg", ".gif"))}
+    image = frame(folder, "image")
+    want = {(i, p, u) for i, p, u in zip(image.id, image.post_id, image.url) if p in shown and u not in shown[p]}
+    got = {(r.id, r.post_id, r.url) for r in jobs.images_no_longer_on_page(spark, folder).collect()}
+    assert got == want
