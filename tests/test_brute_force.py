@@ -307,3 +307,22 @@ def test_images_no_longer_on_page(spark, folder, post_pages):
     want = {(i, p, u) for i, p, u in zip(image.id, image.post_id, image.url) if p in shown and u not in shown[p]}
     got = {(r.id, r.post_id, r.url) for r in jobs.images_no_longer_on_page(spark, folder).collect()}
     assert got == want
+
+
+def test_extract_post_links(spark, folder):
+    newest = latest(frame(folder, "crawled_pages"), "url", "html")
+    want = set()
+    for url, (page, _) in newest.items():
+        if page is None or not LISTING.fullmatch(url):
+            continue
+        pos = 0
+        for m in re.finditer(r"<a\b([^>]*)>(.*?)</a>", page, re.S):
+            attrs = dict(re.findall(r'(\w[\w-]*)="([^"]*)"', m.group(1)))
+            if attrs.get("class") != "j-day-subject-link":
+                continue
+            href = htmllib.unescape(attrs["href"]) if "href" in attrs else None
+            text = htmllib.unescape(re.sub(r"<[^>]*>", "", m.group(2)))
+            want.add((url, pos, href, text))
+            pos += 1
+    got = {tuple(r) for r in jobs.extract_post_links(spark, folder).collect()}
+    assert got == want
