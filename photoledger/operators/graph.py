@@ -1,113 +1,65 @@
-"""Connected components of a bipartite graph given as ``(node, link)`` rows.
+"""Connected components of large graphs, by rounds that shorten every path.
 
-Two nodes are connected when they share a link value (two posts sharing an image URL). The graph
-is never expanded into node pairs, which a link shared by a large share of all nodes would make
-quadratic. Instead labels alternate between the two sides: every link takes the smallest label of
-its nodes, then every node the smallest label of its links. Both steps are grouped minimums with
-partial aggregation.
+Each round turns the neighbourhood of every vertex into a star around its smallest vertex, once for the
+larger neighbours and once for the smaller ones. Chains shrink by a constant factor per round, so even a
+component that is one long chain needs a number of rounds that grows with the logarithm of its length.
+Rounds end when the edges stay the same; there is no limit on their number.
 
-Hot vertices are split so that no task holds one vertex's edges: a link (or node) with more than
-``max_degree`` edges becomes several sub-links (sub-nodes), each with a share of the edges, tied
-together through one hub vertex. The hub of a split link is a virtual node whose label can never
-win; the hub of a split node is a virtual link. Splitting changes no component.
-
-The edges are written once in two layouts, hash-partitioned by node and by link; checkpoints keep
-their partitioning, so the rounds move only the partially aggregated minimums. Each round's labels
-are checkpointed to the session's checkpoint folder, which cuts the lineage and survives lost
-executors.
+A vertex may hold a third of all edges: smallest neighbours are partial aggregates, and they are joined
+back by ``attach_groups``, which deals out the edges of hot vertices. Each round's edges are checkpointed
+to the session's checkpoint folder, which cuts the lineage and survives lost executors.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from photoledger.operators.skew import attach_groups
 from photoledger.session import work_root
 
-NEVER = 2**63 - 1  # label of hub vertices: larger than every node id
-MAX_HOT_KEYS = 100_000  # the hot-vertex lists are broadcast; this bounds their size
 
+def _smallest(edges: DataFrame) -> DataFrame:
+    """``(u, v, m)``: each edge with the smallest neighbour of its first vertex, or ``u`` itself."""
+    least = edges.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"), F.count(F.lit(1)).alias("n"))
+    return attach_groups(edges, least, "u", "n", spread="v").drop("n")
 
-def _parts(degree: Column, max_degree: int) -> Column:
-    return F.greatest(F.lit(1), F.ceil(degree / F.lit(max_degree))).cast("int")
 
+def components_of_pairs(pairs: DataFrame) -> DataFrame:
+    """``(node, component)`` for every vertex of ``pairs``, whose two columns name linked vertices.
 
-def _split_hot(pairs: DataFrame, max_degree: int) -> tuple[DataFrame, bool]:
-    """``(left, right, label)`` edges in which no vertex has more than about ``max_degree``
-    edges. Without hot vertices these are the plain ``(node, link, node)`` rows; otherwise the
-    keys are strings, ``left`` being ``n:<node>:<part>`` or a link hub ``v:<link>``."""
-    node_deg = pairs.groupBy("node").agg(F.count(F.lit(1)).alias("_d")).where(F.col("_d") > max_degree)
-    link_deg = pairs.groupBy("link").agg(F.count(F.lit(1)).alias("_d")).where(F.col("_d") > max_degree)
-    hot_nodes = node_deg.select("node", _parts(F.col("_d"), max_degree).alias("_np"))
-    hot_links = link_deg.select("link", _parts(F.col("_d"), max_degree).alias("_lp"))
-    if hot_nodes.limit(1).count() == 0 and hot_links.limit(1).count() == 0:
-        plain = pairs.select(F.col("node").alias("left"), F.col("link").alias("right"), F.col("node").alias("label"))
-        return plain, False
-    e = pairs.join(F.broadcast(hot_nodes), "node", "left").join(F.broadcast(hot_links), "link", "left")
-    node_part = F.when(F.col("_np").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("link"), F.col("_np")))
-    link_part = F.when(F.col("_lp").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("node"), F.col("_lp")))
-    left = F.concat(F.lit("n:"), F.col("node").cast("string"), F.lit(":"), node_part.cast("string"))
-    right = F.concat(F.lit("l:"), F.col("link"), F.lit(":"), link_part.cast("string"))
-    real = e.select(left.alias("left"), right.alias("right"), F.col("node").alias("label"))
-    sub = F.explode(F.sequence(F.lit(0), F.col("_np") - 1)).alias("_i")
-    node_hubs = hot_nodes.select("node", sub).select(
-        F.concat(F.lit("n:"), F.col("node").cast("string"), F.lit(":"), F.col("_i").cast("string")).alias("left"),
-        F.concat(F.lit("h:"), F.col("node").cast("string")).alias("right"),
-        F.col("node").alias("label"),
-    )
-    sub = F.explode(F.sequence(F.lit(0), F.col("_lp") - 1)).alias("_i")
-    link_hubs = hot_links.select("link", sub).select(
-        F.concat(F.lit("v:"), F.col("link")).alias("left"),
-        F.concat(F.lit("l:"), F.col("link"), F.lit(":"), F.col("_i").cast("string")).alias("right"),
-        F.lit(NEVER).cast("long").alias("label"),
-    )
-    return real.unionByName(node_hubs).unionByName(link_hubs), True
+    ``component`` is the smallest vertex reachable. Pairs with a NULL are ignored; a vertex that is
+    linked only with itself is a component.
+    """
+    work_root(pairs.sparkSession)
+    a, b = pairs.columns
+    pairs = pairs.where(F.col(a).isNotNull() & F.col(b).isNotNull())
+    edges = pairs.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct().checkpoint()
+    alone = edges.where("u = v").select("u", "v")
+    edges, before = edges.where("u > v"), None
+    while True:
+        mark = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.xxhash64("v", "u") % 1_000_003)).first()
+        if mark == before:
+            break
+        before = mark
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        larger = _smallest(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        stars = _smallest(larger.where("u > v").checkpoint())
+        ends = F.explode(F.array("u", "v")).alias("u")
+        edges = stars.select(ends, F.col("m").alias("v")).where("u > v").distinct().checkpoint()
+    found = edges.unionByName(edges.select(F.col("v").alias("u"), "v")).unionByName(alone)
+    return found.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component"))
 
 
-def connected_components(edges: DataFrame, max_degree: int = 100_000, max_rounds: int = 200) -> DataFrame:
-    """``(node, component)`` for every non-NULL node; ``component`` is the smallest node reachable.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every non-NULL ``node`` of the ``(node, link)`` rows ``edges``.
 
-    Rounds repeat until no label changes; their number follows the longest chain of shared links,
-    and ``max_rounds`` guards against runaway input (exceeding it raises).
+    Two nodes are connected when they share a non-NULL ``link``, directly or through others (posts
+    sharing an image URL). Every link becomes a star around its smallest node, never all pairs of its
+    nodes. ``component`` is the smallest node reachable.
     """
-    spark = edges.sparkSession
-    work_root(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = edges.where(F.col("node").isNotNull()).select("node", "link").distinct().checkpoint()
-    nodes = pairs.select("node").distinct()
-    linked = pairs.where(F.col("link").isNotNull())
-    # At most MAX_HOT_KEYS vertices can exceed this degree, so the hot lists stay small.
-    max_degree = max(max_degree, -(-linked.count() // MAX_HOT_KEYS))
-    split, was_split = _split_hot(linked, max_degree)
-    by_left = split.repartition(parts, "left").checkpoint()
-    by_right = by_left.select("left", "right").repartition(parts, "right").checkpoint()
-    labels = by_left.groupBy("left").agg(F.min("label").alias("component"))
-    by_left = by_left.select("left", "right")
-    for _ in range(max_rounds):
-        right_label = labels.join(by_left, "left").groupBy("right").agg(F.min("component").alias("_rc"))
-        left_label = by_right.join(right_label, "right").groupBy("left").agg(F.min("_rc").alias("_lc"))
-        step = (
-            labels.join(left_label, "left", "left")
-            .select(
-                "left",
-                F.least(F.col("component"), F.coalesce(F.col("_lc"), F.col("component"))).alias("component"),
-                F.col("component").alias("_prev"),
-            )
-            .checkpoint()
-        )
-        changed = step.where(F.col("component") != F.col("_prev")).limit(1).count()
-        labels = step.drop("_prev")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    if was_split:
-        real = labels.where(F.col("left").startswith("n:")).select(
-            F.split(F.col("left"), ":").getItem(1).cast("long").alias("node"), "component"
-        )
-    else:
-        real = labels.select(F.col("left").alias("node"), "component")
-    found = real.groupBy("node").agg(F.min("component").alias("component"))
-    return nodes.join(found, "node", "left").select(
-        "node", F.coalesce(F.col("component"), F.col("node")).alias("component")
-    )
+    edges = edges.where(F.col("node").isNotNull()).select("node", "link")
+    first = edges.where(F.col("link").isNotNull()).groupBy("link")
+    first = first.agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("n"))
+    stars = attach_groups(edges, first, "link", "n", spread="node")
+    return components_of_pairs(stars.select("node", F.coalesce("first", "node").alias("first")))
