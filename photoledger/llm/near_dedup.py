@@ -114,14 +114,12 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        at = 0
-        for first, end, _, _ in list(pieces(batch["text"])):
+        for first, end, _, _ in pieces(batch["text"]):
             part = batch.slice(first, end - first)
             found = list(shingle_sets(part["text"]))
             ends = np.cumsum([0, *map(len, found)])
             values = pa.array(np.concatenate(found).astype(np.int64) if found else np.zeros(0, np.int64))
             yield pa.RecordBatch.from_arrays([part["doc_id"], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)], names=["doc_id", "shingles"])
-            at = end
 
 
 def _linked(pairs: DataFrame, signed: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from photoledger.llm import exact_dedup, mixing, near_dedup, url_filter
+from photoledger.llm import decontamination, exact_dedup, language, licenses, mixing, near_dedup, toxicity, url_filter
 from photoledger.session import ensure_utc, ship_package
 
 
@@ -14,6 +14,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _held_out(parts: int, part: int) -> Column:
+    """Whether a document is kept from learning: a fixed share, chosen by its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts == part
+
+
 #: Parts of the example domains and whether their pages may be used.
 SITE_RULES = (
     url_filter.prefix_rule("allow", "org/"),
@@ -52,3 +57,33 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of near copies it belongs to."""
     ship_package(spark)
     return near_dedup.near_copies(_table(spark, folder, "documents"))
+
+
+def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is benchmark text."""
+    ship_package(spark)
+    return decontamination.benchmark_hits(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in each document."""
+    ship_package(spark)
+    return licenses.license_notices(_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from three quarters of the labelled ones."""
+    ship_package(spark)
+    docs = _table(spark, folder, "documents")
+    model = language.learn(docs.where(~_held_out(4, 2)))
+    found = language.predict(docs, model)
+    return found.select("doc_id", _held_out(4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from two thirds of the labels."""
+    ship_package(spark)
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = toxicity.learn(docs, labels.where(~_held_out(3, 1)))
+    found = toxicity.score(docs, model)
+    return found.select("doc_id", _held_out(3, 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
