@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from photoledger.llm import decontamination, exact_dedup, language, licenses, mixing, near_dedup, toxicity, url_filter
+from photoledger.llm import decontamination, exact_dedup, language, licenses, mixing, near_dedup, page_text, toxicity, url_filter
 from photoledger.session import ensure_utc, ship_package
 
 
@@ -87,3 +87,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.learn(docs, labels.where(~_held_out(3, 1)))
     found = toxicity.score(docs, model)
     return found.select("doc_id", _held_out(3, 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page."""
+    ship_package(spark)
+    return page_text.extract_main_text(_table(spark, folder, "pages"))

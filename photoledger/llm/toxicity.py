@@ -57,12 +57,13 @@ def _list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 300, rate: float = 0.1) -> Model:
     """The classifier for examples given as arrays of feature buckets.
 
-    Features are kept if at least three toxic examples have them, and a larger share of the toxic examples
-    than twice that of the unlabelled ones.
+    A feature is kept if at least three toxic examples have it, and clearly more of them (four times, and by four
+    standard deviations) than its share in the unlabelled ones suggests.
     """
     count = lambda rows: np.bincount(np.concatenate([*rows, np.zeros(0, np.int32)]), minlength=BUCKETS)
     often, usual = count(toxic), count(unlabelled)
-    kept = np.flatnonzero((often >= 3) & (often / max(1, len(toxic)) > 2 * (usual + 1) / max(1, len(unlabelled))))
+    chance = (usual + 0.5) * len(toxic) / len(unlabelled)
+    kept = np.flatnonzero((often >= 3) & (often > 4 * chance) & (often - chance > 4 * np.sqrt(chance + 1)))
     number = np.full(BUCKETS, -1)
     number[kept] = np.arange(len(kept))
 
@@ -84,7 +85,7 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, ste
             slope = [slope[0] - prior * chance[0] / len(toxic), chance[1] / len(unlabelled)]
         else:
             slope = [prior * chance[0] / len(toxic), -chance[1] / len(unlabelled)]
-        grad = np.append(sum(np.bincount(column, s[row], len(kept)) for ((row, column), _), s in zip(sides, slope, strict=True)) + 1e-5 * w, slope[0].sum() + slope[1].sum())
+        grad = np.append(sum(np.bincount(column, s[row], len(kept)) for ((row, column), _), s in zip(sides, slope, strict=True)) + 2e-4 * w, slope[0].sum() + slope[1].sum())
         mean, square = 0.9 * mean + 0.1 * grad, 0.99 * square + 0.01 * grad**2
         move = rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         w, bias = w - move[:-1], bias - move[-1]
