@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from photoledger.llm import decontamination, exact_dedup, language, licenses, mixing, near_dedup, page_text, toxicity, url_filter
+from photoledger.llm import personal_data as pii
 from photoledger.session import ensure_utc, ship_package
 
 
@@ -93,3 +94,12 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page."""
     ship_package(spark)
     return page_text.extract_main_text(_table(spark, folder, "pages"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data."""
+    docs = _table(spark, folder, "documents")
+    found = pii.find_personal_data(docs, pii.learn(docs))
+    counts = [F.size(k).cast("long").alias(f"n_{k}") for k in (*pii.KINDS, "secret")]
+    digest = F.sha2(pii.listing(*pii.KINDS), 256).alias("base_sha256")
+    return found.select("doc_id", *counts[:4], digest, pii.listing(*pii.KINDS, "secret").alias("spans"), counts[4])
