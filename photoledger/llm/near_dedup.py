@@ -130,7 +130,7 @@ def _linked(pairs: DataFrame, signed: DataFrame, docs: DataFrame, similarity: fl
     pairs = pairs.join(side("a"), "a").join(side("b"), "b").where(estimate >= similarity - MARGIN).select("a", "b").checkpoint()
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
     texts = docs.select("doc_id", "text").join(small(ids), "doc_id", "left_semi")
-    sets = texts.mapInArrow(_sets, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]).checkpoint()
+    sets = texts.mapInArrow(_sets, "doc_id long, shingles array<long>").checkpoint()
     # A central document is compared with many others: its set is copied to one part for every 200.
     parts = pairs.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / 200).cast("int").alias("parts"))
     split = parts.where("parts > 1")
@@ -144,46 +144,48 @@ def _linked(pairs: DataFrame, signed: DataFrame, docs: DataFrame, similarity: fl
     return both.where(shared * 100 >= similarity * 100 * (F.size("sa") + F.size("sb") - shared)).select("a", "b")
 
 
-def _around_centres(members: DataFrame) -> DataFrame:
+def _shared_buckets(members: DataFrame) -> DataFrame:
+    """``members`` (``doc_id``, ``band``, ...) in buckets of two documents or more, with the bucket's size ``n``."""
+    sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
+    return attach_groups(members, sizes, "band", "n", spread="doc_id").where("n > 1")
+
+
+def _around_centres(shared: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` of each document and the most connected one of each of its buckets.
 
-    ``members`` has ``(band, doc_id)``. A document's connections are counted over all its buckets.
+    ``shared`` has ``(doc_id, band, n)``. A document's connections are counted over all its buckets.
     """
-    sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = attach_groups(members, sizes, "band", "n", spread="doc_id").where("n > 1")
     degrees = shared.groupBy("doc_id").agg(F.sum("n").alias("degree"))
-    ranked = shared.join(degrees, "doc_id")
+    ranked = shared.select("doc_id", "band").join(degrees, "doc_id")
     centres = ranked.groupBy("band").agg(F.max(F.struct("degree", "doc_id")).alias("c"), F.count(F.lit(1)).alias("n"))
-    stars = attach_groups(shared.select("band", "doc_id"), centres.select("band", F.col("c.doc_id").alias("b"), "n"), "band", "n", spread="doc_id")
+    centres = centres.select("band", F.col("c.doc_id").alias("b"), "n").checkpoint()
+    stars = attach_groups(shared.select("band", "doc_id"), centres, "band", "n", spread="doc_id")
     return stars.where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
 
 
-def _between_groups(members: DataFrame, groups: DataFrame, small_bucket: int) -> DataFrame:
+def _in_several_groups(rows: DataFrame) -> DataFrame:
+    """``rows`` (``doc_id``, ``component``, ``band``, ...) in buckets that hold more than one group, with ``n``."""
+    buckets = rows.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("lo"), F.max("component").alias("hi"))
+    buckets = buckets.where("lo < hi").select("band", "n").checkpoint()
+    return attach_groups(rows, buckets, "band", "n", spread="doc_id").where("n > 1")
+
+
+def _between_groups(shared: DataFrame, bands: DataFrame, groups: DataFrame, small_bucket: int) -> DataFrame:
     """Pairs ``(a, b)`` of documents that share a bucket but are in different groups.
 
-    ``members`` has ``(doc_id, bands)``, ``groups`` has ``(node, component)``.
+    ``shared`` has ``(doc_id, at, band)``, ``bands`` has ``(doc_id, bands)`` and ``groups`` has ``(node, component)``.
     """
-    named = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    named = named.withColumn("component", F.coalesce("component", "doc_id"))
-    rows = named.select("doc_id", "component", "bands", F.posexplode("bands").alias("at", "band"))
-    mixed = lambda rows: attach_groups(
-        rows,
-        rows.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi"),
-        "band", "n", spread="doc_id",
-    ).where("n > 1")
-    found = mixed(rows.select("doc_id", "component", "band", F.array([F.get("bands", F.pmod(F.col("at") + i, F.lit(BANDS))) for i in (1, 2)]).alias("next")))
-    found = found.select("doc_id", "component", "band", "n", "next").checkpoint()
-    divided = found.where(F.col("n") > small_bucket).select("doc_id", "component", "band", F.explode("next").alias("second"))
-    divided = mixed(divided.select("doc_id", "component", F.xxhash64("band", "second").alias("band")))
-    few = found.where(F.col("n") <= small_bucket).select("band", "doc_id", "component").unionByName(
-        divided.where(F.col("n") <= small_bucket).select("band", "doc_id", "component")
-    )
+    named = shared.select("doc_id", "at", "band").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    found = _in_several_groups(named.withColumn("component", F.coalesce("component", "doc_id"))).checkpoint()
+    large = found.where(F.col("n") > small_bucket).drop("n").join(bands, "doc_id")
+    second = F.explode(F.array([F.get("bands", F.pmod(F.col("at") + i, F.lit(BANDS))) for i in (1, 2)])).alias("second")
+    large = large.select("doc_id", "component", "band", second).select("doc_id", "component", F.xxhash64("band", "second").alias("band"))
+    divided = _in_several_groups(large).checkpoint()
+    few = found.select(divided.columns).unionByName(divided).where(F.col("n") <= small_bucket)
     lists = few.groupBy("band").agg(F.collect_list(F.struct("doc_id", "component")).alias("all"))
-    pairs = lists.select(F.explode("all").alias("x"), "all").select("x", F.explode("all").alias("y"))
-    pairs = pairs.where((F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.component") != F.col("y.component")))
+    pairs = lists.select(F.explode("all").alias("x"), "all").select("x", F.explode(F.filter("all", lambda y: (F.col("x.doc_id") < y["doc_id"]) & (F.col("x.component") != y["component"]))).alias("y"))
     pairs = pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
-    many = divided.where(F.col("n") > small_bucket).select("band", "doc_id")
-    return pairs.unionByName(_around_centres(many)).distinct()
+    return pairs.unionByName(_around_centres(divided.where(F.col("n") > small_bucket))).distinct()
 
 
 def near_copies(docs: DataFrame, similarity: float = 0.75, small_bucket: int = 32) -> DataFrame:
@@ -199,11 +201,12 @@ def near_copies(docs: DataFrame, similarity: float = 0.75, small_bucket: int = 3
     named = attach_groups(signed.select("doc_id", "n_shingles", "set_key"), classes, "set_key", "copies", spread="doc_id")
     named = named.select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")).checkpoint()
     firsts = small(classes.select(F.col("first").alias("doc_id")))
-    single = signed.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "registers", "bands").checkpoint()
-    tried = _around_centres(single.select("doc_id", F.explode("bands").alias("band"))).checkpoint()
+    single = signed.join(firsts, "doc_id", "left_semi").select("doc_id", "registers", "bands")
+    shared = _shared_buckets(single.select("doc_id", F.posexplode("bands").alias("at", "band"))).checkpoint()
+    tried = _around_centres(shared).checkpoint()
     links = _linked(tried, single, docs, similarity).checkpoint()
     groups = components_of_pairs(links)
-    more = _between_groups(single.select("doc_id", "bands"), groups, small_bucket)
+    more = _between_groups(shared, single.select("doc_id", "bands"), groups, small_bucket)
     more = more.join(tried, ["a", "b"], "left_anti").checkpoint()
     if not more.isEmpty():
         found = _linked(more, single, docs, similarity).checkpoint()
