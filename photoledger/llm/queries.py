@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from photoledger.llm import decontamination, exact_dedup, language, licenses, mixing, near_dedup, page_text, toxicity, url_filter
 from photoledger.llm import personal_data as pii
-from photoledger.session import ensure_utc, ship_package
+from photoledger.llm.text import prepare_workers
+from photoledger.session import ensure_utc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,25 +57,25 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of near copies it belongs to."""
-    ship_package(spark)
+    prepare_workers(spark)
     return near_dedup.near_copies(_table(spark, folder, "documents"))
 
 
 def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is benchmark text."""
-    ship_package(spark)
+    prepare_workers(spark)
     return decontamination.benchmark_hits(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """License notices in each document."""
-    ship_package(spark)
+    prepare_workers(spark)
     return licenses.license_notices(_table(spark, folder, "documents"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each document, learned from three quarters of the labelled ones."""
-    ship_package(spark)
+    prepare_workers(spark)
     docs = _table(spark, folder, "documents")
     model = language.learn(docs.where(~_held_out(4, 2)))
     found = language.predict(docs, model)
@@ -83,7 +84,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic, learned from two thirds of the labels."""
-    ship_package(spark)
+    prepare_workers(spark)
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
     model = toxicity.learn(docs, labels.where(~_held_out(3, 1)))
     found = toxicity.score(docs, model)
@@ -92,7 +93,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page."""
-    ship_package(spark)
+    prepare_workers(spark)
     return page_text.extract_main_text(_table(spark, folder, "pages"))
 
 

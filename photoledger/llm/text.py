@@ -14,10 +14,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-PIECE_BYTES = 2_000_000
+from photoledger.session import ship_package
+
+PIECE_BYTES = 1_000_000
+BATCH_ROWS = 1000  # texts that a Python worker receives at once
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -25,6 +28,12 @@ _BASE_INVERSE = pow(_BASE, -1, 2**64)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package, and keep the batches of texts they receive small."""
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
+
 def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z lower-cased and every other character as it was; NULL counts as empty.
 
