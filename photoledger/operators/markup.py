@@ -21,7 +21,9 @@ Attribute values and text have entities decoded and are never trimmed.
 from __future__ import annotations
 
 import functools
+import re
 from dataclasses import dataclass
+from html.entities import html5
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -80,6 +82,21 @@ class _Capture:
         self.tag, self.depth, self.parts, self.sink = tag, 1, [], sink
 
 
+_TAG = re.compile(r"""<[a-z](?:[^"'>]++|"[^"]*+"|'[^']*+')*+>""", re.IGNORECASE)
+_REFERENCE = re.compile("&([a-z][a-z0-9]*+)(;?)(=?)", re.IGNORECASE)
+
+
+def _attribute_text(tag: re.Match) -> str:
+    """A tag in which ``&`` is escaped where it is plain text: in an attribute, a name without ``;`` is a
+    character reference only if neither a letter, a digit nor ``=`` follows it."""
+
+    def kept(m: re.Match) -> str:
+        refers = m[1] + m[2] in html5 and (m[2] or not m[3])
+        return m[0] if refers else "&amp;" + m[0][1:]
+
+    return _REFERENCE.sub(kept, tag[0])
+
+
 class PageParser(HTMLParser):
     """Collects the fields of one page (see the module docstring)."""
 
@@ -97,7 +114,12 @@ class PageParser(HTMLParser):
         self.images: list[str | None] = []
         self.captures: list[_Capture] = []
 
+    def feed(self, data):
+        super().feed(_TAG.sub(_attribute_text, data) if "&" in data else data)
+
     def handle_starttag(self, tag, attrs):
+        if tag == "a":  # links don't nest: a new one ends the one before
+            self.handle_endtag("a")
         for cap in self.captures:
             if cap.tag == tag:
                 cap.depth += 1

@@ -216,9 +216,9 @@ def _bmp(data: bytes):
 
 
 def _webp(data: bytes):
-    if len(data) < 30 or data[8:12] != b"WEBP":
-        return None
     chunk = data[12:16]
+    if data[8:12] != b"WEBP" or len(data) < (25 if chunk == b"VP8L" else 30):
+        return None
     if chunk == b"VP8 ":
         if data[23:26] != b"\x9d\x01\x2a":
             return None

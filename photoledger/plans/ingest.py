@@ -118,9 +118,10 @@ def ingest(
     store: TableStore,
     wanted: DataFrame | None = None,
     selectors: Selectors = Selectors(),
-    months=(crawl.FIRST_MONTH, crawl.LAST_MONTH),
+    months: tuple[tuple[int, int], tuple[int, int]] | None = None,
 ) -> IngestResult:
-    """Run one ingest of ``wanted`` post URLs (default: the links of the month listings)."""
+    """Run one ingest of ``wanted`` post URLs (default: the links of the month listings, of all months
+    or of those from the first to the last of ``months``)."""
     # One shuffle of the page text and one parse of every present latest page; the parse output
     # (no page text) feeds the links, the page statuses, the posts and the rejects.
     present = latest_pages(pages).where(F.col("html").isNotNull())

@@ -333,7 +333,7 @@ def _ingest(spark: SparkSession, root: str, wanted: str) -> ingest.IngestResult:
         spark, new_run_folder(spark, "ingest"), table_path(root, "post"), table_path(root, "image")
     )
     urls = ingest.post_urls_of_crawl(pages) if wanted == "crawl" else None
-    return ingest.ingest(spark, pages, blobs, store, wanted=urls)
+    return ingest.ingest(spark, pages, blobs, store, wanted=urls, months=(crawl.FIRST_MONTH, crawl.LAST_MONTH))
 
 
 def ingest_archive(spark: SparkSession, root: str) -> DataFrame:

@@ -75,15 +75,26 @@ class TableStore:
             reader.close()
         return lines
 
-    def _switch(self, name: str, folders: list[str], expected: int) -> None:
-        """Publish a new manifest; fails if another writer switched the table meanwhile."""
-        target = self._Path(f"{self._manifest_dir(name)}/{expected + 1:08d}.txt")
-        out = self._fs.create(target, False)
+    def _write_text(self, path, text: str) -> None:
+        out = self._fs.create(path, False)
         try:
-            out.write(bytearray(("\n".join(folders) + "\n").encode("utf-8")))
+            out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
 
+    def _switch(self, name: str, folders: list[str], expected: int) -> None:
+        """Publish a new manifest; fails if another writer switched the table meanwhile.
+
+        The manifest is written and closed under a name that readers ignore, then renamed without
+        replacing anything. A write that fails leaves the current version as it was.
+        """
+        target = self._Path(f"{self._manifest_dir(name)}/{expected + 1:08d}.txt")
+        draft = self._Path(f"{self._manifest_dir(name)}/_draft-{uuid.uuid4().hex}")
+        self._write_text(draft, "\n".join(folders) + "\n")
+        options = self.spark.sparkContext._gateway.new_array(self._jvm.org.apache.hadoop.fs.Options.Rename, 0)
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._fs.getUri(), conf).rename(draft, target, options)
+
     # ------------------------------------------------------------ public API
 
     def exists(self, name: str) -> bool:
@@ -144,11 +155,7 @@ class TableStore:
         (also after a restart) return the recorded value."""
         path = self._Path(f"{self.root}/_settings/{key}.txt")
         if not self._fs.exists(path):
-            out = self._fs.create(path, False)
-            try:
-                out.write(bytearray(str(default).encode("utf-8")))
-            finally:
-                out.close()
+            self._write_text(path, str(default))
         stream = self._fs.open(path)
         reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
         try:

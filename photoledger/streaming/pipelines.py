@@ -38,7 +38,7 @@ from photoledger.sources.snapshot import latest_pages
 from photoledger.sources.store import BUCKET, TableStore
 
 PAGE_STATE = (
-    "url string, fetched_at timestamp, has_html boolean, head string, digest string, valid boolean, "
+    "url string, fetched_at timestamp, has_html boolean, html string, valid boolean, "
     "title string, date_published timestamp, date_modified timestamp, tags array<string>"
 )
 BLOB_STATE = (
@@ -51,8 +51,6 @@ IMAGE_METADATA = (
     "url string, width int, height int, file_size bigint, exif_camera_model string, exif_focal_length string, "
     "exif_exposure_time string, exif_date_time timestamp, exif_aperture_value string, exif_iso string"
 )
-# Leading characters of a page kept in the stream state, to order fetches made at the same time.
-HEAD_CHARS = 256
 
 
 def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -100,9 +98,10 @@ class PostStream:
     """Keeps ``post`` (and ``posts_stat``) merged with a stream of page fetches.
 
     ``page_state`` and ``post`` are stored in ``buckets`` hash buckets of the URL; a micro-batch
-    rewrites only the buckets its URLs fall in. Within a micro-batch the latest fetch is chosen by
-    the full page text; against earlier batches a fetch at the same instant is ordered by the
-    first ``HEAD_CHARS`` characters of the text, then by its MD5.
+    rewrites only the buckets its URLs fall in. Fetches made at the same instant are ordered by
+    their full page text, within a micro-batch and against earlier ones; the state keeps the text
+    for that. The posts of every bucket that a batch touches are built again from the state, so a
+    batch that is replayed after a crash between two writes completes what was missing.
     """
 
     def __init__(self, store: TableStore, selectors: Selectors = Selectors(), keep_posts_stat: bool = False,
@@ -131,33 +130,28 @@ class PostStream:
         cand = latest_pages(batch).select(
             "url", "html", "fetched_at",
             F.col("html").isNotNull().alias("has_html"),
-            F.substring(F.col("html"), 1, HEAD_CHARS).alias("head"),
-            F.md5(F.col("html")).alias("digest"),
             url_bucket(self.buckets).alias(BUCKET),
         ).checkpoint()
         touched = touched_buckets(cand)
         if not touched:
             return
         state = store.read("page_state", PAGE_STATE, buckets=touched)
-        old = state.select("url", *[F.col(c).alias(f"_o_{c}") for c in ("fetched_at", "has_html", "head", "digest")])
+        keys = ("fetched_at", "has_html", "html")
+        old = state.select("url", *[F.col(c).alias(f"_o_{c}") for c in keys])
         j = cand.join(old, "url", "left")
-        keys = ("fetched_at", "has_html", "head", "digest")
-        new_key = [F.coalesce(F.col(c), F.lit("")) if c in ("head", "digest") else F.col(c) for c in keys]
-        old_key = [F.coalesce(F.col(f"_o_{c}"), F.lit("")) if c in ("head", "digest") else F.col(f"_o_{c}") for c in keys]
-        winners = j.where(F.col("_o_fetched_at").isNull() | _beats(new_key, old_key)).select(
-            "url", "html", "fetched_at", "has_html", "head", "digest", BUCKET
-        )
-        touched = touched_buckets(winners)
-        if not touched:
-            return
-        parsed = crawl.incoming_posts(parse_pages(crawl.post_pages(winners), self.selectors))
-        fresh = winners.join(parsed.withColumn("_valid", F.lit(True)), "url", "left").select(
-            "url", "fetched_at", "has_html", "head", "digest", F.coalesce(F.col("_valid"), F.lit(False)).alias("valid"),
-            "title", "date_published", "date_modified", "tags",
-        )
-        state = store.read("page_state", PAGE_STATE, buckets=touched)
-        new_state = state.join(winners.select("url"), "url", "left_anti").unionByName(fresh)
-        store.replace_buckets("page_state", new_state.withColumn(BUCKET, url_bucket(self.buckets)), touched)
+        new_key = [F.coalesce(F.col(c), F.lit("")) if c == "html" else F.col(c) for c in keys]
+        old_key = [F.coalesce(F.col(f"_o_{c}"), F.lit("")) if c == "html" else F.col(f"_o_{c}") for c in keys]
+        winners = j.where(F.col("_o_fetched_at").isNull() | _beats(new_key, old_key)).select(*cand.columns)
+        changed = touched_buckets(winners)
+        if changed:
+            parsed = crawl.incoming_posts(parse_pages(crawl.post_pages(winners), self.selectors))
+            fresh = winners.join(parsed.withColumn("_valid", F.lit(True)), "url", "left").select(
+                "url", "fetched_at", "has_html", "html", F.coalesce(F.col("_valid"), F.lit(False)).alias("valid"),
+                "title", "date_published", "date_modified", "tags",
+            )
+            state = store.read("page_state", PAGE_STATE, buckets=changed)
+            new_state = state.join(winners.select("url"), "url", "left_anti").unionByName(fresh)
+            store.replace_buckets("page_state", new_state.withColumn(BUCKET, url_bucket(self.buckets)), changed)
         incoming = (
             store.read("page_state", PAGE_STATE, buckets=touched)
             .where(F.col("valid"))

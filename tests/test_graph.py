@@ -1,4 +1,4 @@
-"""Connected components against union-find, with hot vertices split into sub-vertices."""
+"""Connected components against union-find."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ import random
 
 import pytest
 
-from photoledger.operators.graph import connected_components
+from photoledger.operators import skew
+from photoledger.operators.graph import components_of_pairs, connected_components
 
 
 def union_find(pairs):
@@ -34,8 +35,9 @@ def union_find(pairs):
     return {n: min(ms) for ms in groups.values() for n in ms}
 
 
-@pytest.mark.parametrize("seed,max_degree", [(1, 2), (2, 3), (3, 100_000)])
-def test_components_match_union_find(spark, seed, max_degree):
+@pytest.mark.parametrize("seed,broadcast", [(1, 0), (2, 500_000)])
+def test_components_match_union_find(spark, monkeypatch, seed, broadcast):
+    monkeypatch.setattr(skew, "BROADCAST_GROUPS", broadcast)  # both ways to join groups
     rng = random.Random(seed)
     # one link shared by a third of the rows, one node with many links, chains and isolated nodes
     pairs = [(rng.randrange(60), "hot") for _ in range(40)]
@@ -45,5 +47,12 @@ def test_components_match_union_find(spark, seed, max_degree):
     pairs += [(300, None), (301, None), (5, None)]
     pairs += pairs[:10]  # repeated rows
     edges = spark.createDataFrame(pairs, "node long, link string")
-    got = {r.node: r.component for r in connected_components(edges, max_degree=max_degree).collect()}
+    got = {r.node: r.component for r in connected_components(edges).collect()}
     assert got == union_find(pairs)
+
+
+def test_long_chain_is_one_component(spark):
+    order = list(range(300))
+    random.Random(4).shuffle(order)
+    pairs = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
+    assert {tuple(r) for r in components_of_pairs(pairs).collect()} == {(i, 0) for i in range(300)}

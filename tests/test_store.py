@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from photoledger.sources.store import BUCKET, TableStore
@@ -34,3 +35,29 @@ def test_setting_is_fixed_after_first_use(spark):
     root = tempfile.mkdtemp(prefix="store-settings-")
     assert TableStore(spark, root).setting("buckets", "16") == "16"
     assert TableStore(spark, root).setting("buckets", "64") == "16"
+
+
+def test_failed_manifest_write_keeps_the_table(spark, monkeypatch):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-fail-"))
+    store.replace("t", spark.createDataFrame([("u", 1)], SCHEMA))
+    create = store._write_text
+
+    def fails(path, text):
+        create(path, text[:5])
+        raise OSError("disk full")
+
+    monkeypatch.setattr(store, "_write_text", fails)
+    with pytest.raises(OSError):
+        store.replace("t", spark.createDataFrame([("v", 2)], SCHEMA))
+    monkeypatch.undo()
+    assert [tuple(r) for r in store.read("t", SCHEMA).collect()] == [("u", 1)]
+    store.replace("t", spark.createDataFrame([("v", 2)], SCHEMA))
+    assert [tuple(r) for r in store.read("t", SCHEMA).collect()] == [("v", 2)]
+
+
+def test_second_writer_does_not_replace_a_manifest(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-race-"))
+    store.replace("t", spark.createDataFrame([("u", 1)], SCHEMA))
+    with pytest.raises(Exception, match="(?i)exist"):
+        store._switch("t", [], 0)
+    assert store.read("t", SCHEMA).count() == 1

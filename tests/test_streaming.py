@@ -7,6 +7,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from photoledger import schemas
 from photoledger.operators import merge
 from photoledger.plans import crawl, images
@@ -115,3 +117,32 @@ def test_image_streams_match_batch(spark):
                          (8, "http://img.example/a.jpg"), (7, "http://img.example/b.jpg")}
     assert rows[(7, "http://img.example/b.jpg")].width == 3
     assert rows[(7, "http://img.example/a.jpg")].width in (10, 40)  # first readable download wins
+
+
+@pytest.mark.parametrize("lost", ["page_state", "post"])
+def test_replayed_batch_completes_a_crashed_one(spark, monkeypatch, lost):
+    """A batch that stops before it writes one of its tables is run again as a whole."""
+    store = TableStore(spark, tempfile.mkdtemp(prefix="stream-crash-"))
+    stored = spark.createDataFrame([(1, "http://blog.example/1.html", "old", None, None, None)], schemas.POST)
+    sink = PostStream(store, buckets=2)
+    sink.start(stored)
+    # two fetches at one time whose texts begin alike for far more than a few hundred characters
+    same = "x" * 2000
+    first = [("http://blog.example/1.html", page(same + "b"), at(1)), ("http://blog.example/2.html", page("new"), at(1))]
+    second = [("http://blog.example/1.html", page(same + "a"), at(1))]
+    write = store.replace_buckets
+
+    def crash(name, df, buckets):
+        if name == lost:
+            raise RuntimeError("crash")
+        write(name, df, buckets)
+
+    monkeypatch.setattr(store, "replace_buckets", crash)
+    with pytest.raises(RuntimeError):
+        sink.merge_batch(spark.createDataFrame(first, schemas.CRAWLED_PAGES), 0)
+    monkeypatch.undo()
+    sink.merge_batch(spark.createDataFrame(first, schemas.CRAWLED_PAGES), 0)
+    sink.merge_batch(spark.createDataFrame(second, schemas.CRAWLED_PAGES), 1)
+    everything = spark.createDataFrame(first + second, schemas.CRAWLED_PAGES)
+    want = merge.upsert_posts(stored, crawl.incoming_posts(crawl.parsed_posts(everything)))
+    assert sorted(map(tuple, store.read("post").collect())) == sorted(map(tuple, want.collect()))
