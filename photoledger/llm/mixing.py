@@ -51,7 +51,7 @@ def poisson_steps(rate: Column) -> Column:
     """Cumulative Poisson probabilities for 0, 1, 2, ... events, up to the last that a 53-bit number
     can tell from 1, for means up to ``STEP``."""
     start = F.struct(F.exp(-rate).alias("p"), F.exp(-rate).alias("sum"), F.array(F.exp(-rate)).alias("steps"))
-    more = lambda a, k: F.struct(
+    more = lambda a, k: F.struct(
         (a["p"] * rate / k).alias("p"),
         (a["sum"] + a["p"] * rate / k).alias("sum"),
         F.concat(a["steps"], F.array(a["sum"] + a["p"] * rate / k)).alias("steps"),
@@ -73,7 +73,7 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 17) -> DataFrame:
     if rates.count() <= BROADCAST_ROWS // 50:
         plan = F.broadcast(plan)
     planned = docs.join(plan, docs["source"].eqNullSafe(plan["_source"]))
-    below = lambda j: F.size(F.filter("_steps", lambda p: p <= uniform(seed, F.col("doc_id"), j)))
+    below = lambda j: F.size(F.filter("_steps", lambda p: p <= uniform(seed, F.col("doc_id"), j)))
     times = F.aggregate(F.sequence(F.lit(1), F.col("_draws")), F.lit(0), lambda n, j: n + below(j))
     copies = planned.withColumn("_times", times).where("_times > 0")
     copies = copies.select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), F.col("_times"))).alias("copy"))

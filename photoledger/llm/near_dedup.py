@@ -123,13 +123,14 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _linked(pairs: DataFrame, signed: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """The ``(a, b)`` of ``pairs`` whose full sets are similar enough."""
-    side = lambda name: signed.select(F.col("doc_id").alias(name), F.col("registers").alias(f"r{name}"))
+    """The ``(a, b)`` of ``pairs`` whose full sets are similar enough. Only documents named in ``pairs`` are moved."""
+    named = lambda found: small(found.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint())
+    signed = signed.select("doc_id", "registers").join(named(pairs), "doc_id", "left_semi").checkpoint()
+    side = lambda name: signed.select(F.col("doc_id").alias(name), F.col("registers").alias(f"r{name}"))
     equal = F.size(F.filter(F.zip_with("ra", "rb", lambda x, y: x == y), lambda same: same))
     estimate = (equal / REGISTERS - CHANCE) / (1 - CHANCE)
     pairs = pairs.join(side("a"), "a").join(side("b"), "b").where(estimate >= similarity - MARGIN).select("a", "b").checkpoint()
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
-    texts = docs.select("doc_id", "text").join(small(ids), "doc_id", "left_semi")
+    texts = docs.select("doc_id", "text").join(named(pairs), "doc_id", "left_semi")
     sets = texts.mapInArrow(_sets, "doc_id long, shingles array<long>").checkpoint()
     # A central document is compared with many others: its set is copied to one part for every 200.
     parts = pairs.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / 200).cast("int").alias("parts"))
@@ -205,12 +206,12 @@ def near_copies(docs: DataFrame, similarity: float = 0.75, small_bucket: int = 3
     shared = _shared_buckets(single.select("doc_id", F.posexplode("bands").alias("at", "band"))).checkpoint()
     tried = _around_centres(shared).checkpoint()
     links = _linked(tried, single, docs, similarity).checkpoint()
-    groups = components_of_pairs(links)
+    groups = components_of_pairs(links).checkpoint()
     more = _between_groups(shared, single.select("doc_id", "bands"), groups, small_bucket)
     more = more.join(tried, ["a", "b"], "left_anti").checkpoint()
     if not more.isEmpty():
         found = _linked(more, single, docs, similarity).checkpoint()
-        groups = components_of_pairs(links.unionByName(found)) if not found.isEmpty() else groups
+        groups = components_of_pairs(groups.toDF("a", "b").unionByName(found)) if not found.isEmpty() else groups
     sizes = groups.select(F.col("node").alias("first"), "component").join(named.groupBy("first").agg(F.count(F.lit(1)).alias("n")), "first")
     result = attach_groups(named, sizes, "first", "n", spread="doc_id")
     component = F.coalesce("component", "first")

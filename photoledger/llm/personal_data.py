@@ -48,8 +48,8 @@ def _digits(value: Column) -> Column:
 
 def luhn(digits: Column) -> Column:
     """Whether a string of digits has a valid check digit."""
-    figure = lambda i: F.substring(digits, -i, F.lit(1)).cast("int")
-    doubled = lambda i: F.when(i % 2 == 1, figure(i)).otherwise(figure(i) * 2 - F.when(figure(i) > 4, 9).otherwise(0))
+    figure = lambda i: F.substring(digits, -i, F.lit(1)).cast("int")
+    doubled = lambda i: F.when(i % 2 == 1, figure(i)).otherwise(figure(i) * 2 - F.when(figure(i) > 4, 9).otherwise(0))
     return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), lambda a, i: a + doubled(i)) % 10 == 0
 
 
@@ -89,7 +89,7 @@ def _votes(span: Column) -> list[Column]:
     number = value.rlike("^[0-9]+$")
     word = F.regexp_extract(before, r"([a-z0-9]+)[^a-z0-9]*$", 1)
     kinds = F.size(F.array_distinct(F.split(value, "")))
-    vote = lambda yes, no: F.when(yes, 1).when(no, -1).otherwise(0)
+    vote = lambda yes, no: F.when(yes, 1).when(no, -1).otherwise(0)
     return [
         vote(value.rlike("^([0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64})$") | number & F.length(value).between(13, 19), number & (F.length(value) < 10)),
         vote(word.isin(*SECRET_WORDS), word.isin(*PLAIN_WORDS)),
@@ -159,9 +159,9 @@ def find_personal_data(docs: DataFrame, classifier: Classifier) -> DataFrame:
         rows = located(rows, kind, pattern, guard(F.col("text")))
         rows = rows.withColumn(kind, _passing(kind, check))
     rows = located(rows, "secret", CANDIDATE, F.lit(True))
-    score = lambda s: sum((F.lit(w) * v for w, v in zip(classifier.weights, _votes(s), strict=False)), F.lit(classifier.bias))
+    score = lambda s: sum((F.lit(w) * v for w, v in zip(classifier.weights, _votes(s), strict=False)), F.lit(classifier.bias))
     known = F.concat(*KINDS)
-    apart = lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (k["end"] > s["start"]))
+    apart = lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (k["end"] > s["start"]))
     return rows.withColumn("secret", F.filter("secret", lambda s: (score(s) > 0) & apart(s))).drop("text")
 
 

@@ -60,7 +60,7 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, ste
     A feature is kept if at least three toxic examples have it, and clearly more of them (four times, and by four
     standard deviations) than its share in the unlabelled ones suggests.
     """
-    count = lambda rows: np.bincount(np.concatenate([*rows, np.zeros(0, np.int32)]), minlength=BUCKETS)
+    count = lambda rows: np.bincount(np.concatenate([*rows, np.zeros(0, np.int32)]), minlength=BUCKETS)
     often, usual = count(toxic), count(unlabelled)
     chance = (usual + 0.5) * len(toxic) / len(unlabelled)
     kept = np.flatnonzero((often >= 3) & (often > 4 * chance) & (often - chance > 4 * np.sqrt(chance + 1)))

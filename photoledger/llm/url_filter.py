@@ -56,7 +56,7 @@ SPAM_RULES = tuple(
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """Host (A-Z lower-cased) and path of a URL; both empty if it is NULL or has no ``://``."""
-    part = lambda group: F.coalesce(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)([^?#]*)", group), F.lit(""))
+    part = lambda group: F.coalesce(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)([^?#]*)", group), F.lit(""))
     return F.translate(part(1), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), part(2)
 
 
@@ -85,7 +85,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], otherwise: str = "allow"
     rarest = F.min_by("token", F.struct(F.coalesce("urls", F.lit(0)), "token"))
     filed = rated.groupBy("name", "verdict", "pattern").agg(rarest.alias("token"))
     slots = 2 * len(rules) + 1
-    slot = lambda token: F.pmod(F.xxhash64(token), F.lit(slots)).cast("int")
+    slot = lambda token: F.pmod(F.xxhash64(token), F.lit(slots)).cast("int")
     entries = filed.groupBy(slot(F.col("token")).alias("slot")).agg(
         F.collect_list(F.struct("token", "name", "verdict", "pattern")).alias("rules")
     )

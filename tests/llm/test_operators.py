@@ -86,7 +86,7 @@ def test_benchmark_hits_match_a_plain_search(spark):
         piece = rng.choice(items[:2])[1].split()
         at = rng.randrange(len(piece))
         texts.append(" ".join(words(rng, rng.randrange(200), 20) + piece[at:] + piece[:at] + ["Z"]))
-    split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").translate(LOWER))
+    split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").translate(LOWER))
     windows = {(i, tuple(w[k : k + 13])) for i, t in items for w in [split(t)] if w for k in range(max(1, len(w) - 12))}
     bench = spark.createDataFrame(items, "item_id long, text string")
     got = {r.doc_id: r for r in decontamination.benchmark_hits(table(spark, texts), bench).collect()}
@@ -151,8 +151,8 @@ def test_personal_data_matches_plain_patterns(spark):
         "a@b.c_d@e.f", "call +1 (017) 555-7713 x", "é😀 x@y.z 1.2.3.4.5.6.7.8 4111 1111 1111 1111", "1" * 5000, "4111-1111--1111", "999.1.1.1 0001.2.3.4",
         None, "", "++12345678901", 'token = "f3ef4d6b2755a36d7d9c25bd72c4d5f67e06aaaa" x', "x@" + "a." * 5000 + "b",
     ]
-    figures = lambda v: re.sub("[^0-9]", "", v)
-    luhn = lambda d: sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
+    figures = lambda v: re.sub("[^0-9]", "", v)
+    luhn = lambda d: sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
     kinds = (
         ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
         ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(x) <= 255 for x in v.split("."))),
@@ -192,7 +192,7 @@ def test_license_notices(spark):
 def test_language_accuracy_on_unseen_text(spark):
     rng = random.Random(2)
     stock = {"aa": "ka lo mi tu ne".split(), "bb": "ste gro fli ünt ach".split(), "cc": "да но ли ко".split()}
-    text = lambda k, n: " ".join("".join(rng.choices(stock[k], k=3)) for _ in range(n))
+    text = lambda k, n: " ".join("".join(rng.choices(stock[k], k=3)) for _ in range(n))
     rows = [(i, text(k, 30), k) for i, k in enumerate(list(stock) * 20)] + [(100, None, "aa"), (101, "text", None)]
     model = language.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     keys = [rng.choice(list(stock)) for _ in range(60)]
