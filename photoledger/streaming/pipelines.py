@@ -53,8 +53,11 @@ IMAGE_METADATA = (
 )
 
 
-def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet table at ``path`` (a folder of files, or a single file) with its schema."""
+def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
+    """Stream the Parquet table at ``path`` (a folder of files, or a single file) with its schema.
+
+    A micro-batch takes up to ``max_files_per_trigger`` files; None takes all there are.
+    """
     reader = spark.readStream.schema(schemas.BY_NAME[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
