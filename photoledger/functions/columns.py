@@ -92,8 +92,8 @@ def _timestamp(year, month, day, hour, minute, second) -> Column:
 _EXIF_SHAPE = (
     r"(?U)\A([0-9]{4})([-:])([0-9]{1,2})\2( [0-9]|[0-9]{1,2})"
     rf"(?:{_WS}+([0-9]{{1,2}}):([0-9]{{1,2}}):([0-9]{{1,2}})"
-    r"|T([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})Z?"
-    r"|T([0-9]{1,2}):([0-9]{1,2})Z)\z"
+    r"|[Tt]([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})[Zz]?"
+    r"|[Tt]([0-9]{1,2}):([0-9]{1,2})[Zz])\z"
 )
 
 
@@ -101,7 +101,7 @@ def parse_exif_timestamp(c: Column | str) -> Column:
     """Capture time from EXIF text, or NULL unless it is a real date in one of seven shapes.
 
     Shapes: ``Y-M-D H:M:S``, ``Y:M:D H:M:S``, ``Y-M-DTH:M:S``, ``Y:M:DTH:M:S``, the last two also
-    with a final ``Z``, and ``Y-M-DTH:MZ``. The year has four digits and is at least 1, other fields
+    with a final ``Z``, and ``Y-M-DTH:MZ``; T and Z count in either case. The year has four digits and is at least 1, other fields
     one or two digits; the space is one or more white-space characters and the day may be padded
     with a space. Offsets and trailing text make it invalid.
     """

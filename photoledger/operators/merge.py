@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from photoledger.operators.skew import attach_groups
 from photoledger.schemas import IMAGE_COLUMNS, POST_COLUMNS
 
 POST_FIELDS = ["title", "date_published", "date_modified", "tags"]
@@ -99,10 +100,17 @@ def pending_images(candidates: DataFrame, image: DataFrame) -> DataFrame:
     return candidates.join(stored, ["post_id", "url"], "left_anti")
 
 
+def attach_by_url(pending: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Left-join one ``metadata`` row per URL to pending ``(post_id, url)`` pairs. A picture shown by very
+    many posts is spread over tasks by ``post_id``."""
+    uses = pending.groupBy("url").agg(F.count(F.lit(1)).alias("_uses"))
+    return attach_groups(pending, metadata.join(uses, "url"), "url", "_uses", spread="post_id").drop("_uses")
+
+
 def new_image_rows(pending: DataFrame, metadata: DataFrame) -> DataFrame:
     """Image rows for pending pairs whose URL has readable bytes (``metadata`` has one row per
     readable URL with the image columns other than ``id`` and ``post_id``)."""
-    rows = pending.join(metadata, "url", "inner")
+    rows = attach_by_url(pending, metadata.withColumn("_readable", F.lit(True))).where("_readable")
     return rows.select(
         image_key_id(F.col("post_id"), F.col("url")).alias("id"), *[F.col(c) for c in IMAGE_COLUMNS if c != "id"]
     )

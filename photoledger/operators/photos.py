@@ -282,7 +282,7 @@ def probe(data: bytes | None) -> dict:
 # ---------------------------------------------------------------- the Spark pass
 
 PROBED_SCHEMA = (
-    "url string, fetched_at timestamp, has_content boolean, digest string, head binary, file_size bigint, "
+    "url string, fetched_at timestamp, has_content boolean, digest string, file_size bigint, "
     "readable boolean, width int, height int, "
     + ", ".join(f"{f} string" for f in EXIF_FIELDS)
 )
@@ -293,7 +293,6 @@ _ARROW = pa.schema(
         ("fetched_at", pa.timestamp("us", tz="UTC")),
         ("has_content", pa.bool_()),
         ("digest", pa.string()),
-        ("head", pa.binary()),
         ("file_size", pa.int64()),
         ("readable", pa.bool_()),
         ("width", pa.int32()),
@@ -303,8 +302,6 @@ _ARROW = pa.schema(
 )
 
 _INT32 = 2**31
-# Leading bytes kept with each probe row, to order downloads of one URL made at the same time.
-HEAD_BYTES = 256
 
 
 def _probe_batches(batches):
@@ -312,7 +309,6 @@ def _probe_batches(batches):
         cols = {name: [] for name in _ARROW.names}
         cols["url"] = batch.column("url").to_pylist()
         cols["digest"] = batch.column("digest").to_pylist()
-        cols["head"] = batch.column("head").to_pylist()
         for data in batch.column("content").to_pylist():
             info = probe(data)
             if info["readable"] and not all(0 <= info[k] < _INT32 for k in ("width", "height")):
@@ -330,38 +326,35 @@ def _probe_batches(batches):
 
 def probe_blobs(blobs: DataFrame) -> DataFrame:
     """One metadata row per blob row (schema ``PROBED_SCHEMA``), computed where the bytes are read.
-    ``digest`` is the SHA-256 of the bytes and ``head`` their first ``HEAD_BYTES`` bytes."""
+    ``digest`` is the SHA-256 of the bytes."""
     ship_package(blobs.sparkSession)
     src = blobs.select(
         "url",
         "fetched_at",
         "content",
         F.sha2(F.col("content"), 256).alias("digest"),
-        F.substring(F.col("content"), 1, HEAD_BYTES).alias("head"),
     )
     return src.mapInArrow(_probe_batches, PROBED_SCHEMA)
 
 
-def latest_probes(blobs: DataFrame) -> DataFrame:
-    """Metadata of each URL's latest download: greatest ``fetched_at``, then present bytes over
-    NULL, then the greatest bytes. ``any_content`` tells whether any download of the URL had bytes.
+def pick_latest(probed: DataFrame, blobs: DataFrame) -> DataFrame:
+    """One row per URL of ``probed`` (probe rows with ``any_content``): greatest ``fetched_at``, then
+    present bytes over NULL, then the greatest bytes.
 
-    The probe output is checkpointed (small rows, no bytes), so blobs are decoded once. Only when
-    one URL has different bytes at the same latest time are those few rows' bytes read again and
-    compared; that branch is skipped when no such tie exists.
+    Only when one URL has different bytes at the same latest time are those few downloads read again
+    from ``blobs`` and compared whole; that branch is skipped when no such tie exists. ``probed`` is
+    read several times, so it should be a written or checkpointed table.
     """
-    spark = blobs.sparkSession
-    work_root(spark)
-    probed = probe_blobs(blobs).checkpoint()
     w = Window.partitionBy("url").orderBy(F.col("fetched_at").desc(), F.col("has_content").desc())
-    any_content = probed.groupBy("url").agg(F.max("has_content").alias("any_content"))
-    top = probed.withColumn("_r", F.rank().over(w)).where(F.col("_r") == 1).drop("_r").join(any_content, "url")
+    any_content = probed.groupBy("url").agg(F.max("any_content").alias("any_content"))
+    top = probed.drop("any_content").withColumn("_r", F.rank().over(w)).where(F.col("_r") == 1).drop("_r")
+    top = top.join(any_content, "url")
     ties = top.groupBy("url").agg(F.count_distinct("digest").alias("_d")).where(F.col("_d") > 1).select("url")
     if ties.limit(1).count() > 0:
-        keys = top.join(ties, "url", "left_semi").select("url", "fetched_at").distinct()
+        keys = top.join(ties, "url", "left_semi").select("url", "fetched_at", "digest").distinct()
         winners = (
-            blobs.select("url", "fetched_at", "content")
-            .join(keys, ["url", "fetched_at"], "left_semi")
+            blobs.select("url", "fetched_at", "content", F.sha2("content", 256).alias("digest"))
+            .join(keys, ["url", "fetched_at", "digest"], "left_semi")
             .groupBy("url")
             .agg(F.sha2(F.max("content"), 256).alias("_win"))
         )
@@ -369,3 +362,12 @@ def latest_probes(blobs: DataFrame) -> DataFrame:
             F.col("_win").isNull() | (F.col("digest") == F.col("_win"))
         ).drop("_win")
     return top.dropDuplicates(["url"])
+
+
+def latest_probes(blobs: DataFrame) -> DataFrame:
+    """Metadata of each URL's latest download (see ``pick_latest``). ``any_content`` tells whether any
+    download of the URL had bytes. The probe output is checkpointed (small rows, no bytes), so blobs
+    are decoded once."""
+    work_root(blobs.sparkSession)
+    probed = probe_blobs(blobs).withColumn("any_content", F.col("has_content")).checkpoint()
+    return pick_latest(probed, blobs)

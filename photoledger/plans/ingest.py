@@ -19,22 +19,23 @@ the same tables, because every step is recomputed from the stored state and the
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from photoledger import schemas
 from photoledger.operators import merge
 from photoledger.operators.markup import Selectors, parse_pages
 from photoledger.operators.photos import latest_probes
 from photoledger.plans import crawl
 from photoledger.plans.images import clean_metadata
 from photoledger.plans.profiles import violating_rows
-from photoledger.sources.snapshot import is_post_url, latest_pages
+from photoledger.sources.snapshot import archive_months, is_post_url, latest_pages
 from photoledger.sources.store import TableStore
 
-# Pending URLs up to this many are broadcast to narrow the blob scan before any bytes are read;
-# beyond it every blob is probed where it is read and only metadata rows are joined.
-BROADCAST_PENDING_URLS = 1_000_000
+# Hash slots that narrow the blob scan; the broadcast side never holds more than this many integers.
+URL_SLOTS = 1 << 22
 
 KEY_RULES_POST = ("post_id_null", "post_id_duplicate", "post_url_null", "post_url_duplicate")
 
@@ -69,7 +70,7 @@ def page_rejects(resolved: DataFrame, parsed: DataFrame) -> DataFrame:
 def image_rejects(pending_with_page: DataFrame, latest: DataFrame) -> DataFrame:
     """``(stage, url, post_url, reason)`` for pending images without readable bytes."""
     status = latest.select("url", "any_content", "readable")
-    j = pending_with_page.join(status, "url", "left")
+    j = merge.attach_by_url(pending_with_page, status)
     reason = F.when(~F.coalesce(F.col("any_content"), F.lit(False)), "missing bytes").when(
         ~F.col("readable"), "unreadable image"
     )
@@ -102,13 +103,16 @@ def check_keys(post: DataFrame, new_images: DataFrame, stored_images: DataFrame)
 
 
 def latest_probes_of(blobs: DataFrame, urls: DataFrame) -> DataFrame:
-    """Latest-download metadata of the given URLs only, reading bytes only for them when the URL
-    list is small enough to broadcast (checked by counting it); otherwise every blob is probed
-    where it is read and the small metadata rows are filtered. Bytes are never shuffled.
-    ``urls`` should be cheap to recompute (derived from checkpointed rows): it is counted, then used."""
-    if urls.count() <= BROADCAST_PENDING_URLS:
-        return latest_probes(blobs.join(F.broadcast(urls), "url", "left_semi"))
-    return latest_probes(blobs).join(urls, "url", "left_semi")
+    """Latest-download metadata of the given URLs only. Bytes are never shuffled.
+
+    The URLs' hash slots, at most ``URL_SLOTS`` integers however many URLs there are, are broadcast to
+    the blob scan, so downloads of other URLs are dropped before they are decoded. The few that
+    share a slot with a wanted URL go by an exact join of the small metadata rows.
+    """
+    slot = F.pmod(F.xxhash64("url"), F.lit(URL_SLOTS))
+    slots = urls.select(slot.alias("_slot")).distinct()
+    near = blobs.withColumn("_slot", slot).join(F.broadcast(slots), "_slot", "left_semi").drop("_slot")
+    return latest_probes(near).join(urls, "url", "left_semi")
 
 
 def ingest(
@@ -158,6 +162,83 @@ def ingest(
     return IngestResult(post_after, merge.stored_images_by_key(store.read("image")), rejects_after)
 
 
+def replace_posts(store: TableStore, post: DataFrame) -> DataFrame:
+    """Write a new post table, check its key rules as written, and only then switch to it."""
+    expected = store.version("post")
+    folder = store.write("post", post)
+    written = store.spark.read.schema(schemas.POST).parquet(folder)
+    no_images = store.spark.createDataFrame([], schemas.IMAGE)
+    check_keys(written, no_images, no_images)
+    return store.switch("post", folder, expected)
+
+
+def ingest_and_list_changes(spark: SparkSession, pages: DataFrame, blobs: DataFrame, store: TableStore, **options) -> DataFrame:
+    """Run ``ingest`` and return what it inserted or changed, one row per post or image.
+
+    ``(table_name, post_url, image_url, change, title, width, height)``. The list is written to the store as
+    ``ingest_changes``; afterwards the table versions that this run replaced are removed. Running again
+    on the same input gives no rows; a stopped run is continued by running it again.
+    """
+    before, stored_folders = store.read("post"), set(store.folders("image"))
+    after = ingest(spark, pages, blobs, store, **options).post
+    flags = ["title_changed", "published_changed", "modified_changed", "tags_changed"]
+    changed = merge.upsert_changes(before, after).where(F.col("is_new") | F.greatest(*flags))
+    none = F.lit(None)
+    posts = changed.join(after.select("url", "title"), "url").select(
+        F.lit("post").alias("table_name"), F.col("url").alias("post_url"), none.cast("string").alias("image_url"),
+        F.when(F.col("is_new"), "inserted").otherwise("updated").alias("change"), "title",
+        none.cast("int").alias("width"), none.cast("int").alias("height"),
+    )
+    appended = [f for f in store.folders("image") if f not in stored_folders]
+    new_images = spark.read.schema(schemas.IMAGE).parquet(*appended) if appended else spark.createDataFrame([], schemas.IMAGE)
+    images = new_images.join(after.select(F.col("id").alias("post_id"), F.col("url").alias("post_url")), "post_id").select(
+        F.lit("image").alias("table_name"), "post_url", F.col("url").alias("image_url"),
+        F.lit("inserted").alias("change"), none.cast("string").alias("title"), "width", "height",
+    )
+    changes = store.replace("ingest_changes", posts.unionByName(images))
+    for name in ("post", "ingest_rejects"):
+        store.remove_replaced(name)
+    return changes
+
+
+def fetch_worklist(
+    spark: SparkSession,
+    pages: DataFrame,
+    blobs: DataFrame,
+    post: DataFrame,
+    image: DataFrame,
+    selectors: Selectors = Selectors(),
+    to_year: int | None = None,
+) -> DataFrame:
+    """What a crawler must still fetch: ``(kind, url, posts)`` for month listings through December of
+    ``to_year`` (default: the year of the latest fetch), the posts they link, and the images of those posts
+    that are neither stored nor downloaded readably, with the number of posts waiting for each image."""
+    if to_year is None:
+        latest = pages.agg(F.year(F.max("fetched_at"))).first()[0]
+        to_year = latest or datetime.now(timezone.utc).year
+    parsed = parse_pages(latest_pages(pages).where(F.col("html").isNotNull()), selectors).checkpoint()
+    fetched = parsed.select("url")
+    (year, month), last = crawl.FIRST_MONTH, (to_year, 12)
+    months = archive_months(spark, from_year=year, from_month=month, to_year=to_year).select("url")
+    listings = parsed.where(crawl.in_archive_months(F.col("url"), (crawl.FIRST_MONTH, last)))
+    linked = crawl.links_of(listings).where(F.col("url").isNotNull()).select("url").distinct()
+
+    parsed_posts = parsed.where(is_post_url(F.col("url"))).join(linked, "url", "left_semi")
+    refs = crawl.repair_image_urls(crawl.filter_image_refs(crawl.image_refs_of(parsed_posts)))
+    ids = merge.surrogate_ids(parsed_posts.where(F.col("has_body") & F.col("has_title")), post)
+    pending = merge.pending_images(merge.candidate_images(refs, ids), image)
+    waiting = pending.groupBy("url").agg(F.count(F.lit(1)).alias("posts")).checkpoint()
+    readable = latest_probes_of(blobs, waiting.select("url")).where(F.col("readable")).select("url")
+
+    def missing(kind: str, urls: DataFrame, have: DataFrame) -> DataFrame:
+        posts = F.col("posts") if "posts" in urls.columns else F.lit(None).cast("long")
+        return urls.join(have, "url", "left_anti").select(F.lit(kind).alias("kind"), "url", posts.alias("posts"))
+
+    return missing("month", months, fetched).unionByName(missing("post", linked, fetched)).unionByName(
+        missing("image", waiting, readable)
+    )
+
+
 def open_store(spark: SparkSession, root: str, post_path: str, image_path: str) -> TableStore:
     """A store under ``root``; a table not yet in it starts from the given stored table."""
     store = TableStore(spark, root)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from photoledger.operators import merge
 from photoledger.operators.photos import latest_probes
 from photoledger import streaming
-from photoledger.plans import crawl, images, ingest, profiles, reports
+from photoledger.plans import crawl, images, ingest, profiles, repair, reports
 from photoledger.session import ensure_utc, new_run_folder
 from photoledger.sources import TableStore, read_table, snapshot, table_path
 
@@ -363,7 +363,43 @@ def upsert_posts(spark: SparkSession, root: str) -> DataFrame:
         spark, new_run_folder(spark, "upsert"), table_path(root, "post"), table_path(root, "image")
     )
     merged = merge.upsert_posts(store.read("post"), _incoming(pages))
-    return store.replace("post", merged)
+    return ingest.replace_posts(store, merged)
+
+
+def ingest_next_crawl(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the first crawl, then the second into the same store, and list what the second run wrote."""
+    pages, blobs, more_pages, more_blobs = tables(
+        spark, root, "crawled_pages", "image_blobs", "second_pages", "second_blobs"
+    )
+    store = ingest.open_store(
+        spark, new_run_folder(spark, "crawls"), table_path(root, "post"), table_path(root, "image")
+    )
+    months = (crawl.FIRST_MONTH, crawl.LAST_MONTH)
+    ingest.ingest(spark, pages, blobs, store, months=months)
+    return ingest.ingest_and_list_changes(
+        spark, pages.unionByName(more_pages), blobs.unionByName(more_blobs), store, months=months
+    )
+
+
+def repair_stored_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Repair the stored tables into a store of their own and list the rows quarantined or moved."""
+    ensure_utc(spark)
+    store = ingest.open_store(
+        spark, new_run_folder(spark, "repair"), table_path(root, "post"), table_path(root, "image")
+    )
+    return repair.repair_stored_tables(store)
+
+
+def report_changes(spark: SparkSession, root: str) -> DataFrame:
+    """How the published reports would change with an archive ingest, which runs in a store of its own."""
+    image, post = tables(spark, root, "image", "post")
+    after = _ingest(spark, root, "archive")
+    return reports.report_changes((image, post), (after.image, after.post))
+
+
+def fetch_worklist(spark: SparkSession, root: str) -> DataFrame:
+    pages, blobs, post, image = tables(spark, root, "crawled_pages", "image_blobs", "post", "image")
+    return ingest.fetch_worklist(spark, pages, blobs, post, image)
 
 
 # ---------------------------------------------------------------- streaming (these write)
@@ -393,7 +429,7 @@ def stream_image_metadata(spark: SparkSession, root: str) -> DataFrame:
     ensure_utc(spark)
     store = TableStore(spark, new_run_folder(spark, "stream-blobs"))
     (blobs,) = tables(spark, root, "image_blobs")
-    sink = streaming.ImageMetadataStream(store, buckets=streaming.bucket_count(blobs.count()))
+    sink = streaming.ImageMetadataStream(store, blobs, buckets=streaming.bucket_count(blobs.count()))
     stream = streaming.read_stream(spark, table_path(root, "image_blobs"), "image_blobs")
     streaming.run_stream(stream, sink, f"{store.root}/_checkpoint")
     return store.read("image_metadata", streaming.IMAGE_METADATA)
@@ -438,3 +474,19 @@ def camera_model_variants(spark: SparkSession, root: str) -> DataFrame:
 def suspect_capture_times(spark: SparkSession, root: str) -> DataFrame:
     image, post = tables(spark, root, "image", "post")
     return profiles.suspect_capture_times(image, post)
+
+
+def tag_pairs(spark: SparkSession, root: str) -> DataFrame:
+    (post,) = tables(spark, root, "post")
+    return reports.tag_pairs(post)
+
+
+def archive_volume_by_year(spark: SparkSession, root: str) -> DataFrame:
+    image, post = tables(spark, root, "image", "post")
+    return reports.archive_volume_by_year(image, post)
+
+
+def image_url_case_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Over the stored images and those of the older store."""
+    image, older = tables(spark, root, "image", "older_image")
+    return profiles.image_url_case_variants(image.unionByName(older))

@@ -8,7 +8,7 @@ every task and ship only sketches through the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from photoledger.functions import utc_year
@@ -305,3 +305,24 @@ def suspect_capture_times(image: DataFrame, post: DataFrame, default_dates=("200
     return j.select("id", "post_id", "exif_date_time", "date_published", reason.alias("reason")).where(
         F.col("reason").isNotNull()
     )
+
+
+# Scheme and "://", host, path up to the extension, extension with its dot, query or fragment.
+_URL_PARTS = r"(?s)\A(?:(.*?://)([^/?#]*))?([^?#]*?)(\.[^./?#]*)?([?#].*)?\z"
+
+
+def image_url_case_variants(image: DataFrame) -> DataFrame:
+    """Image URLs of one post that differ only in the case of host or file extension, so that one picture
+    is stored as several: ``(post_id, url, group_url, variants)``, where ``group_url`` has both in lower
+    case (A to Z) and ``variants`` counts the different URLs of the group."""
+    parts = [F.regexp_extract("url", _URL_PARTS, i) for i in range(1, 6)]
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    for i in (1, 3):
+        parts[i] = F.translate(parts[i], upper, upper.lower())
+    urls = image.where(F.col("url").isNotNull()).select("post_id", "url").distinct()
+    group = Window.partitionBy("post_id", "group_url")
+    return (
+        urls.withColumn("group_url", F.concat(*parts))
+        .withColumn("variants", F.count(F.lit(1)).over(group))
+        .where(F.col("variants") >= 2)
+    )

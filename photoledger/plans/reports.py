@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from photoledger.functions import (
@@ -34,6 +34,7 @@ from photoledger.operators.relational import (
     unpivot_years,
     year_cells,
 )
+from photoledger.operators.skew import attach_groups
 
 YEAR_COLUMNS = [str(y) for y in DEFAULT_YEARS]
 NEWS_TAG = "p-news"
@@ -190,6 +191,28 @@ def top_tags_long(post: DataFrame, k: int = 5, exclude: Sequence[str] = (NEWS_TA
     )
 
 
+def tag_pairs(post: DataFrame, exclude: Sequence[str] = (NEWS_TAG,)) -> DataFrame:
+    """Every pair of tags used on one post: posts with both, posts with each, and their overlap (shared
+    posts over posts with either). A tag repeated within a post counts once."""
+    used = F.array_sort(F.array_distinct(F.filter("tags", lambda t: t.isNotNull() & ~t.isin(*exclude))))
+    posts = post.select(used.alias("_tags")).where(F.size("_tags") > 0)
+    # ``_reach``: at least the number of pairs a tag can be part of
+    tags = posts.select(F.explode("_tags").alias("tag"), F.size("_tags").alias("_n")).groupBy("tag").agg(
+        F.count(F.lit(1)).alias("posts"), F.sum("_n").alias("_reach")
+    )
+    pairs = (
+        posts.select("_tags", F.posexplode("_tags").alias("_i", "tag_a"))
+        .select("tag_a", F.explode(F.slice("_tags", F.col("_i") + 2, F.size("_tags"))).alias("tag_b"))
+        .groupBy("tag_a", "tag_b")
+        .agg(F.count(F.lit(1)).alias("posts"))
+    )
+    for side, other in (("a", "b"), ("b", "a")):
+        uses = tags.select(F.col("tag").alias(f"tag_{side}"), F.col("posts").alias(f"posts_{side}"), "_reach")
+        pairs = attach_groups(pairs, uses, f"tag_{side}", "_reach", spread=f"tag_{other}").drop("_reach")
+    either = F.col("posts_a") + F.col("posts_b") - F.col("posts")
+    return pairs.select("tag_a", "tag_b", "posts", "posts_a", "posts_b", (F.col("posts") / either).alias("overlap"))
+
+
 # ---------------------------------------------------------------- misc photo facts
 
 
@@ -205,6 +228,23 @@ def images_with_post_dates(image: DataFrame, post: DataFrame) -> DataFrame:
     )
 
 
+def archive_volume_by_year(image: DataFrame, post: DataFrame) -> DataFrame:
+    """Image files and bytes per publication year, with the bytes up to and including each year.
+
+    A file is one URL, counted once in the year of its earliest dated post (NULL when it has none, and
+    then last), with the greatest size stored for it.
+    """
+    uses = image.groupBy("post_id", "url").agg(F.max("file_size").alias("_size"))
+    files = (
+        images_with_posts(uses, post)
+        .groupBy("url")
+        .agg(utc_year(F.min("date_published")).alias("year"), F.coalesce(F.max("_size"), F.lit(0)).alias("_size"))
+    )
+    years = files.groupBy("year").agg(F.count(F.lit(1)).alias("files"), F.sum("_size").alias("bytes"))
+    so_far = Window.orderBy(F.col("year").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    return years.withColumn("total_bytes", F.sum("bytes").over(so_far))  # one row per year
+
+
 # ---------------------------------------------------------------- heat maps
 
 
@@ -258,3 +298,51 @@ def publish_reports(image: DataFrame, post: DataFrame, store) -> DataFrame:
         n = written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows")
         counts = n if counts is None else counts.unionByName(n)
     return counts
+
+
+# ---------------------------------------------------------------- comparing publications
+
+REPORT_KEYS = {"cameras_stat": "exif_camera_model", "iso_stat": "exif_iso", "posts_stat": "metric", "top_tags_by_year": "tag"}
+
+
+def _report_cells(name: str, report: DataFrame) -> DataFrame:
+    """``(report, row_key, year, cells)``: a report's rows with their other columns as name and text."""
+    row_key, year, keys = F.lit(None).cast("string"), F.lit(None).cast("int"), {"position", "row_number"}
+    if name in REPORT_KEYS:
+        row_key, keys = F.col(REPORT_KEYS[name]), keys | {REPORT_KEYS[name]}
+    elif name == "most_popular_dimensions":
+        year, keys = utc_year("date_published"), keys | {"date_published"}
+    else:
+        row_key, year, keys = F.col("label"), F.col("year"), keys | {"label", "year"}
+    cells = F.array(
+        *[F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("value")) for c in report.columns if c not in keys]
+    )
+    return report.select(F.lit(name).alias("report"), row_key.alias("row_key"), year.alias("year"), cells.alias("cells"))
+
+
+def report_changes(old: tuple[DataFrame, DataFrame], new: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """Rows and cells in which the default reports differ between two states of ``(image, post)``.
+
+    One row per added or removed report row, and one per changed cell of a row on both sides, with both
+    values as text. Positions are not compared. Nothing is written.
+    """
+    rows = None
+    for name, build in DEFAULT_REPORTS.items():
+        for side, (image, post) in (("old", old), ("new", new)):
+            part = _report_cells(name, build(image, post)).withColumn("_side", F.lit(side))
+            rows = part if rows is None else rows.unionByName(part)
+    sides = [F.max(F.when(F.col("_side") == side, F.col("cells"))).alias(side) for side in ("old", "new")]
+    matched = rows.groupBy("report", "row_key", "year").agg(*sides)
+    pairs = F.zip_with(
+        "old", "new", lambda o, n: F.struct(o["name"].alias("name"), o["value"].alias("old"), n["value"].alias("new"))
+    )
+    nothing = F.lit(None).cast("string")
+    one_sided = F.array(F.struct(nothing.alias("name"), nothing.alias("old"), nothing.alias("new")))
+    changed = F.when(F.col("old").isNull() | F.col("new").isNull(), one_sided).otherwise(
+        F.filter(pairs, lambda c: ~c["old"].eqNullSafe(c["new"]))
+    )
+    change = F.when(F.col("old").isNull(), "row added").when(F.col("new").isNull(), "row removed").otherwise("cell changed")
+    return matched.select("report", "row_key", "year", change.alias("change"), F.explode(changed).alias("_c")).select(
+        "report", "row_key", "year", "change",
+        F.col("_c.name").alias("column_name"), F.col("_c.old").alias("old_value"), F.col("_c.new").alias("new_value"),
+    )

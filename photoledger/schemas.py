@@ -57,6 +57,9 @@ BY_NAME = {
     "image": IMAGE,
     "crawled_pages": CRAWLED_PAGES,
     "image_blobs": IMAGE_BLOBS,
+    "older_image": IMAGE,  # image rows of an older store of the same blog
+    "second_pages": CRAWLED_PAGES,  # a later crawl
+    "second_blobs": IMAGE_BLOBS,
 }
 
 POST_COLUMNS = [f.name for f in POST.fields]

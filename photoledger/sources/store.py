@@ -9,6 +9,8 @@ the table. A write that fails leaves the old manifest, so the stored table is ne
 - ``append`` writes only the new rows and adds their folder to the manifest (image rows are never
   changed once written).
 - ``seed`` starts a table from an existing folder without copying it.
+- ``write`` and ``switch`` are the two halves of ``replace``, for tables that are checked in between.
+- ``remove_replaced`` deletes this run's own folders that no table uses any more.
 - ``replace_buckets`` rewrites only some hash buckets of a bucketed table (each bucket is its own
   folder in the manifest), so a small update to a large table rewrites only what it touches.
 
@@ -31,6 +33,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[str, list[str]] = {}  # folders that this object wrote, by table
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._jvm = jvm
@@ -127,11 +130,30 @@ class TableStore:
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the new version of ``name`` and switch to it after the write succeeds."""
         expected = self.version(name)
+        return self.switch(name, self.write(name, df), expected)
+
+    def write(self, name: str, df: DataFrame) -> str:
+        """Write ``df`` to a new folder of ``name`` that readers do not see before ``switch``."""
         folder = self._new_folder(name)
         df.write.mode("errorifexists").parquet(folder)
+        self._written.setdefault(name, []).append(folder)
+        return folder
+
+    def switch(self, name: str, folder: str, expected: int) -> DataFrame:
+        """Make ``folder`` the whole of ``name``, if its version is still ``expected``."""
         self._switch(name, [folder], expected)
         return self.read(name)
 
+    def remove_replaced(self, name: str) -> None:
+        """Delete the versions of ``name`` that this object wrote and has since replaced. Call it when
+        nothing reads them any more; tables and folders from elsewhere stay."""
+        current = set(self.folders(name))
+        for folder in self._written.pop(name, []):
+            if folder in current:
+                self._written.setdefault(name, []).append(folder)
+            else:
+                self._fs.delete(self._Path(folder), True)
+
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Add the rows of ``df`` to ``name`` without touching stored rows. Appending no rows
         leaves the table's version unchanged."""
@@ -141,7 +163,7 @@ class TableStore:
         df.write.mode("errorifexists").parquet(folder)
         if self.spark.read.schema(df.schema).parquet(folder).limit(1).count() == 0:
             self._fs.delete(self._Path(folder), True)  # the empty folder this call just wrote
-            return self.read(name)
+            return self.read(name, None if current else df.schema)
         self._switch(name, current + [folder], expected)
         return self.read(name)
 

@@ -30,7 +30,7 @@ from photoledger import schemas
 from photoledger.functions import repair_url
 from photoledger.operators import merge
 from photoledger.operators.markup import Selectors, parse_pages
-from photoledger.operators.photos import latest_probes
+from photoledger.operators.photos import latest_probes, pick_latest
 from photoledger.plans import crawl, reports
 from photoledger.plans.images import clean_metadata
 from photoledger.plans.ingest import latest_probes_of
@@ -42,7 +42,7 @@ PAGE_STATE = (
     "title string, date_published timestamp, date_modified timestamp, tags array<string>"
 )
 BLOB_STATE = (
-    "url string, fetched_at timestamp, has_content boolean, head binary, digest string, any_content boolean, "
+    "url string, fetched_at timestamp, has_content boolean, digest string, any_content boolean, "
     "file_size bigint, readable boolean, width int, height int, exif_camera_model string, "
     "exif_focal_length string, exif_exposure_time string, exif_date_time_raw string, "
     "exif_aperture_value string, exif_iso string"
@@ -171,10 +171,15 @@ BLOB_STATE_COLUMNS = [c.split(" ")[0] for c in BLOB_STATE.split(", ")]
 
 class ImageMetadataStream:
     """Keeps the cleaned metadata of each image URL's latest download (``image_metadata``),
-    stored in URL hash buckets of which a micro-batch rewrites only those it touches."""
+    stored in URL hash buckets of which a micro-batch rewrites only those it touches.
 
-    def __init__(self, store: TableStore, repair: bool = True, site_host: str = "blog.example", buckets: int = 8):
-        self.store, self.repair, self.site_host = store, repair, site_host
+    The state holds no bytes. ``downloads`` is the table that the stream reads; when two micro-batches
+    bring different bytes of one URL with the same time, both are read again there and compared whole.
+    """
+
+    def __init__(self, store: TableStore, downloads: DataFrame, repair: bool = True, site_host: str = "blog.example",
+                 buckets: int = 8):
+        self.store, self.downloads, self.repair, self.site_host = store, downloads, repair, site_host
         self._buckets = buckets
 
     @property
@@ -183,21 +188,16 @@ class ImageMetadataStream:
         return int(self.store.setting("blob_buckets", str(self._buckets)))
 
     def merge_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        store = self.store
+        store, downloads = self.store, self.downloads
         if self.repair:
-            batch = batch.withColumn("url", repair_url(F.col("url"), self.site_host))
+            url = repair_url(F.col("url"), self.site_host)
+            batch, downloads = batch.withColumn("url", url), downloads.withColumn("url", url)
         cand = latest_probes(batch).select(*BLOB_STATE_COLUMNS).withColumn(BUCKET, url_bucket(self.buckets)).checkpoint()
         touched = touched_buckets(cand)
         if not touched:
             return
         both = store.read("blob_state", BLOB_STATE, buckets=touched).unionByName(cand.drop(BUCKET))
-        best = F.max_by(
-            F.struct(*[F.col(c) for c in BLOB_STATE_COLUMNS]),
-            F.struct("fetched_at", "has_content", "head", "digest"),
-        )
-        merged = both.groupBy("url").agg(best.alias("_s"), F.max("any_content").alias("_any")).select(
-            *[F.col(f"_s.{c}").alias(c) if c != "any_content" else F.col("_any").alias(c) for c in BLOB_STATE_COLUMNS]
-        )
+        merged = pick_latest(both, downloads).select(*BLOB_STATE_COLUMNS)
         store.replace_buckets("blob_state", merged.withColumn(BUCKET, url_bucket(self.buckets)), touched)
         state = store.read("blob_state", BLOB_STATE, buckets=touched)
         meta = clean_metadata(state).select(*[c.split(" ")[0] for c in IMAGE_METADATA.split(", ")])

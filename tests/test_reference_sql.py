@@ -10,7 +10,7 @@ import pytest
 from photoledger.plans import jobs, reference_sql
 from tests.compare import diff, duck_rows, spark_rows
 
-TABLES = ("post", "image", "crawled_pages", "image_blobs")
+TABLES = ("post", "image", "older_image", "crawled_pages", "image_blobs")
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

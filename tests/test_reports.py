@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 
 from photoledger import schemas
-from photoledger.plans import reports
+from photoledger.plans import profiles, reports
 
 YEARS = [str(y) for y in range(2008, 2020)]
 
@@ -165,3 +165,28 @@ def test_size_label_ignores_orientation(spark):
     image = spark.createDataFrame(rows, schemas.IMAGE)
     got = {r.id: r.image_size for r in reports.image_size_labels(image).collect()}
     assert got == {1: "600 x 400", 2: "600 x 400", 3: "600 x 600", 4: " x "}
+
+
+def test_report_changes_mirror_each_other(spark, image, post):
+    fewer = post.where("id % 2 = 1")
+    there = {tuple(x) for x in reports.report_changes((image, post), (image, fewer)).collect()}
+    back = {tuple(x) for x in reports.report_changes((image, fewer), (image, post)).collect()}
+    swap = {"row added": "row removed", "row removed": "row added", "cell changed": "cell changed"}
+    assert there and back == {(*k, swap[c], col, new, old) for *k, c, col, old, new in there}
+    assert reports.report_changes((image, post), (image, post)).count() == 0
+    old, new = (reports.posts_stat(p).first() for p in (post, fewer))
+    want = {("posts_stat", "Posts count", None, "cell changed", y, str(old[y]), str(new[y]))
+            for y in reports.YEAR_COLUMNS if old[y] != new[y]}
+    assert {x for x in there if x[0] == "posts_stat"} == want
+
+
+def test_tag_pairs_and_case_variants_on_odd_rows(spark):
+    tags = [["b", "a", "b", None], ["a", "p-news"], None, [], ["A", "a", "b"]]
+    rows = spark.createDataFrame([(i, "u", None, None, None, t) for i, t in enumerate(tags)], schemas.POST)
+    assert {tuple(x)[:5] for x in reports.tag_pairs(rows).collect()} == {
+        ("a", "b", 2, 3, 2), ("A", "a", 1, 1, 3), ("A", "b", 1, 1, 2)}
+    urls = ["http://H.x/p/a.JPG?q=A", "http://h.x/p/a.jpg?q=A", "http://h.x/P/a.jpg?q=A", "http://h.x/p.D/a", "http://h.x/p.d/a",
+            "no-scheme.JPG", "no-scheme.jpg", None, None]
+    images = spark.createDataFrame([(1, u) for u in urls] + [(2, urls[0])], "post_id long, url string")
+    assert {tuple(x) for x in profiles.image_url_case_variants(images).collect()} == {
+        (1, u, urls[1], 2) for u in urls[:2]} | {(1, u, urls[6], 2) for u in urls[5:7]}

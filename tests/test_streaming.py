@@ -84,7 +84,11 @@ def test_post_stream_matches_batch_merge(spark):
 def test_image_streams_match_batch(spark):
     root = tempfile.mkdtemp(prefix="stream-img-")
     big, small = ib.jpeg(40, 30), ib.png(10, 10)
+    # made-up bytes of one time that differ only after a long shared opening
+    low, high = (ib.gif(5, 5) + b"x" * 5000 + end for end in (b"1", b"22"))
     batches = [
+        [("http://img.example/t.jpg", high, at(3)), ("http://img.example/u.jpg", low, at(3))],
+        [("http://img.example/t.jpg", low, at(3)), ("http://img.example/u.jpg", high, at(3))],
         [("http://img.example/a.jpg", small, at(5)), ("//img.example/c.jpg", ib.gif(7, 7), at(1))],
         [("http://img.example/a.jpg", big, at(2)), ("http://img.example/b.jpg", b"<html>", at(1))],
         [("http://img.example/b.jpg", ib.bmp(3, 3), at(9)), ("http://img.example/a.jpg", small, at(5))],
@@ -93,12 +97,13 @@ def test_image_streams_match_batch(spark):
     os.makedirs(src)
     write_arrivals(spark, src, batches, schemas.IMAGE_BLOBS)
     store = TableStore(spark, os.path.join(root, "store"))
-    run_stream(read_stream(spark, src, "image_blobs", 1), ImageMetadataStream(store, buckets=4), os.path.join(root, "cp1"))
+    run_stream(read_stream(spark, src, "image_blobs", 1), ImageMetadataStream(store, spark.read.parquet(src), buckets=4),
+               os.path.join(root, "cp1"))
     everything = spark.createDataFrame([r for b in batches for r in b], schemas.IMAGE_BLOBS)
     want = sorted(tuple(r) for r in images.inspect_images(everything).collect())
     assert sorted(tuple(r) for r in store.read("image_metadata", IMAGE_METADATA).collect()) == want
     assert {r.url for r in store.read("image_metadata", IMAGE_METADATA).collect()} == {
-        "http://img.example/a.jpg", "http://img.example/b.jpg", "http://img.example/c.jpg"}
+        f"http://img.example/{name}.jpg" for name in "abctu"}
 
     stored = spark.createDataFrame([(1, 7, "http://img.example/kept.jpg", 1, 1, 1, None, None, None, None, None, None)],
                                    schemas.IMAGE)
