@@ -11,12 +11,13 @@ Jaccard similarity of at least 0.75; linked documents, directly or through other
    probability of 1 - (1 - 0.75 ** 6) ** 50, more than 99.99 %.
 4. In each bucket every document is paired with the bucket's most connected one. Pairs whose registers
    estimate enough similarity, after taking off chance matches, are compared on their full sets.
-5. Buckets that still hold several groups are searched again for pairs between groups: all of them in
-   buckets of up to ``small_bucket`` documents. Larger buckets are first divided by a second band.
+5. Buckets that still hold several groups are searched again for pairs between groups, all of them. In buckets of
+   more than ``small_bucket`` documents the registers are compared first, block by block, so that only pairs that
+   may be similar enough become rows.
 
-So no bucket is ever expanded into all its pairs, and a group with a third of all documents costs one
-comparison for each. Links are never dropped for the size of a bucket, except where two documents differ
-from everything central in a large group and share no second band.
+So a group with a third of all documents costs one comparison for each, and no link is dropped for the size of a
+bucket. What still grows with the square of its size is a bucket of documents that are not linked, such as different
+texts around one passage: there every pair of registers is compared.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +44,7 @@ REGISTERS = BANDS * BAND_ROWS
 CHANCE = 1 / 3 / 2**MANTISSA_BITS
 #: Four standard deviations of the estimate at the similarity limit.
 MARGIN = 0.1
+BLOCK = 512  # documents on each side of a block of register comparisons
 
 _WORD_FACTORS = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 _BAND_FACTORS = mix(np.arange(11, 11 + REGISTERS, dtype=np.uint64)).reshape(BANDS, BAND_ROWS) | np.uint64(1)
@@ -171,22 +174,57 @@ def _in_several_groups(rows: DataFrame) -> DataFrame:
     return attach_groups(rows, buckets, "band", "n", spread="doc_id").where("n > 1")
 
 
-def _between_groups(shared: DataFrame, bands: DataFrame, groups: DataFrame, small_bucket: int) -> DataFrame:
-    """Pairs ``(a, b)`` of documents that share a bucket but are in different groups.
+def _compare_blocks(rows: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``(a, b)`` between groups within the buckets of ``rows`` (``doc_id``, ``component``, ``band``) whose
+    registers estimate enough similarity.
 
-    ``shared`` has ``(doc_id, at, band)``, ``bands`` has ``(doc_id, bands)`` and ``groups`` has ``(node, component)``.
+    A bucket's documents are dealt to parts, and every two parts meet in a block. Parts of its largest group need not
+    meet each other, so one large group and a few others take a number of rows in line with the bucket's size.
     """
-    named = shared.select("doc_id", "at", "band").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    groups = rows.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
+    buckets = groups.groupBy("band").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"))
+    parts = lambda n: F.ceil(n / BLOCK).cast("int")
+    buckets = buckets.select("band", "n", F.col("main.component").alias("main"), parts(F.col("main.n")).alias("inner"), parts(F.col("n") - F.col("main.n")).alias("outer"))
+    inside, turn = F.col("component") == F.col("main"), F.xxhash64("doc_id")
+    own = F.when(inside, F.col("outer") + F.pmod(turn, "inner")).otherwise(F.pmod(turn, "outer")).cast("int")
+    others = F.sequence(F.lit(0), F.when(inside, F.col("outer")).otherwise(F.col("outer") + F.col("inner")) - 1)
+    dealt = attach_groups(rows, buckets.checkpoint(), "band", "n", spread="doc_id").select("doc_id", "component", "band", own.alias("own"), others.alias("others"))
+    named = small(rows.select("doc_id").distinct().checkpoint())
+    dealt = dealt.join(signed.select("doc_id", "registers").join(named, "doc_id", "left_semi"), "doc_id").withColumn("other", F.explode("others"))
+    blocks = dealt.select("doc_id", "component", "registers", "own", "band", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
+
+    def compare(block: pa.Table) -> pa.Table:
+        ids, component, own = (block[name].to_numpy() for name in ("doc_id", "component", "own"))
+        x, y = block["x"][0].as_py(), block["y"][0].as_py()
+        left, right = np.flatnonzero(own == x), np.flatnonzero(own == y)
+        found = pc.list_flatten(block["registers"]).to_numpy().reshape(-1, REGISTERS).T
+        equal = np.zeros((len(left), len(right)), np.int16)
+        for register in found:
+            equal += register[left][:, None] == register[right]
+        near = (equal / REGISTERS - CHANCE) / (1 - CHANCE) >= similarity - MARGIN
+        near &= component[left][:, None] != component[right]
+        if x == y:
+            near &= ids[left][:, None] < ids[right]
+        a, b = np.nonzero(near)
+        return pa.table({"a": ids[left[a]], "b": ids[right[b]]})
+
+    return blocks.groupBy("band", "x", "y").applyInArrow(compare, "a long, b long")
+
+
+def _between_groups(shared: DataFrame, signed: DataFrame, groups: DataFrame, similarity: float, small_bucket: int) -> DataFrame:
+    """Pairs ``(a, b)`` of documents that share a bucket but are in different groups: all that may be similar enough.
+
+    ``shared`` has ``(doc_id, band)``, ``signed`` has ``(doc_id, registers)`` and ``groups`` has ``(node, component)``.
+    """
+    named = shared.select("doc_id", "band").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     found = _in_several_groups(named.withColumn("component", F.coalesce("component", "doc_id"))).checkpoint()
-    large = found.where(F.col("n") > small_bucket).drop("n").join(bands, "doc_id")
-    second = F.explode(F.array([F.get("bands", F.pmod(F.col("at") + i, F.lit(BANDS))) for i in (1, 2)])).alias("second")
-    large = large.select("doc_id", "component", "band", second).select("doc_id", "component", F.xxhash64("band", "second").alias("band"))
-    divided = _in_several_groups(large).checkpoint()
-    few = found.select(divided.columns).unionByName(divided).where(F.col("n") <= small_bucket)
+    few, large = found.where(F.col("n") <= small_bucket), found.where(F.col("n") > small_bucket).drop("n")
     lists = few.groupBy("band").agg(F.collect_list(F.struct("doc_id", "component")).alias("all"))
     pairs = lists.select(F.explode("all").alias("x"), "all").select("x", F.explode(F.filter("all", lambda y: (F.col("x.doc_id") < y["doc_id"]) & (F.col("x.component") != y["component"]))).alias("y"))
     pairs = pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
-    return pairs.unionByName(_around_centres(divided.where(F.col("n") > small_bucket))).distinct()
+    if not large.isEmpty():
+        pairs = pairs.unionByName(_compare_blocks(large, signed, similarity))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_copies(docs: DataFrame, similarity: float = 0.75, small_bucket: int = 32) -> DataFrame:
@@ -203,11 +241,11 @@ def near_copies(docs: DataFrame, similarity: float = 0.75, small_bucket: int = 3
     named = named.select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")).checkpoint()
     firsts = small(classes.select(F.col("first").alias("doc_id")))
     single = signed.join(firsts, "doc_id", "left_semi").select("doc_id", "registers", "bands")
-    shared = _shared_buckets(single.select("doc_id", F.posexplode("bands").alias("at", "band"))).checkpoint()
+    shared = _shared_buckets(single.select("doc_id", F.explode("bands").alias("band"))).checkpoint()
     tried = _around_centres(shared).checkpoint()
     links = _linked(tried, single, docs, similarity).checkpoint()
     groups = components_of_pairs(links).checkpoint()
-    more = _between_groups(shared, single.select("doc_id", "bands"), groups, small_bucket)
+    more = _between_groups(shared, single, groups, similarity, small_bucket)
     more = more.join(tried, ["a", "b"], "left_anti").checkpoint()
     if not more.isEmpty():
         found = _linked(more, single, docs, similarity).checkpoint()

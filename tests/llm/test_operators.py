@@ -78,6 +78,18 @@ def test_near_copies_match_all_pairs(spark):
     assert near_dedup.near_copies(table(spark, []).limit(0)).count() == 0
 
 
+def test_near_copies_in_large_buckets(spark):
+    """Texts around one long passage, each just too different from all others but one."""
+    rng = random.Random(4)
+    passage = " ".join(words(rng, 304, 10**6))
+    texts = []
+    for _ in range(45):
+        both = " ".join(words(rng, 10, 10**6))
+        texts += [f"{passage} {both} " + " ".join(words(rng, 45, 10**6)) for _ in range(2)]
+    got = near_dedup.near_copies(table(spark, texts), small_bucket=8).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(90)}
+
+
 def test_benchmark_hits_match_a_plain_search(spark):
     rng = random.Random(5)
     items = [(1, " ".join(words(rng, 30, 20))), (10, " ".join(words(rng, 13, 20))), (2, "Short ITEM, here"), (3, None), (4, "...")]
