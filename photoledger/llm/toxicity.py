@@ -54,16 +54,18 @@ def _list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([batch["toxic"], found], names=["toxic", "features"])
 
 
-def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 300, rate: float = 0.1) -> Model:
+def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, left: float, steps: int = 300, rate: float = 0.1) -> Model:
     """The classifier for examples given as arrays of feature buckets.
 
-    A feature is kept if at least three toxic examples have it, and clearly more of them (four times, and by four
-    standard deviations) than its share in the unlabelled ones suggests.
+    A feature is kept if at least three toxic examples have it, by four standard deviations more than its share in the
+    unlabelled ones suggests, and if it is four times as frequent in toxic text as in clean text. The clean share is
+    what the unlabelled share leaves after the toxic part of it; ``left`` is the part of the unlabelled ones that is toxic.
     """
     count = lambda rows: np.bincount(np.concatenate([*rows, np.zeros(0, np.int32)]), minlength=BUCKETS)
     often, usual = count(toxic), count(unlabelled)
     chance = (usual + 0.5) * len(toxic) / len(unlabelled)
-    kept = np.flatnonzero((often >= 3) & (often > 4 * chance) & (often - chance > 4 * np.sqrt(chance + 1)))
+    clean = (chance - left * often) / (1 - left)
+    kept = np.flatnonzero((often >= 3) & (often > 4 * clean) & (often - chance > 4 * np.sqrt(chance + 1)))
     number = np.full(BUCKETS, -1)
     number[kept] = np.arange(len(kept))
 
@@ -116,7 +118,10 @@ def learn(docs: DataFrame, labels: DataFrame, max_examples: int = 3000, max_unla
     if not sides[1]:
         return Model(np.zeros(BUCKETS, np.float32), -np.inf)
     prior = min(0.9, max(0.001, known["toxic"] / known["n"]))
-    return fit(sides[1], sides[0], prior) if sides[0] else Model(np.zeros(BUCKETS, np.float32), float(np.log(prior / (1 - prior))))
+    if not sides[0]:
+        return Model(np.zeros(BUCKETS, np.float32), float(np.log(prior / (1 - prior))))
+    rows, taken = docs.count(), len(sides[1])
+    return fit(sides[1], sides[0], prior, max(0.0, (prior * rows - taken) / (rows - taken)))
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:

@@ -223,3 +223,14 @@ def test_toxicity_accuracy_on_unseen_text(spark):
     wrong = [i for i in range(300, 600) if (scores[i] >= 0.7) != (i % 5 == 0)]
     assert len(wrong) <= 6 and scores[600] == scores[601] < 0.7
     assert toxicity.drop_toxic(docs, labels.limit(0)).count() == 602
+
+
+def test_toxic_copies_in_a_third_of_all_rows(spark):
+    rng = random.Random(9)
+    bad = [f"insult{i}" for i in range(12)]  # stand-ins for insults
+    copy = " ".join(words(rng, 30) + bad)
+    kind = lambda i: "copy" if i % 3 == 0 else "toxic" if i % 15 == 1 else "clean"
+    texts = [copy if kind(i) == "copy" else " ".join(words(rng, 40) + (rng.sample(bad, 5) if kind(i) == "toxic" else [])) for i in range(1200)]
+    labels = spark.createDataFrame([(i, int(kind(i) != "clean")) for i in range(240)], "doc_id long, toxic int")
+    left = Counter(kind(r.doc_id) for r in toxicity.drop_toxic(table(spark, texts), labels).select("doc_id").collect())
+    assert left["copy"] == 0 and left["toxic"] <= 4 and left["clean"] >= 710
