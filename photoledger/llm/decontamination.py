@@ -5,26 +5,29 @@ by word; its state always stands for the longest run ending at the current word
 Where that run is as long as a window (13 words; a shorter item is one window), the words under the window
 are hit. A document is contaminated if at least a twentieth of its words are hit.
 
-The benchmark is a bounded table: its items are read to the driver and sent to every task. Documents stay
-where they are read. Words that no item contains end every run, so the automaton only walks the stretches
+The items are read to the driver and sent to every task, in blocks of bounded size; each block has its own automaton and
+its own pass over the documents. Documents stay where they are read. Words that no item contains end every run, so the automaton only walks the stretches
 between them; which words are known is looked up for a whole batch at once.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from photoledger.llm.rows import small
 from photoledger.llm.text import BY_SYMBOL, pieces, words
 
-MAX_ITEM_WORDS = 5_000_000  # words of all items together that the driver and each task can hold
+MAX_ITEM_WORDS = 5_000_000  # words of a block of items, which the driver and each task can hold
 
 
 class SuffixAutomaton:
@@ -130,22 +133,32 @@ class Benchmark:
         return spans, items
 
 
-_FIELDS = "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, spans array<struct<start:long,end:long>>"
+_WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
+_SPANS = "array<struct<start:long,end:long>>"
 
 
-def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13, one_in: int = 20) -> DataFrame:
-    """For every row of ``docs`` (``doc_id``, ``text``): its number of words, how many are hit, the number of
-    items found, a digest of their sorted ids, ``contaminated`` (at least one in ``one_in`` words is hit), and the
-    hit ``spans`` in words.
+def item_blocks(items: Iterable[tuple[object, str | None]], window: int, most: int) -> Iterator[list[tuple[object, str | None]]]:
+    """``items`` in blocks of at most ``most`` words. A longer item is cut into parts that share all but one word of a
+    window, so that each of its windows is whole in one part."""
+    block, held, most = [], 0, max(most, window)
+    for item, text in items:
+        places = [m.span() for m in _WORD.finditer(text or "")]
+        starts = range(0, len(places) - window + 1, most - window + 1) if len(places) > most else (0,)
+        for start in starts:
+            part = places[start : start + most]
+            if block and held + len(part) > most:
+                yield block
+                block, held = [], 0
+            block.append((item, text[part[0][0] : part[-1][1]] if part else None))
+            held += len(part)
+    yield block
 
-    A NULL text has no words; NULL or empty items have no windows. Raises ``ValueError`` when the items hold
-    more than ``MAX_ITEM_WORDS`` words.
-    """
-    size = benchmark.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0] or 0
-    if size > MAX_ITEM_WORDS:
-        raise ValueError(f"the benchmark has {size} words; at most {MAX_ITEM_WORDS} can be held by each task")
-    items = [tuple(r) for r in benchmark.select("item_id", "text").collect()]
+
+def _block_hits(docs: DataFrame, items: list[tuple[object, str | None]], window: int) -> DataFrame:
+    """``(doc_id, text_key, n_words, spans, items)`` of every row of ``docs`` (``doc_id``, ``text_key``, ``text``)."""
     shared = docs.sparkSession.sparkContext.broadcast(items)
+    span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+    schema = pa.schema([("doc_id", pa.int64()), ("text_key", pa.string()), ("n_words", pa.int64()), ("spans", span), ("items", pa.list_(pa.string()))])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tests = Benchmark(shared.value, window)
@@ -154,23 +167,47 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13, one_
             for first, _, data, offsets in pieces(batch["text"]):
                 found = words(data, offsets, BY_SYMBOL)
                 numbers = tests.number(found.hashes) if len(tests.known) else np.full(len(found.hashes), -1)
-                for i, (a, b) in enumerate(zip(found.first[:-1].tolist(), found.first[1:].tolist(), strict=True)):
+                for i, (a, b) in enumerate(zip(found.first[:-1].tolist(), found.first[1:].tolist(), strict=True), first):
                     spans, names = tests.search(numbers[a:b]) if tests.sizes else ([], set())
-                    digest = hashlib.sha256(",".join(sorted(names)).encode()).hexdigest()
-                    rows.append(
-                        {
-                            "doc_id": batch["doc_id"][first + i].as_py(), "n_words": b - a,
-                            "n_hit": sum(y - x for x, y in spans), "n_items": len(names), "items_sha256": digest,
-                            "spans": [{"start": x, "end": y} for x, y in spans],
-                        }
-                    )
-            yield pa.RecordBatch.from_pylist(rows, _schema)
+                    spans = [{"start": x, "end": y} for x, y in spans]
+                    rows.append({"doc_id": batch["doc_id"][i].as_py(), "text_key": batch["text_key"][i].as_py(), "n_words": b - a, "spans": spans, "items": sorted(names)})
+            yield pa.RecordBatch.from_pylist(rows, schema)
 
-    span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-    _schema = pa.schema(
-        [("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_hit", pa.int64()), ("n_items", pa.int64()), ("items_sha256", pa.string()), ("spans", span)]
-    )
-    hits = docs.select("doc_id", "text").mapInArrow(search, _FIELDS)
+    return docs.mapInArrow(search, f"doc_id long, text_key string, n_words long, spans {_SPANS}, items array<string>")
+
+
+def _joined(spans: Column) -> Column:
+    """``spans`` in order, with those that touch or overlap as one."""
+    last = lambda done: F.element_at(done, -1)
+    grown = lambda done, s: F.concat(F.slice(done, 1, F.size(done) - 1), F.array(F.struct(last(done)["start"].alias("start"), F.greatest(last(done)["end"], s["end"]).alias("end"))))
+    add = lambda done, s: F.when((F.size(done) > 0) & (F.get(done, F.size(done) - 1)["end"] >= s["start"]), grown(done, s)).otherwise(F.concat(done, F.array(s)))
+    return F.aggregate(F.array_sort(spans), F.array().cast(_SPANS), add)
+
+
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13, one_in: int = 20) -> DataFrame:
+    """For every row of ``docs`` (``doc_id``, ``text``): its number of words, how many are hit, the number of
+    items found, a digest of their sorted ids, ``contaminated`` (at least one in ``one_in`` words is hit), and the
+    hit ``spans`` in words.
+
+    A NULL text has no words; NULL or empty items have no windows. Items of more than ``MAX_ITEM_WORDS`` words together
+    are searched in blocks, with one pass over ``docs`` for each.
+    """
+    items = (tuple(r) for r in benchmark.select("item_id", "text").toLocalIterator())
+    blocks = item_blocks(items, window, MAX_ITEM_WORDS)
+    first, second = next(blocks), next(blocks, None)
+    key = F.lit(None).cast("string") if second is None else F.sha2("text", 256)
+    docs = docs.select("doc_id", key.alias("text_key"), "text")
+    hits = _block_hits(docs, first, window)
+    if second is not None:
+        more = [_block_hits(docs, block, window).where(F.size("spans") > 0) for block in chain([second], blocks)]
+        # Rows that repeat a document have the same hits: each document's are merged once and given to all its rows.
+        again = reduce(DataFrame.unionByName, more).groupBy("doc_id", "text_key")
+        again = again.agg(F.flatten(F.collect_set("spans")).alias("more_spans"), F.flatten(F.collect_set("items")).alias("more_items"))
+        hits = hits.join(again, ["doc_id", "text_key"], "left")
+        both = lambda name: F.when(F.col(f"more_{name}").isNull(), F.col(name)).otherwise(F.concat(name, f"more_{name}"))
+        hits = hits.select("doc_id", "n_words", _joined(both("spans")).alias("spans"), F.array_sort(F.array_distinct(both("items"))).alias("items"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    hits = hits.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "spans")
     contaminated = (F.col("n_hit") > 0) & (F.col("n_hit") * one_in >= F.col("n_words"))
     return hits.select("doc_id", "n_words", "n_hit", "n_items", "items_sha256", contaminated.alias("contaminated"), "spans")
 

@@ -234,3 +234,14 @@ def test_toxic_copies_in_a_third_of_all_rows(spark):
     labels = spark.createDataFrame([(i, int(kind(i) != "clean")) for i in range(240)], "doc_id long, toxic int")
     left = Counter(kind(r.doc_id) for r in toxicity.drop_toxic(table(spark, texts), labels).select("doc_id").collect())
     assert left["copy"] == 0 and left["toxic"] <= 4 and left["clean"] >= 710
+
+
+def test_benchmark_in_blocks(spark, monkeypatch):
+    rng = random.Random(6)
+    items = [(i, " ".join(words(rng, n, 30))) for i, n in enumerate((14, 90, 5, 20, 13, 40))] + [(9, None)]
+    texts = [None, "", *(" ".join(words(rng, 20, 30) + (items[i % 6][1] + " " + items[i % 5][1]).split()[i:]) for i in range(30))]
+    docs, bench = table(spark, texts), spark.createDataFrame(items, "item_id long, text string")
+    docs = docs.union(docs.limit(9))
+    whole = decontamination.benchmark_hits(docs, bench).collect()
+    monkeypatch.setattr(decontamination, "MAX_ITEM_WORDS", 30)
+    assert sorted(decontamination.benchmark_hits(docs, bench).collect(), key=str) == sorted(whole, key=str)
