@@ -4,9 +4,10 @@ Pages of one host share a template. Their DOM trees are laid over each other, wi
 list items) as one repeated node. A node whose text is the same on nearly all pages belongs to the template; a node
 whose text varies is a slot. Together they are the host's wrapper.
 
-Each page's tree is then aligned with its host's wrapper by simple tree matching. The part of the page that holds
-most of the text in its varying slots is the article. Menus, headers, footers, sidebars, notices, adverts, forms and
-reader comments vary too; they are known by their elements and class names and never count as content.
+A page's own article or main element is its article. On other pages the tree is aligned with the host's wrapper by simple
+tree matching, and all text is kept but the template's: text that the wrapper has at the same node. Menus, headers,
+footers, sidebars, notices, adverts, forms and reader comments vary too; they are known by their elements and class names
+and never count as content.
 
 The statistics are partial aggregates over small rows, so a host with a third of all pages is no burden. Pages meet
 their wrapper by broadcast, or beyond a checked size by a join that deals out hot hosts.
@@ -60,11 +61,11 @@ _ARTICLE = frozenset("article main".split())
 
 
 class Node(NamedTuple):
-    """A node of a wrapper: its label path, whether its text is the template's, and the text it held."""
+    """A node of a wrapper: its label path, whether its text is the template's, and the hash of its usual text."""
 
     path: str
     constant: bool
-    chars: int
+    text: int
 
 
 def segments(page: str) -> list[tuple[str, str]]:
@@ -145,53 +146,42 @@ def match_trees(a: dict, b: dict, path: str = "") -> tuple[int, list[str]]:
 
 
 def _article(held: dict[str, int]) -> str:
-    """The path of the node that holds the article, given the varying characters at each path."""
+    """The path of the article or main element with the most text, given the characters at each path; empty if there is none."""
     inside: dict[str, int] = {}
     for path, chars in held.items():
         while path:
             inside[path] = inside.get(path, 0) + chars
             path = path.rpartition("/")[0]
     named = [p for p in inside if p.rpartition("/")[2].split(".")[0] in _ARTICLE]
-    if named:
-        return max(named, key=lambda p: (inside[p], -len(p)))
-    at = ""
-    while True:
-        children = [p for p in inside if p.rpartition("/")[0] == at and p.rpartition("/")[2].split(".")[0] in _HOLDS]
-        inner = max(children, key=lambda p: inside[p], default="")
-        if not inner or inside[inner] < 0.9 * inside.get(at, inside[inner]):
-            return at
-        at = inner
+    return max(named, key=lambda p: (inside[p], -len(p)), default="")
 
 
 @lru_cache(20_000)
-def plan(paths: tuple[str, ...], wrapper: tuple[Node, ...]) -> tuple[str, frozenset[str]]:
-    """For a page with text at ``paths``: where its article is (empty: to be told by its own text), and which
-    of its nodes are template."""
+def plan(paths: tuple[str, ...], wrapper: tuple[Node, ...]) -> dict[str, int]:
+    """For a page with text at ``paths``: the nodes it shares with the template, and the hashes of the template's text there."""
     _, shared = match_trees(_tree(paths), _tree(tuple(n.path for n in wrapper)))
     aligned = set(shared)
-    nodes = [n for n in wrapper if n.path in aligned and not beside(n.path)]
-    held = {n.path: n.chars for n in nodes if not n.constant}
-    return (_article(held) if held else "", frozenset(n.path for n in nodes if n.constant))
+    return {n.path: n.text for n in wrapper if n.constant and n.path in aligned}
 
 
 def main_text(page: str | None, wrapper: tuple[Node, ...] = ()) -> str:
     """The article of one page: blocks in page order, white space as single spaces. Empty if there is none."""
     found = [(path, text) for path, text in segments(page or "") if not beside(path)]
-    own: dict[str, int] = {}
+    own: dict[str, str] = {}
     for path, text in found:
-        if size := len(text.strip()):
-            own[path] = own.get(path, 0) + size
-    article, template = plan(tuple(own), wrapper) if wrapper else ("", frozenset())
-    article = article or _article(own)
-    if article.rpartition("/")[2].split(".")[0] in _ARTICLE:
-        template = frozenset()  # the page says what its article is
-    inside = [(path, text) for path, text in found if path == article or path.startswith(f"{article}/")]
-    text = " ".join("".join(text for path, text in inside if path not in template).split())
-    return text or " ".join("".join(text for _, text in inside).split())
+        if not text.isspace():
+            own[path] = own.get(path, "") + text
+    if article := _article({path: len(text) for path, text in own.items()}):
+        inside = [text for path, text in found if path == article or path.startswith(f"{article}/")]
+        return " ".join("".join(inside).split())
+    usual = plan(tuple(own), wrapper) if wrapper else {}
+    template = {path for path, text in usual.items() if path in own and hash_text(own[path]) == text}
+    text = " ".join("".join(text for path, text in found if path not in template).split())
+    return text or " ".join("".join(text for _, text in found).split())
 
 
 def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    node = pa.struct([("path", pa.string()), ("place", pa.int32()), ("text", pa.int64()), ("chars", pa.int64())])
+    node = pa.struct([("path", pa.string()), ("place", pa.int32()), ("text", pa.int64())])
     for batch in batches:
         rows = []
         for page in batch["html"]:
@@ -199,7 +189,7 @@ def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for path, text in segments(page.as_py() or ""):
                 if not text.isspace():
                     texts.setdefault(path, []).append(text)
-            rows.append([{"path": p, "place": i, "text": hash_text("".join(t)), "chars": sum(map(len, t))} for i, (p, t) in enumerate(texts.items())])
+            rows.append([{"path": p, "place": i, "text": hash_text("".join(t))} for i, (p, t) in enumerate(texts.items())])
         yield pa.RecordBatch.from_arrays([batch["host"], pa.array(rows, pa.list_(node))], names=["host", "nodes"])
 
 
@@ -214,15 +204,15 @@ def wrappers(pages: DataFrame) -> DataFrame:
     It has the nodes that at least half of the host's pages share, in page order.
     """
     outlines = pages.select("host", "html").mapInArrow(
-        _outline, "host string, nodes array<struct<path:string,place:int,text:long,chars:long>>"
+        _outline, "host string, nodes array<struct<path:string,place:int,text:long>>"
     )
     nodes = outlines.select("host", F.explode("nodes").alias("n")).select("host", "n.*")
-    texts = nodes.groupBy("host", "path", "text").agg(F.count(F.lit(1)).alias("n"), F.sum("chars").alias("chars"), F.min("place").alias("place"))
-    paths = texts.groupBy("host", "path").agg(F.sum("n").alias("n"), F.max("n").alias("same"), F.sum("chars").alias("chars"), F.min("place").alias("place"))
+    texts = nodes.groupBy("host", "path", "text").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("place"))
+    paths = texts.groupBy("host", "path").agg(F.sum("n").alias("n"), F.max(F.struct("n", "text")).alias("most"), F.min("place").alias("place"))
     sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
     common = paths.join(sizes, "host").where("n * 2 >= pages")
-    constant = (F.col("n") >= MIN_PAGES) & (F.col("same") >= SAME * F.col("n"))
-    node = F.struct("place", "path", constant.alias("constant"), "chars")
+    constant = (F.col("n") >= MIN_PAGES) & (F.col("most.n") >= SAME * F.col("n"))
+    node = F.struct("place", "path", constant.alias("constant"), F.col("most.text").alias("text"))
     return common.groupBy("host").agg(F.max("pages").alias("pages"), F.array_sort(F.collect_list(node)).alias("nodes"))
 
 
@@ -231,7 +221,7 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, wrapper, last = [], (), None
         for page, nodes in zip(batch["html"], batch["nodes"], strict=True):
             if nodes != last:
-                last, wrapper = nodes, tuple(Node(n["path"], n["constant"], n["chars"]) for n in nodes.as_py() or ())
+                last, wrapper = nodes, tuple(Node(n["path"], n["constant"], n["text"]) for n in nodes.as_py() or ())
             texts.append(main_text(page.as_py(), wrapper))
         yield pa.RecordBatch.from_arrays(
             [batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], names=["page_id", "url", "text", "n_chars"]

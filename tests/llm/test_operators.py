@@ -245,3 +245,13 @@ def test_benchmark_in_blocks(spark, monkeypatch):
     whole = decontamination.benchmark_hits(docs, bench).collect()
     monkeypatch.setattr(decontamination, "MAX_ITEM_WORDS", 30)
     assert sorted(decontamination.benchmark_hits(docs, bench).collect(), key=str) == sorted(whole, key=str)
+
+
+def test_main_text_keeps_what_stands_beside_the_longest_part(spark):
+    usual = "<body><div>Welcome</div><p>Day {0}</p><div><h1>Title {0}</h1><div>" + "Long body {0}. " * 40 + "</div></div></body>"
+    rare = "<body><p>Day {0}</p><article><h2>Head {0}</h2><section>Real text {0}</section></article></body>"
+    other = "<body><p>Day {0}</p><div>Other text {0}</div></body>"
+    pages = [(i, None, (rare if i == 30 else other if i == 31 else usual).format(i)) for i in range(32)]
+    got = {r.page_id: r.text for r in page_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got[3] == "Day 3 Title 3 " + " ".join(["Long body 3."] * 40)
+    assert got[30] == "Head 30 Real text 30" and got[31] == "Day 31 Other text 31"
