@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from photoledger.llm import decontamination, exact_dedup, language, licenses, mixing, near_dedup, page_text, toxicity, url_filter
+from photoledger.llm import decontamination, exact_dedup, language, licenses, mixing, near_dedup, nearest, page_text, phrases
+from photoledger.llm import resampling, toxicity, url_filter
 from photoledger.llm import personal_data as pii
 from photoledger.llm.text import prepare_workers
 from photoledger.session import ensure_utc
@@ -104,3 +105,19 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     counts = [F.size(k).cast("long").alias(f"n_{k}") for k in (*pii.KINDS, "secret")]
     digest = F.sha2(pii.listing(*pii.KINDS), 256).alias("base_sha256")
     return found.select("doc_id", *counts[:4], digest, pii.listing(*pii.KINDS, "secret").alias("spans"), counts[4])
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest.nearest_vectors(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return phrases.collocations(_table(spark, folder, "documents"))
