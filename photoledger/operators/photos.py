@@ -16,9 +16,10 @@ import struct
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from photoledger.operators.latest import latest_fetches
 from photoledger.session import ship_package, work_root
 
 # EXIF tags read, as (directory, tag id): the camera model from the first image directory, the
@@ -338,30 +339,11 @@ def probe_blobs(blobs: DataFrame) -> DataFrame:
 
 
 def pick_latest(probed: DataFrame, blobs: DataFrame) -> DataFrame:
-    """One row per URL of ``probed`` (probe rows with ``any_content``): greatest ``fetched_at``, then
-    present bytes over NULL, then the greatest bytes.
-
-    Only when one URL has different bytes at the same latest time are those few downloads read again
-    from ``blobs`` and compared whole; that branch is skipped when no such tie exists. ``probed`` is
-    read several times, so it should be a written or checkpointed table.
-    """
-    w = Window.partitionBy("url").orderBy(F.col("fetched_at").desc(), F.col("has_content").desc())
+    """One row per URL of ``probed`` (probe rows with ``any_content``), as ``latest_fetches`` chooses it; ``any_content``
+    tells whether any of the URL's rows had bytes."""
     any_content = probed.groupBy("url").agg(F.max("any_content").alias("any_content"))
-    top = probed.drop("any_content").withColumn("_r", F.rank().over(w)).where(F.col("_r") == 1).drop("_r")
-    top = top.join(any_content, "url")
-    ties = top.groupBy("url").agg(F.count_distinct("digest").alias("_d")).where(F.col("_d") > 1).select("url")
-    if ties.limit(1).count() > 0:
-        keys = top.join(ties, "url", "left_semi").select("url", "fetched_at", "digest").distinct()
-        winners = (
-            blobs.select("url", "fetched_at", "content", F.sha2("content", 256).alias("digest"))
-            .join(keys, ["url", "fetched_at", "digest"], "left_semi")
-            .groupBy("url")
-            .agg(F.sha2(F.max("content"), 256).alias("_win"))
-        )
-        top = top.join(winners, "url", "left").where(
-            F.col("_win").isNull() | (F.col("digest") == F.col("_win"))
-        ).drop("_win")
-    return top.dropDuplicates(["url"])
+    latest = latest_fetches(probed.drop("any_content"), lambda: blobs, "content", "has_content")
+    return latest.join(any_content, "url")
 
 
 def latest_probes(blobs: DataFrame) -> DataFrame:

@@ -1,24 +1,20 @@
 """Crawl extraction: from the page snapshot to post links, post fields, tags and image references.
 
-Every function takes DataFrames and returns a lazy DataFrame. Pages are reduced to their latest
-fetch per URL first (one shuffle of the page text), then parsed once; the parse output is small
-and all later steps are native Spark.
+Pages are parsed where they are read, once, and become small rows (``page_catalogue``). Choosing each URL's
+latest fetch and all later steps move only those; page text is read again only for URLs with different
+texts of the same time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from photoledger.functions import parse_post_date, repair_url, skip_image_src
+from photoledger.operators.latest import latest_fetches
 from photoledger.operators.markup import Selectors, parse_pages
-from photoledger.sources.snapshot import (
-    archive_month_of,
-    archive_months,
-    is_archive_url,
-    is_post_url,
-    latest_pages,
-)
+from photoledger.session import work_root
+from photoledger.sources.snapshot import archive_month_of, archive_months, is_archive_url, is_post_url
 
 SITE_HOST = "blog.example"
 FIRST_MONTH, LAST_MONTH = (2006, 1), (2020, 12)
@@ -39,19 +35,28 @@ def in_archive_months(url, months: tuple[tuple[int, int], tuple[int, int]] | Non
     return cond
 
 
-def archive_pages(latest: DataFrame, months: tuple[tuple[int, int], tuple[int, int]] | None = None) -> DataFrame:
-    """Latest fetches of month listings with a page text, optionally only months in a range."""
-    return latest.where(F.col("html").isNotNull() & in_archive_months(F.col("url"), months))
+def page_catalogue(
+    pages: DataFrame, selectors: Selectors = Selectors(), parse: Column | None = None, with_digest: bool = False
+) -> DataFrame:
+    """The latest fetch of every URL: ``fetched_at``, ``found`` (whether it has a text) and the fields that
+    ``parse_pages`` finds, the latter only for URLs where ``parse`` holds (default: all)."""
+    work_root(pages.sparkSession)
+    html = F.col("html") if parse is None else F.when(parse, F.col("html"))
+    fetches = pages.select(
+        "url", "fetched_at", F.col("html").isNotNull().alias("found"), F.sha2("html", 256).alias("digest"), html.alias("html")
+    )
+    parsed = parse_pages(fetches, selectors, keep=("fetched_at", "found", "digest")).checkpoint()
+    return latest_fetches(parsed, lambda: pages, "html", "found").drop(*([] if with_digest else ["digest"]))
 
 
-def post_pages(latest: DataFrame) -> DataFrame:
-    """Latest fetches of post pages with a page text."""
-    return latest.where(F.col("html").isNotNull() & is_post_url(F.col("url")))
+def parsed_listings(pages: DataFrame, selectors: Selectors = Selectors(), months=None) -> DataFrame:
+    """The parse of every month listing's latest fetch, optionally only of months in a range."""
+    return page_catalogue(pages.where(in_archive_months(F.col("url"), months)), selectors).where("found")
 
 
 def parsed_posts(pages: DataFrame, selectors: Selectors = Selectors()) -> DataFrame:
     """The parse of every post page's latest fetch."""
-    return parse_pages(post_pages(latest_pages(pages)), selectors)
+    return page_catalogue(pages.where(is_post_url(F.col("url"))), selectors).where("found")
 
 
 # ---------------------------------------------------------------- extraction
@@ -68,7 +73,7 @@ def extract_post_links(
     pages: DataFrame, selectors: Selectors = Selectors(), months=None
 ) -> DataFrame:
     """Post links listed on month listing pages, in document order; repeats kept."""
-    return links_of(parse_pages(archive_pages(latest_pages(pages), months), selectors))
+    return links_of(parsed_listings(pages, selectors, months))
 
 
 def posts_of(parsed: DataFrame) -> DataFrame:
@@ -138,37 +143,30 @@ def incoming_posts(parsed: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- coverage
 
 
-def page_status(latest: DataFrame) -> DataFrame:
-    """``(url, found, fetched_at)`` of every latest fetch: found when the text is present."""
-    return latest.select(
-        "url",
-        F.col("html").isNotNull().alias("found"),
-        F.when(F.col("html").isNotNull(), F.col("fetched_at")).alias("fetched_at"),
-    )
+def distinct_links(parsed_listings: DataFrame) -> DataFrame:
+    """Every URL that parsed listings link to, once."""
+    return links_of(parsed_listings).where(F.col("url").isNotNull()).select("url").distinct()
 
 
-def resolve_page_urls(links: DataFrame, latest: DataFrame) -> DataFrame:
-    """Each distinct linked URL with whether the crawl has its page, and when it was fetched."""
-    wanted = links.where(F.col("url").isNotNull()).select("url").distinct()
-    status = page_status(latest)
-    return wanted.join(status, "url", "left").select(
-        "url", F.coalesce(F.col("found"), F.lit(False)).alias("found"), "fetched_at"
-    )
+def resolve_page_urls(wanted: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Each of the ``wanted`` URLs with whether the crawl has its page, and when it was fetched."""
+    status = catalogue.where("found").select("url", "found", "fetched_at")
+    return wanted.join(status, "url", "left").select("url", F.coalesce("found", F.lit(False)).alias("found"), "fetched_at")
+
+
+def resolve_linked_pages(pages: DataFrame, selectors: Selectors = Selectors(), months=None) -> DataFrame:
+    """``resolve_page_urls`` for the links of the month listings. Page text is read once."""
+    listing = in_archive_months(F.col("url"), months)
+    catalogue = page_catalogue(pages, selectors, parse=listing)
+    return resolve_page_urls(distinct_links(catalogue.where(listing)), catalogue)
 
 
 def unlisted_post_pages(pages: DataFrame, selectors: Selectors = Selectors(), months=(FIRST_MONTH, LAST_MONTH)) -> DataFrame:
     """Post pages that no month listing links to, with whether their latest fetch has a text."""
-    latest = latest_pages(pages)
-    linked = (
-        links_of(parse_pages(archive_pages(latest, months), selectors))
-        .where(F.col("url").isNotNull())
-        .select("url")
-        .distinct()
-    )
-    posts = latest.where(is_post_url(F.col("url"))).select(
-        "url", F.col("html").isNotNull().alias("has_html"), "fetched_at"
-    )
-    return posts.join(linked, "url", "left_anti")
+    listing = in_archive_months(F.col("url"), months)
+    catalogue = page_catalogue(pages, selectors, parse=listing)
+    posts = catalogue.where(is_post_url(F.col("url"))).select("url", F.col("found").alias("has_html"), "fetched_at")
+    return posts.join(distinct_links(catalogue.where(listing)), "url", "left_anti")
 
 
 def archive_month_coverage(
@@ -176,10 +174,9 @@ def archive_month_coverage(
 ) -> DataFrame:
     """Per archive month: listing pages found, links listed, distinct linked posts, and how many
     of those the crawl has."""
-    latest = latest_pages(pages)
-    parsed = parse_pages(archive_pages(latest, months), selectors).withColumn(
-        "_month", archive_month_of(F.col("url"))
-    )
+    listing = in_archive_months(F.col("url"), months)
+    catalogue = page_catalogue(pages, selectors, parse=listing)
+    parsed = catalogue.where(listing & F.col("found")).withColumn("_month", archive_month_of(F.col("url")))
     page_counts = parsed.groupBy("_month").agg(F.count(F.lit(1)).alias("pages"), F.sum(F.size("links")).alias("links"))
     linked = (
         parsed.select("_month", F.explode("links").alias("_l"))
@@ -187,7 +184,7 @@ def archive_month_coverage(
         .where(F.col("url").isNotNull())
         .distinct()
     )
-    found = linked.join(page_status(latest).select("url", "found"), "url", "left")
+    found = linked.join(catalogue.select("url", "found"), "url", "left")
     post_counts = found.groupBy("_month").agg(
         F.count(F.lit(1)).alias("posts_linked"), F.count_if(F.coalesce(F.col("found"), F.lit(False))).alias("posts_found")
     )

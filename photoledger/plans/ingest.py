@@ -26,12 +26,12 @@ from pyspark.sql import functions as F
 
 from photoledger import schemas
 from photoledger.operators import merge
-from photoledger.operators.markup import Selectors, parse_pages
+from photoledger.operators.markup import Selectors
 from photoledger.operators.photos import latest_probes
 from photoledger.plans import crawl
 from photoledger.plans.images import clean_metadata
 from photoledger.plans.profiles import violating_rows
-from photoledger.sources.snapshot import archive_months, is_post_url, latest_pages
+from photoledger.sources.snapshot import archive_months, is_post_url
 from photoledger.sources.store import TableStore
 
 # Hash slots that narrow the blob scan; the broadcast side never holds more than this many integers.
@@ -126,17 +126,11 @@ def ingest(
 ) -> IngestResult:
     """Run one ingest of ``wanted`` post URLs (default: the links of the month listings, of all months
     or of those from the first to the last of ``months``)."""
-    # One shuffle of the page text and one parse of every present latest page; the parse output
-    # (no page text) feeds the links, the page statuses, the posts and the rejects.
-    present = latest_pages(pages).where(F.col("html").isNotNull())
-    parsed_pages = parse_pages(present, selectors, keep=("fetched_at",)).checkpoint()
+    # One parse of every page; its output feeds the links, the page statuses, the posts and the rejects.
+    parsed_pages = crawl.page_catalogue(pages, selectors).where("found").checkpoint()
     if wanted is None:
-        listings = parsed_pages.where(crawl.in_archive_months(F.col("url"), months))
-        wanted = crawl.links_of(listings).where(F.col("url").isNotNull()).select("url").distinct()
-    status = parsed_pages.select("url", F.lit(True).alias("found"), "fetched_at")
-    resolved = wanted.join(status, "url", "left").select(
-        "url", F.coalesce(F.col("found"), F.lit(False)).alias("found"), "fetched_at"
-    )
+        wanted = crawl.distinct_links(parsed_pages.where(crawl.in_archive_months(F.col("url"), months)))
+    resolved = crawl.resolve_page_urls(wanted, parsed_pages)
     parsed_all = parsed_pages.join(wanted, "url", "left_semi")
     parsed = parsed_all.where(is_post_url(F.col("url")))
 
@@ -216,12 +210,12 @@ def fetch_worklist(
     if to_year is None:
         latest = pages.agg(F.year(F.max("fetched_at"))).first()[0]
         to_year = latest or datetime.now(timezone.utc).year
-    parsed = parse_pages(latest_pages(pages).where(F.col("html").isNotNull()), selectors).checkpoint()
+    parsed = crawl.page_catalogue(pages, selectors).where("found").checkpoint()
     fetched = parsed.select("url")
     (year, month), last = crawl.FIRST_MONTH, (to_year, 12)
     months = archive_months(spark, from_year=year, from_month=month, to_year=to_year).select("url")
     listings = parsed.where(crawl.in_archive_months(F.col("url"), (crawl.FIRST_MONTH, last)))
-    linked = crawl.links_of(listings).where(F.col("url").isNotNull()).select("url").distinct()
+    linked = crawl.distinct_links(listings)
 
     parsed_posts = parsed.where(is_post_url(F.col("url"))).join(linked, "url", "left_semi")
     refs = crawl.repair_image_urls(crawl.filter_image_refs(crawl.image_refs_of(parsed_posts)))

@@ -241,7 +241,7 @@ def parse_post_dates(spark: SparkSession, root: str) -> DataFrame:
 
 def resolve_page_urls(spark: SparkSession, root: str) -> DataFrame:
     (pages,) = tables(spark, root, "crawled_pages")
-    return crawl.resolve_page_urls(crawl.extract_post_links(pages), snapshot.latest_pages(pages))
+    return crawl.resolve_linked_pages(pages)
 
 
 def unlisted_post_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -409,7 +409,7 @@ def _stream_pages(spark: SparkSession, root: str, keep_posts_stat: bool) -> Tabl
     ensure_utc(spark)
     (post,) = tables(spark, root, "post")
     store = TableStore(spark, new_run_folder(spark, "stream-pages"))
-    sink = streaming.PostStream(store, keep_posts_stat=keep_posts_stat)
+    sink = streaming.PostStream(store, table_path(root, "crawled_pages"), keep_posts_stat=keep_posts_stat)
     sink.start(post)
     stream = streaming.read_stream(spark, table_path(root, "crawled_pages"), "crawled_pages")
     streaming.run_stream(stream, sink, f"{store.root}/_checkpoint")

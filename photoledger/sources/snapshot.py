@@ -7,6 +7,8 @@ A URL fetched more than once is resolved to its latest fetch.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -99,13 +101,14 @@ def archive_months(
     url_template: str = SITE + "/%04d/%02d",
     from_year: int = 2006,
     from_month: int = 1,
-    to_year: int = 2020,
+    to_year: int | None = None,
     to_month: int = 12,
     every_year: bool = False,
 ) -> DataFrame:
     """One archive URL per month ``(year, month, url)``, from ``from_year-from_month`` through
-    ``to_year-to_month``. With ``every_year`` the starting month applies to every year, not only
+    ``to_year-to_month`` (default: December of the current year). With ``every_year`` the starting month applies to every year, not only
     the first."""
+    to_year = to_year or datetime.now(timezone.utc).year
     years = F.explode(F.sequence(F.lit(from_year), F.lit(to_year))).alias("year")
     df = spark.range(1).select(years).select(
         "year", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month")

@@ -3,8 +3,8 @@
 Pages and image downloads arrive as file streams. Each micro-batch is merged in ``foreachBatch``
 into versioned tables of a ``TableStore``:
 
-- ``page_state``: the latest fetch of every URL seen so far, with its parsed post fields (not the
-  page text), so a page is parsed once when it wins and never again. A fetch wins only if it is
+- ``page_state``: the latest fetch of every post page seen so far, with its parsed fields and a digest
+  (not the page text), so a page is parsed once, when it arrives. A fetch wins only if it is
   later (or, at the same time, present over failed, then the greater text), so late arrivals and
   repeats change nothing.
 - ``post``: always ``upsert_posts(seed, valid latest pages)``, recomputed from the stored seed, so a
@@ -29,16 +29,17 @@ from pyspark.sql import functions as F
 from photoledger import schemas
 from photoledger.functions import repair_url
 from photoledger.operators import merge
-from photoledger.operators.markup import Selectors, parse_pages
+from photoledger.operators.latest import latest_fetches
+from photoledger.operators.markup import Selectors
 from photoledger.operators.photos import latest_probes, pick_latest
 from photoledger.plans import crawl, reports
 from photoledger.plans.images import clean_metadata
 from photoledger.plans.ingest import latest_probes_of
-from photoledger.sources.snapshot import latest_pages
+from photoledger.sources.snapshot import is_post_url, read_pages
 from photoledger.sources.store import BUCKET, TableStore
 
 PAGE_STATE = (
-    "url string, fetched_at timestamp, has_html boolean, html string, valid boolean, "
+    "url string, fetched_at timestamp, found boolean, digest string, valid boolean, "
     "title string, date_published timestamp, date_modified timestamp, tags array<string>"
 )
 BLOB_STATE = (
@@ -87,29 +88,19 @@ def touched_buckets(df: DataFrame) -> list[int]:
     return sorted(r[0] for r in df.select(BUCKET).distinct().collect())
 
 
-def _beats(new_key: list, old_key: list):
-    """Lexicographic "greater than" over key columns."""
-    cond = F.lit(False)
-    equal = F.lit(True)
-    for n, o in zip(new_key, old_key):
-        cond = cond | (equal & (n > o))
-        equal = equal & n.eqNullSafe(o)
-    return cond
-
-
 class PostStream:
     """Keeps ``post`` (and ``posts_stat``) merged with a stream of page fetches.
 
     ``page_state`` and ``post`` are stored in ``buckets`` hash buckets of the URL; a micro-batch
-    rewrites only the buckets its URLs fall in. Fetches made at the same instant are ordered by
-    their full page text, within a micro-batch and against earlier ones; the state keeps the text
-    for that. The posts of every bucket that a batch touches are built again from the state, so a
-    batch that is replayed after a crash between two writes completes what was missing.
+    rewrites only the buckets its URLs fall in. Fetches of different text made at the same instant are
+    read again from ``pages_path``, the table that the stream reads, and compared whole. The posts of
+    every bucket that a batch touches are built again from the state, so a batch that is replayed after
+    a crash between two writes completes what was missing.
     """
 
-    def __init__(self, store: TableStore, selectors: Selectors = Selectors(), keep_posts_stat: bool = False,
+    def __init__(self, store: TableStore, pages_path: str, selectors: Selectors = Selectors(), keep_posts_stat: bool = False,
                  buckets: int | None = None):
-        self.store, self.selectors, self.keep_posts_stat = store, selectors, keep_posts_stat
+        self.store, self.pages_path, self.selectors, self.keep_posts_stat = store, pages_path, selectors, keep_posts_stat
         self._buckets = buckets
 
     @property
@@ -130,31 +121,16 @@ class PostStream:
 
     def merge_batch(self, batch: DataFrame, epoch_id: int) -> None:
         store = self.store
-        cand = latest_pages(batch).select(
-            "url", "html", "fetched_at",
-            F.col("html").isNotNull().alias("has_html"),
-            url_bucket(self.buckets).alias(BUCKET),
-        ).checkpoint()
+        parsed = crawl.page_catalogue(batch.where(is_post_url(F.col("url"))), self.selectors, with_digest=True)
+        posts = crawl.incoming_posts(parsed).withColumn("valid", F.lit(True))
+        cand = parsed.select("url", "fetched_at", "found", "digest").join(posts, "url", "left")
+        cand = cand.withColumn("valid", F.coalesce("valid", F.lit(False))).withColumn(BUCKET, url_bucket(self.buckets)).checkpoint()
         touched = touched_buckets(cand)
         if not touched:
             return
-        state = store.read("page_state", PAGE_STATE, buckets=touched)
-        keys = ("fetched_at", "has_html", "html")
-        old = state.select("url", *[F.col(c).alias(f"_o_{c}") for c in keys])
-        j = cand.join(old, "url", "left")
-        new_key = [F.coalesce(F.col(c), F.lit("")) if c == "html" else F.col(c) for c in keys]
-        old_key = [F.coalesce(F.col(f"_o_{c}"), F.lit("")) if c == "html" else F.col(f"_o_{c}") for c in keys]
-        winners = j.where(F.col("_o_fetched_at").isNull() | _beats(new_key, old_key)).select(*cand.columns)
-        changed = touched_buckets(winners)
-        if changed:
-            parsed = crawl.incoming_posts(parse_pages(crawl.post_pages(winners), self.selectors))
-            fresh = winners.join(parsed.withColumn("_valid", F.lit(True)), "url", "left").select(
-                "url", "fetched_at", "has_html", "html", F.coalesce(F.col("_valid"), F.lit(False)).alias("valid"),
-                "title", "date_published", "date_modified", "tags",
-            )
-            state = store.read("page_state", PAGE_STATE, buckets=changed)
-            new_state = state.join(winners.select("url"), "url", "left_anti").unionByName(fresh)
-            store.replace_buckets("page_state", new_state.withColumn(BUCKET, url_bucket(self.buckets)), changed)
+        both = store.read("page_state", PAGE_STATE, buckets=touched).unionByName(cand.drop(BUCKET))
+        state = latest_fetches(both, lambda: read_pages(store.spark, self.pages_path), "html", "found")
+        store.replace_buckets("page_state", state.withColumn(BUCKET, url_bucket(self.buckets)), touched)
         incoming = (
             store.read("page_state", PAGE_STATE, buckets=touched)
             .where(F.col("valid"))

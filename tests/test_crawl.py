@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import html as htmllib
+import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -105,6 +106,18 @@ def test_latest_fetch_tie_breaks(spark):
     assert got == {"u": "b", "v": None, "w": None}
 
 
+def test_page_text_is_not_shuffled(spark):
+    same = POST.replace("</body>", "x" * 3000 + "</body>")  # texts of one time that differ late
+    url = "http://blog.example/1.html"
+    titled = [same.replace("</head>", '<meta property="article:tag" content="' + t + '"></head>') for t in "ab"]
+    pages = spark.createDataFrame([(url, titled[1], T0), (url, titled[0], T0), (url, None, T0)], schemas.CRAWLED_PAGES)
+    (row,) = crawl.extract_tags(pages).collect()
+    assert row.tags[-1] == "b"
+    for found in (crawl.extract_posts, crawl.unlisted_post_pages, crawl.resolve_linked_pages):
+        plan = found(pages.limit(1))._jdf.queryExecution().toString()
+        assert "Exchange" in plan and not re.search(r"\bhtml#", plan)
+
+
 def test_resolve_and_unlisted(spark):
     listing = '<a class="j-day-subject-link" href="http://blog.example/1.html">a</a>' \
               '<a class="j-day-subject-link" href="http://blog.example/9.html">b</a>' \
@@ -112,7 +125,7 @@ def test_resolve_and_unlisted(spark):
     rows = [("http://blog.example/2014/05", listing), ("http://blog.example/1.html", POST),
             ("http://blog.example/2.html", POST), ("http://blog.example/3.html", None)]
     pages = pages_df(spark, rows)
-    resolved = {r.url: r.found for r in crawl.resolve_page_urls(crawl.extract_post_links(pages), latest_pages(pages)).collect()}
+    resolved = {r.url: r.found for r in crawl.resolve_linked_pages(pages).collect()}
     assert resolved == {"http://blog.example/1.html": True, "http://blog.example/9.html": False}
     unlisted = {r.url: r.has_html for r in crawl.unlisted_post_pages(pages).collect()}
     assert unlisted == {"http://blog.example/2.html": True, "http://blog.example/3.html": False}

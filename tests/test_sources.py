@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime, timezone
 
 from photoledger.operators.photos import latest_probes
 from photoledger.plans import images
@@ -13,9 +14,10 @@ from tests import imagebytes as ib
 
 def test_archive_months_grid(spark):
     rows = [(r.year, r.month, r.url) for r in archive_months(spark).orderBy("year", "month").collect()]
-    assert len(rows) == 15 * 12
+    this_year = datetime.now(timezone.utc).year
+    assert len(rows) == (this_year - 2005) * 12
     assert rows[0] == (2006, 1, "http://blog.example/2006/01")
-    assert rows[-1] == (2020, 12, "http://blog.example/2020/12")
+    assert rows[-1] == (this_year, 12, f"http://blog.example/{this_year}/12")
     first_year_only = archive_months(spark, from_year=2010, from_month=6, to_year=2011, to_month=12)
     assert first_year_only.count() == 7 + 12
     every_year = archive_months(spark, from_year=2010, from_month=6, to_year=2011, to_month=12, every_year=True)

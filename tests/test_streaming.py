@@ -60,15 +60,15 @@ def test_post_stream_matches_batch_merge(spark):
         [(1, "http://blog.example/1.html", "stored", None, None, ["x"]),
          (3, "http://blog.example/3.html", "stored three", None, None, None)], schemas.POST)
     store = TableStore(spark, os.path.join(root, "store"))
-    PostStream(store, buckets=4).start(stored)
     src = os.path.join(root, "in")
+    PostStream(store, src, buckets=4).start(stored)
     os.makedirs(src)
     checkpoint = os.path.join(root, "checkpoint")
 
     write_arrivals(spark, src, ARRIVALS[:2], schemas.CRAWLED_PAGES)
-    run_stream(read_stream(spark, src, "crawled_pages", 1), PostStream(store, buckets=4), checkpoint)
+    run_stream(read_stream(spark, src, "crawled_pages", 1), PostStream(store, src, buckets=4), checkpoint)
     write_arrivals(spark, src, ARRIVALS, schemas.CRAWLED_PAGES)  # the stream resumes after a stop
-    run_stream(read_stream(spark, src, "crawled_pages", 1), PostStream(store, buckets=4), checkpoint)
+    run_stream(read_stream(spark, src, "crawled_pages", 1), PostStream(store, src, buckets=4), checkpoint)
 
     everything = spark.createDataFrame([r for b in ARRIVALS for r in b], schemas.CRAWLED_PAGES)
     want = merge.upsert_posts(stored, crawl.incoming_posts(crawl.parsed_posts(everything)))
@@ -129,12 +129,14 @@ def test_replayed_batch_completes_a_crashed_one(spark, monkeypatch, lost):
     """A batch that stops before it writes one of its tables is run again as a whole."""
     store = TableStore(spark, tempfile.mkdtemp(prefix="stream-crash-"))
     stored = spark.createDataFrame([(1, "http://blog.example/1.html", "old", None, None, None)], schemas.POST)
-    sink = PostStream(store, buckets=2)
-    sink.start(stored)
     # two fetches at one time whose texts begin alike for far more than a few hundred characters
     same = "x" * 2000
     first = [("http://blog.example/1.html", page(same + "b"), at(1)), ("http://blog.example/2.html", page("new"), at(1))]
     second = [("http://blog.example/1.html", page(same + "a"), at(1))]
+    everything = spark.createDataFrame(first + second, schemas.CRAWLED_PAGES)
+    everything.write.parquet(f"{store.root}/arrived")
+    sink = PostStream(store, f"{store.root}/arrived", buckets=2)
+    sink.start(stored)
     write = store.replace_buckets
 
     def crash(name, df, buckets):
@@ -148,6 +150,6 @@ def test_replayed_batch_completes_a_crashed_one(spark, monkeypatch, lost):
     monkeypatch.undo()
     sink.merge_batch(spark.createDataFrame(first, schemas.CRAWLED_PAGES), 0)
     sink.merge_batch(spark.createDataFrame(second, schemas.CRAWLED_PAGES), 1)
-    everything = spark.createDataFrame(first + second, schemas.CRAWLED_PAGES)
+    assert "html" not in store.read("page_state").columns
     want = merge.upsert_posts(stored, crawl.incoming_posts(crawl.parsed_posts(everything)))
     assert sorted(map(tuple, store.read("post").collect())) == sorted(map(tuple, want.collect()))
