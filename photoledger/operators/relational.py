@@ -109,7 +109,8 @@ def rank_by_count(counts: DataFrame, group: str, count_col: str = "count", name:
     """Competition rank (1, 1, 3) of each row's count within its group, highest count first.
 
     The rank is 1 plus the number of rows of the group with a higher count. It is computed on the
-    histogram ``(group, count) -> rows`` and joined back, so no task sorts a whole group.
+    histogram ``(group, count) -> rows`` and joined back, so no task sorts a whole group. N uses have at
+    most sqrt(2N) different counts, so the histogram is broadcast and rows of a common count stay spread.
     NULL groups form a group of their own.
     """
     hist = counts.groupBy(group, count_col).agg(F.count(F.lit(1)).alias("_rows"))
@@ -122,12 +123,20 @@ def rank_by_count(counts: DataFrame, group: str, count_col: str = "count", name:
         (F.lit(1) + F.coalesce(F.sum("_rows").over(above), F.lit(0))).cast("int").alias(name),
     )
     cond = counts[group].eqNullSafe(hist["_g"]) & (counts[count_col] == hist["_c"])
-    return counts.join(hist, cond, "inner").drop("_g", "_c")
+    return counts.join(F.broadcast(hist), cond, "inner").drop("_g", "_c")
 
 
 def top_k_with_ties(counts: DataFrame, group: str, count_col: str = "count", k: int = 5) -> DataFrame:
-    """Rows whose competition rank within ``group`` is at most ``k``; ties may keep more than k."""
-    return rank_by_count(counts, group, count_col).where(F.col("rank") <= F.lit(k))
+    """Rows whose competition rank within ``group`` is at most ``k``; ties may keep more than k.
+
+    The ``k``-th highest count of each group, found with a partial limit on every task, is broadcast as the
+    group's cut-off; only the rows that reach it are ranked.
+    """
+    first = Window.partitionBy(group).orderBy(F.col(count_col).desc())
+    highest = counts.select(group, count_col).withColumn("_nth", F.row_number().over(first)).where(F.col("_nth") <= k)
+    cutoff = highest.groupBy(F.col(group).alias("_g")).agg(F.min(count_col).alias("_least"))
+    kept = counts.join(F.broadcast(cutoff), F.col(group).eqNullSafe(F.col("_g")) & (F.col(count_col) >= F.col("_least")))
+    return kept.drop("_g", "_least").withColumn("rank", F.rank().over(first))
 
 
 def top_one_per_group(df: DataFrame, group: str, metric: str, tiebreak: str) -> DataFrame:

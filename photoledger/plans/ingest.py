@@ -28,22 +28,25 @@ from photoledger import schemas
 from photoledger.operators import merge
 from photoledger.operators.markup import Selectors
 from photoledger.operators.photos import latest_probes
-from photoledger.plans import crawl
+from photoledger.plans import crawl, runs
 from photoledger.plans.images import clean_metadata
-from photoledger.plans.profiles import violating_rows
+from photoledger.plans.profiles import constraint_violations
 from photoledger.sources.snapshot import archive_months, is_post_url
 from photoledger.sources.store import TableStore
 
 # Hash slots that narrow the blob scan; the broadcast side never holds more than this many integers.
 URL_SLOTS = 1 << 22
 
-KEY_RULES_POST = ("post_id_null", "post_id_duplicate", "post_url_null", "post_url_duplicate")
-
-
 class ConstraintError(RuntimeError):
     """The merged tables break a key rule; nothing was switched."""
 
 
+REJECTS = "stage string, url string, post_url string, reason string"
+CHANGES = (
+    "table_name string, post_url string, image_url string, change string, title string, width int, height int"
+)
+
+
 @dataclass
 class IngestResult:
     post: DataFrame
@@ -80,26 +83,14 @@ def image_rejects(pending_with_page: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def check_keys(post: DataFrame, new_images: DataFrame, stored_images: DataFrame) -> None:
-    """Raise ``ConstraintError`` when the merged posts or the new image rows break a key rule."""
-    empty_image = stored_images.limit(0)
-    post_bad = violating_rows(post, empty_image).where(F.col("rule").isin(*KEY_RULES_POST))
-    stored_ids = stored_images.select(F.col("id").alias("_sid")).where(F.col("_sid").isNotNull())
-    known_posts = post.select(F.col("id").alias("_pid"))
-    image_bad = (
-        new_images.select(F.lit("image_id_duplicate").alias("rule"), "id")
-        .join(stored_ids, F.col("id") == F.col("_sid"), "left_semi")
-        .unionByName(
-            new_images.groupBy("id").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1)
-            .select(F.lit("image_id_duplicate").alias("rule"), "id")
-        )
-        .unionByName(
-            new_images.join(known_posts, F.col("post_id") == F.col("_pid"), "left_anti")
-            .select(F.lit("image_orphan").alias("rule"), "id")
-        )
-    )
-    problems = post_bad.select("rule").unionByName(image_bad.select("rule")).groupBy("rule").count().collect()
+    """Raise ``ConstraintError`` when the merged posts or the new image rows break a rule."""
+    broken = constraint_violations(post, new_images).where(F.col("n") > 0).collect()  # at most ten rows
+    problems = [f"{r['rule']}={r['n']}" for r in broken]
+    again = new_images.join(stored_images.select("id"), "id", "left_semi").count()
+    if again:
+        problems.append(f"image_id_duplicate={again} with stored rows")
     if problems:
-        raise ConstraintError("key rules broken: " + ", ".join(f"{r['rule']}={r['count']}" for r in problems))
+        raise ConstraintError("key rules broken: " + ", ".join(problems))
 
 
 def latest_probes_of(blobs: DataFrame, urls: DataFrame) -> DataFrame:
@@ -171,9 +162,11 @@ def ingest_and_list_changes(spark: SparkSession, pages: DataFrame, blobs: DataFr
 
     ``(table_name, post_url, image_url, change, title, width, height)``. The list is written to the store as
     ``ingest_changes``; afterwards the table versions that this run replaced are removed. Running again
-    on the same input gives no rows; a stopped run is continued by running it again.
+    on the same input gives no rows. A stopped run is continued by running it again; changes are listed
+    against the tables that it first started from, so each of them appears once.
     """
-    before, stored_folders = store.read("post"), set(store.folders("image"))
+    start = runs.begin(store, "ingest_run", ("post", "image"))
+    before, stored_folders = store.read("post", version=start["post"]), set(store.folders("image", start["image"]))
     after = ingest(spark, pages, blobs, store, **options).post
     flags = ["title_changed", "published_changed", "modified_changed", "tags_changed"]
     changed = merge.upsert_changes(before, after).where(F.col("is_new") | F.greatest(*flags))
@@ -190,11 +183,17 @@ def ingest_and_list_changes(spark: SparkSession, pages: DataFrame, blobs: DataFr
         F.lit("inserted").alias("change"), none.cast("string").alias("title"), "width", "height",
     )
     changes = store.replace("ingest_changes", posts.unionByName(images))
+    runs.finish(store, "ingest_run")
     for name in ("post", "ingest_rejects"):
         store.remove_replaced(name)
     return changes
 
 
+def latest_year(pages: DataFrame) -> int:
+    """The UTC year of the latest fetch; for no fetches, the current one."""
+    return pages.agg(F.year(F.max("fetched_at"))).first()[0] or datetime.now(timezone.utc).year
+
+
 def fetch_worklist(
     spark: SparkSession,
     pages: DataFrame,
@@ -207,9 +206,7 @@ def fetch_worklist(
     """What a crawler must still fetch: ``(kind, url, posts)`` for month listings through December of
     ``to_year`` (default: the year of the latest fetch), the posts they link, and the images of those posts
     that are neither stored nor downloaded readably, with the number of posts waiting for each image."""
-    if to_year is None:
-        latest = pages.agg(F.year(F.max("fetched_at"))).first()[0]
-        to_year = latest or datetime.now(timezone.utc).year
+    to_year = to_year or latest_year(pages)
     parsed = crawl.page_catalogue(pages, selectors).where("found").checkpoint()
     fetched = parsed.select("url")
     (year, month), last = crawl.FIRST_MONTH, (to_year, 12)

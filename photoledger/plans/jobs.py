@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from photoledger.operators import merge
 from photoledger.operators.photos import latest_probes
 from photoledger import streaming
-from photoledger.plans import crawl, images, ingest, profiles, repair, reports
-from photoledger.session import ensure_utc, new_run_folder
+from photoledger.plans import crawl, images, ingest, profiles, repair, reports, scheduled
+from photoledger.session import ensure_utc, new_run_folder, work_root
 from photoledger.sources import TableStore, read_table, snapshot, table_path
 
 
@@ -326,68 +326,81 @@ def duplicate_blob_content(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- ingest (these write)
 
 
-def _ingest(spark: SparkSession, root: str, wanted: str) -> ingest.IngestResult:
-    """One ingest into a fresh store under the work root, started from the tables in ``root``."""
+def _open_store(spark: SparkSession, root: str, purpose: str, store: str | None = None) -> TableStore:
+    """The store in the folder ``store``, where an earlier run may have left it; by default a new one under the
+    work root. Tables that it lacks start from those in ``root``."""
+    ensure_utc(spark)
+    folder = store or new_run_folder(spark, purpose)
+    return ingest.open_store(spark, folder, table_path(root, "post"), table_path(root, "image"))
+
+
+def _ingest(spark: SparkSession, root: str, wanted: str, store: str | None = None) -> ingest.IngestResult:
+    """One ingest into a store started from the tables in ``root``."""
     pages, blobs = tables(spark, root, "crawled_pages", "image_blobs")
-    store = ingest.open_store(
-        spark, new_run_folder(spark, "ingest"), table_path(root, "post"), table_path(root, "image")
-    )
+    store = _open_store(spark, root, "ingest", store)
     urls = ingest.post_urls_of_crawl(pages) if wanted == "crawl" else None
     return ingest.ingest(spark, pages, blobs, store, wanted=urls, months=(crawl.FIRST_MONTH, crawl.LAST_MONTH))
 
 
-def ingest_archive(spark: SparkSession, root: str) -> DataFrame:
-    return _ingest(spark, root, "archive").post
+# Each takes ``store``, the folder of a store to continue; without it, every call starts a new one.
 
 
-def ingest_archive_images(spark: SparkSession, root: str) -> DataFrame:
-    return _ingest(spark, root, "archive").image
+def ingest_archive(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return _ingest(spark, root, "archive", store).post
 
 
-def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return _ingest(spark, root, "archive").rejects
+def ingest_archive_images(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return _ingest(spark, root, "archive", store).image
 
 
-def ingest_posts(spark: SparkSession, root: str) -> DataFrame:
-    return _ingest(spark, root, "crawl").post
+def ingest_rejects(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return _ingest(spark, root, "archive", store).rejects
 
 
-def append_images(spark: SparkSession, root: str) -> DataFrame:
-    return _ingest(spark, root, "crawl").image
+def ingest_posts(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return _ingest(spark, root, "crawl", store).post
 
 
-def upsert_posts(spark: SparkSession, root: str) -> DataFrame:
+def append_images(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return _ingest(spark, root, "crawl", store).image
+
+
+def upsert_posts(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Merge every valid crawled post into the stored posts and write the result as a new version."""
-    pages, post = tables(spark, root, "crawled_pages", "post")
-    store = ingest.open_store(
-        spark, new_run_folder(spark, "upsert"), table_path(root, "post"), table_path(root, "image")
-    )
+    (pages,) = tables(spark, root, "crawled_pages")
+    store = _open_store(spark, root, "upsert", store)
     merged = merge.upsert_posts(store.read("post"), _incoming(pages))
     return ingest.replace_posts(store, merged)
 
 
-def ingest_next_crawl(spark: SparkSession, root: str) -> DataFrame:
-    """Ingest the first crawl, then the second into the same store, and list what the second run wrote."""
+def ingest_next_crawl(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Ingest the first crawl, then the second into the same store, and list what the second run wrote. In a
+    store that has the first crawl already, only the second run is done or continued."""
     pages, blobs, more_pages, more_blobs = tables(
         spark, root, "crawled_pages", "image_blobs", "second_pages", "second_blobs"
     )
-    store = ingest.open_store(
-        spark, new_run_folder(spark, "crawls"), table_path(root, "post"), table_path(root, "image")
-    )
+    store = _open_store(spark, root, "crawls", store)
     months = (crawl.FIRST_MONTH, crawl.LAST_MONTH)
-    ingest.ingest(spark, pages, blobs, store, months=months)
+    if not store.exists("ingest_rejects"):  # an ingest's last table
+        ingest.ingest(spark, pages, blobs, store, months=months)
     return ingest.ingest_and_list_changes(
         spark, pages.unionByName(more_pages), blobs.unionByName(more_blobs), store, months=months
     )
 
 
-def repair_stored_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Repair the stored tables into a store of their own and list the rows quarantined or moved."""
-    ensure_utc(spark)
-    store = ingest.open_store(
-        spark, new_run_folder(spark, "repair"), table_path(root, "post"), table_path(root, "image")
+def scheduled_ingest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Repair the store, ingest both crawls as one, and count what was written, refused or set aside."""
+    pages, blobs, more_pages, more_blobs = tables(
+        spark, root, "crawled_pages", "image_blobs", "second_pages", "second_blobs"
+    )
+    return scheduled.scheduled_ingest(
+        spark, pages.unionByName(more_pages), blobs.unionByName(more_blobs), _open_store(spark, root, "scheduled", store)
     )
-    return repair.repair_stored_tables(store)
+
+
+def repair_stored_tables(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Repair the stored tables in a store of their own and list the rows quarantined or moved."""
+    return repair.repair_stored_tables(_open_store(spark, root, "repair", store))
 
 
 def report_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -459,10 +472,11 @@ def stream_cameras_stat(spark: SparkSession, root: str) -> DataFrame:
     return reports.cameras_stat(merge.stored_images_by_key(store.read("image")), store.read("post"))
 
 
-def publish_reports(spark: SparkSession, root: str) -> DataFrame:
-    """Compute and publish all default reports under a reports folder of the work root."""
+def publish_reports(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Compute all default reports and publish them in ``store`` (default: the work root's ``reports`` folder), in
+    place of the earlier ones there."""
     image, post = tables(spark, root, "image", "post")
-    store = TableStore(spark, new_run_folder(spark, "reports"))
+    store = TableStore(spark, store or f"{work_root(spark)}/reports")
     return reports.publish_reports(image, post, store)
 
 

@@ -146,52 +146,42 @@ def violating_rows(post: DataFrame, image: DataFrame) -> DataFrame:
     return out
 
 
-def _repeated_rows(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One-row count of rows whose non-null key value occurs more than once."""
-    present = df
-    for k in keys:
-        present = present.where(F.col(k).isNotNull())
-    sizes = present.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"))
-    return sizes.agg(F.coalesce(F.sum(F.when(F.col("_c") > 1, F.col("_c"))), F.lit(0)).cast("long").alias("n"))
+def _rule_keys(nulls: dict[str, str], repeats: dict[str, Column]) -> list[Column]:
+    """For one row: ``(rule, key, own)`` of each rule it counts for. A null rule counts rows without a value, a
+    repeat rule the rows that share one."""
+    own = F.lit(True).alias("own")
+    none = F.lit(None).cast("string")
+    keys = [F.when(F.col(column).isNull(), F.struct(F.lit(rule).alias("rule"), none.alias("key"), own)) for rule, column in nulls.items()]
+    return keys + [F.when(key.isNotNull(), F.struct(F.lit(rule).alias("rule"), key.alias("key"), own)) for rule, key in repeats.items()]
 
 
 def constraint_violations(post: DataFrame, image: DataFrame) -> DataFrame:
     """All ten rules with ``n``, the number of offending rows (0 when none).
 
-    Null rules are one aggregate per table; duplicate rules sum the sizes of repeated key groups
-    (partially aggregated, no join back); the orphan rule is one anti-join.
+    Each table is scanned once. Its rows give one key for every rule they take part in, and all keys are counted
+    by one aggregate, partially on each task, so a repeated value is one row per task. A post's id counts for
+    the images that refer to it.
     """
-    post_nulls = post.agg(
-        F.count_if(F.col("id").isNull()).cast("long").alias("post_id_null"),
-        F.count_if(F.col("url").isNull()).cast("long").alias("post_url_null"),
+    post_id, post_of = F.col("id").cast("string"), F.col("post_id").cast("string")
+    orphan = F.lit("image_orphan").alias("rule")
+    of_post = _rule_keys({"post_id_null": "id", "post_url_null": "url"}, {"post_id_duplicate": post_id, "post_url_duplicate": F.col("url")})
+    of_post.append(F.when(F.col("id").isNotNull(), F.struct(orphan, post_id.alias("key"), F.lit(False).alias("own"))))
+    of_image = _rule_keys(
+        {"image_id_null": "id", "image_post_id_null": "post_id", "image_url_null": "url"},
+        {"image_id_duplicate": post_id, "image_pair_duplicate": F.concat(post_of, F.lit(" "), F.col("url")), "image_orphan": post_of},
     )
-    image_nulls = image.agg(
-        F.count_if(F.col("id").isNull()).cast("long").alias("image_id_null"),
-        F.count_if(F.col("post_id").isNull()).cast("long").alias("image_post_id_null"),
-        F.count_if(F.col("url").isNull()).cast("long").alias("image_url_null"),
+    keys = post.select(F.explode(F.array_compact(F.array(*of_post))).alias("_k")).unionByName(
+        image.select(F.explode(F.array_compact(F.array(*of_image))).alias("_k"))
     )
-    known = post.where(F.col("id").isNotNull()).select(F.col("id").alias("_pid")).distinct()
-    orphans = (
-        image.where(F.col("post_id").isNotNull())
-        .join(known, F.col("post_id") == known["_pid"], "left_anti")
-        .agg(F.count(F.lit(1)).cast("long").alias("n"))
+    rows = keys.groupBy("_k.rule", "_k.key").agg(F.count_if("_k.own").alias("rows"), F.count_if(~F.col("_k.own")).alias("posts"))
+    breaks = (
+        F.when(F.col("rule").endswith("_null"), True)
+        .when(F.col("rule") == "image_orphan", F.col("posts") == 0)
+        .otherwise(F.col("rows") > 1)
     )
-    parts = [
-        post_nulls.select(F.lit("post_id_null").alias("rule"), F.col("post_id_null").alias("n")),
-        _repeated_rows(post, ["id"]).select(F.lit("post_id_duplicate").alias("rule"), "n"),
-        post_nulls.select(F.lit("post_url_null").alias("rule"), F.col("post_url_null").alias("n")),
-        _repeated_rows(post, ["url"]).select(F.lit("post_url_duplicate").alias("rule"), "n"),
-        image_nulls.select(F.lit("image_id_null").alias("rule"), F.col("image_id_null").alias("n")),
-        _repeated_rows(image, ["id"]).select(F.lit("image_id_duplicate").alias("rule"), "n"),
-        image_nulls.select(F.lit("image_post_id_null").alias("rule"), F.col("image_post_id_null").alias("n")),
-        image_nulls.select(F.lit("image_url_null").alias("rule"), F.col("image_url_null").alias("n")),
-        _repeated_rows(image, ["post_id", "url"]).select(F.lit("image_pair_duplicate").alias("rule"), "n"),
-        orphans.select(F.lit("image_orphan").alias("rule"), "n"),
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    counts = [F.coalesce(F.sum(F.when(breaks & (F.col("rule") == rule), F.col("rows"))), F.lit(0)).cast("long") for rule in RULES]
+    pairs = F.array(*[F.struct(F.lit(rule).alias("rule"), n.alias("n")) for rule, n in zip(RULES, counts)])
+    return rows.agg(pairs.alias("_r")).select(F.explode("_r").alias("_r")).select("_r.rule", "_r.n")
 
 
 def constraint_violation_rows(post: DataFrame, image: DataFrame) -> DataFrame:

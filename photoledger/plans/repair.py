@@ -7,7 +7,9 @@ before the store switches to them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import functools
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from photoledger import schemas
@@ -58,6 +60,15 @@ def mark_images(image: DataFrame, marked_posts: DataFrame) -> DataFrame:
     )
 
 
+def _set_aside(store: TableStore, name: str, rows: DataFrame) -> None:
+    """Add ``rows`` to the quarantine table ``name``, except those that a stopped repair has already put there."""
+    if store.exists(name):
+        columns = [F.col(c).eqNullSafe(F.col(f"_there_{c}")) for c in rows.columns]
+        there = store.read(name).select(*[F.col(c).alias(f"_there_{c}") for c in rows.columns])
+        rows = rows.join(there, functools.reduce(Column.__and__, columns), "left_anti")
+    store.append(name, rows)
+
+
 def repair_stored_tables(store: TableStore) -> DataFrame:
     """Repair ``post`` and ``image`` of ``store`` and return ``(source_table, id, action, rule, kept_id)`` for each
     row quarantined or moved to another post.
@@ -72,8 +83,8 @@ def repair_stored_tables(store: TableStore) -> DataFrame:
     posts = mark_posts(store.read("post")).checkpoint()
     images = mark_images(store.read("image"), posts).checkpoint()
     bad_posts, bad_images = (rows.where(F.col("rule").isNotNull()) for rows in (posts, images))
-    store.append("post_quarantine", bad_posts)
-    store.append("image_quarantine", bad_images.drop("new_post_id"))
+    _set_aside(store, "post_quarantine", bad_posts)
+    _set_aside(store, "image_quarantine", bad_images.drop("new_post_id"))
 
     kept_images = images.where(F.col("rule").isNull()).withColumn("post_id", F.col("new_post_id"))
     folders = {

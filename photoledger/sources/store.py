@@ -60,9 +60,9 @@ class TableStore:
         versions = self._versions(name)
         return versions[-1] if versions else 0
 
-    def folders(self, name: str) -> list[str]:
-        """Data folders of the current version."""
-        v = self.version(name)
+    def folders(self, name: str, version: int | None = None) -> list[str]:
+        """Data folders of the current version, or of an earlier one."""
+        v = self.version(name) if version is None else version
         if v == 0:
             return []
         stream = self._fs.open(self._Path(f"{self._manifest_dir(name)}/{v:08d}.txt"))
@@ -107,10 +107,10 @@ class TableStore:
         """Start ``name`` from an existing Parquet folder or file, without copying it."""
         self._switch(name, [path], self.version(name))
 
-    def read(self, name: str, schema=None, buckets=None) -> DataFrame:
-        """The current version of ``name`` with its fixed schema; with ``buckets``, only the
-        folders of those buckets of a bucketed table."""
-        folders = self.folders(name)
+    def read(self, name: str, schema=None, buckets=None, version: int | None = None) -> DataFrame:
+        """The current version of ``name`` (or an earlier one) with its fixed schema; with ``buckets``,
+        only the folders of those buckets of a bucketed table."""
+        folders = self.folders(name, version)
         if buckets is not None:
             wanted = {int(b) for b in buckets}
             folders = [f for f in folders if _bucket_of(f) in wanted]
