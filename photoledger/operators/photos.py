@@ -238,17 +238,21 @@ def _webp(data: bytes):
 
 
 def _tiff(data: bytes):
+    """The bytes may end after the directory entries that give the size."""
     order = "<" if data[:2] == b"II" else ">"
+    size: dict[int, int] = {}
     try:
         (ifd0,) = struct.unpack_from(order + "I", data, 4)
-        entries = _read_ifd(data, ifd0, order)
-    except (_Bad, struct.error):
-        return None
-    w, h = entries.get(0x0100), entries.get(0x0101)
-    try:
-        return int(str(w)), int(str(h)), data
-    except (TypeError, ValueError):
-        return None
+        (count,) = struct.unpack_from(order + "H", data, ifd0)
+        for at in range(ifd0 + 2, ifd0 + 2 + 12 * count, 12):
+            tag, kind, _ = struct.unpack_from(order + "HHI", data, at)
+            if tag in (0x0100, 0x0101) and kind in (1, 3, 4):
+                (size[tag],) = struct.unpack_from(order + {1: "B", 3: "H", 4: "I"}[kind], data, at + 8)
+            if len(size) == 2:
+                return size[0x0100], size[0x0101], data
+    except struct.error:  # cut before both were read
+        pass
+    return None
 
 
 def probe(data: bytes | None) -> dict:

@@ -68,6 +68,17 @@ def positions(df: DataFrame, order: Sequence[Column], name: str = "position") ->
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def label_years(image: DataFrame, post: DataFrame, label: str, with_first_seen: bool = False) -> DataFrame:
+    """Images counted per post and non-NULL ``label``, with the post's publication year: ``(label, year, _hit, _n)``,
+    where ``_hit`` tells whether the post exists. With ``with_first_seen``, images of unknown posts are kept for
+    their earliest ``exif_date_time``, ``_first``. Such counts of different images can be put together."""
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    if with_first_seen:
+        aggs.append(F.min("exif_date_time").alias("_first"))
+    pre = image.where(F.col(label).isNotNull()).groupBy("post_id", label).agg(*aggs)
+    return pre.join(post_years(post), "post_id", "left" if with_first_seen else "inner").drop("post_id")
+
+
 def photo_year_matrix(
     image: DataFrame,
     post: DataFrame,
@@ -82,17 +93,18 @@ def photo_year_matrix(
     With ``with_first_seen`` a ``first_seen`` column gives the earliest ``exif_date_time`` over
     every image row of the label, joined to a post or not.
     """
-    pre_aggs = [F.count(F.lit(1)).alias("_n")]
-    if with_first_seen:
-        pre_aggs.append(F.min("exif_date_time").alias("_first"))
-    pre = image.where(F.col(label).isNotNull()).groupBy("post_id", label).agg(*pre_aggs)
-    how = "left" if with_first_seen else "inner"
-    joined = pre.join(post_years(post), "post_id", how)
+    return matrix_of_years(label_years(image, post, label, with_first_seen), label, years, min_count, with_first_seen)
+
+
+def matrix_of_years(
+    counts: DataFrame, label: str, years: Sequence[int] = DEFAULT_YEARS, min_count: int = 0, with_first_seen: bool = False
+) -> DataFrame:
+    """The matrix of ``photo_year_matrix`` from the counts of ``label_years``."""
     hit_n = F.when(F.col("_hit"), F.col("_n")).otherwise(F.lit(0).cast("long"))
     aggs = year_cells(F.col("year"), F.col("_n"), years) + [F.sum(hit_n).cast("long").alias("total")]
     if with_first_seen:
         aggs.append(F.min("_first").alias("first_seen"))
-    matrix = joined.groupBy(label).agg(*aggs)
+    matrix = counts.groupBy(label).agg(*aggs)
     return matrix.where((F.col("total") >= F.lit(min_count)) & (F.col("total") > 0))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from photoledger.functions import blank_to_null, exif_timestamp_valid, parse_exif_timestamp, repair_url
 from photoledger.operators.photos import EXIF_FIELDS, latest_probes
+from photoledger.operators.skew import attach_groups
 from photoledger.schemas import EXIF_TEXT_COLUMNS
 
 
@@ -66,4 +67,5 @@ def duplicate_blob_content(latest: DataFrame) -> DataFrame:
     groups = present.groupBy("digest").agg(
         F.min("url").alias("group_url"), F.count(F.lit(1)).alias("group_size")
     ).where(F.col("group_size") >= 2)
-    return present.join(groups, "digest", "inner").select("url", "group_url", "group_size", "file_size")
+    rows = attach_groups(present, groups, "digest", "group_size", spread="url").where(F.col("group_size").isNotNull())
+    return rows.select("url", "group_url", "group_size", "file_size")

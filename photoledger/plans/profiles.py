@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from photoledger.functions import utc_year
 from photoledger.operators.graph import connected_components
+from photoledger.operators.skew import attach_groups
 from photoledger.plans.reports import tag_uses
 from photoledger.schemas import EXIF_COLUMNS
 
@@ -95,7 +96,8 @@ def shared_image_components(image: DataFrame) -> DataFrame:
     edges = image.select(F.col("post_id").alias("node"), F.col("url").alias("link"))
     comp = connected_components(edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return comp.join(sizes, "component").select(F.col("node").alias("post_id"), "component", "component_size")
+    rows = attach_groups(comp, sizes, "component", "component_size", spread="node")
+    return rows.select(F.col("node").alias("post_id"), "component", "component_size")
 
 
 # ---------------------------------------------------------------- constraints

@@ -26,6 +26,8 @@ from photoledger.operators.relational import (
     densify,
     first_seen,
     images_with_posts,
+    label_years,
+    matrix_of_years,
     photo_year_matrix,
     positions,
     rank_by_count,
@@ -50,7 +52,12 @@ def _year_cols(years: Sequence[int]) -> list[str]:
 def cameras_stat(image: DataFrame, post: DataFrame, years: Sequence[int] = DEFAULT_YEARS, min_count: int = 500) -> DataFrame:
     """Photos per camera model per publication year, for models with at least ``min_count`` photos
     on known posts, numbered by first capture (models without a capture time last, ties by text)."""
-    m = photo_year_matrix(image, post, "exif_camera_model", years, min_count, with_first_seen=True)
+    return cameras_stat_of_counts(label_years(image, post, "exif_camera_model", with_first_seen=True), years, min_count)
+
+
+def cameras_stat_of_counts(counts: DataFrame, years: Sequence[int] = DEFAULT_YEARS, min_count: int = 500) -> DataFrame:
+    """``cameras_stat`` from counts of images that were made before, in one or several parts."""
+    m = matrix_of_years(counts, "exif_camera_model", years, min_count, with_first_seen=True)
     m = positions(m, [F.col("first_seen").asc_nulls_last(), F.col("exif_camera_model").asc()])
     return m.select("exif_camera_model", *_year_cols(years), "total", "position")
 
@@ -288,12 +295,26 @@ DEFAULT_REPORTS = {
 }
 
 
+# Heat maps that colour a report published before them, by its label column.
+HEATMAP_OF = {
+    "camera_heatmap_cells": ("cameras_stat", "exif_camera_model"),
+    "iso_heatmap_cells": ("iso_stat", "exif_iso"),
+    "posts_heatmap_cells": ("posts_stat", "metric"),
+}
+
+
 def publish_reports(image: DataFrame, post: DataFrame, store) -> DataFrame:
     """Write every default report as its own table in ``store`` (replacing earlier output), make
-    each queryable by name as a temporary view, and return ``(report, rows)``."""
+    each queryable by name as a temporary view, and return ``(report, rows)``. Heat maps colour the matrices as
+    written, so each matrix is computed once."""
     counts = None
     for name, build in DEFAULT_REPORTS.items():
-        written = store.replace(name, build(image, post))
+        if name in HEATMAP_OF:
+            matrix, label = HEATMAP_OF[name]
+            report = heatmap_cells(store.read(matrix), label)
+        else:
+            report = build(image, post)
+        written = store.replace(name, report)
         written.createOrReplaceTempView(name)
         n = written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows")
         counts = n if counts is None else counts.unionByName(n)

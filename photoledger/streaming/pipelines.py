@@ -32,6 +32,7 @@ from photoledger.operators import merge
 from photoledger.operators.latest import latest_fetches
 from photoledger.operators.markup import Selectors
 from photoledger.operators.photos import latest_probes, pick_latest
+from photoledger.operators.relational import label_years
 from photoledger.plans import crawl, reports
 from photoledger.plans.images import clean_metadata
 from photoledger.plans.ingest import latest_probes_of
@@ -180,22 +181,53 @@ class ImageMetadataStream:
         store.replace_buckets("image_metadata", meta.withColumn(BUCKET, url_bucket(self.buckets)), touched)
 
 
+CAMERA_COUNTS = "exif_camera_model string, year int, _hit boolean, _n bigint, _first timestamp, image_version int"
+
+
 class ImageAppendStream:
-    """Appends rows for pending images as their bytes stream in (``image``), and keeps
-    ``cameras_stat`` current over the merged posts and the growing image table."""
+    """Appends rows for pending images as their bytes stream in (``image``), and keeps ``cameras_stat`` current
+    over the merged posts and the growing image table.
+
+    ``pending`` holds ``(post_id, url)`` pairs that were not stored when the stream first started. A micro-batch
+    reads its own downloads and the rows that the stream has appended, not the images stored before. Photos per
+    camera and year are kept in ``camera_counts`` with the version of ``image`` that they cover, so each batch
+    counts only rows added since; a batch that is replayed after a crash counts none twice.
+    """
 
     def __init__(self, store: TableStore, pending: DataFrame, keep_cameras_stat: bool = False):
         self.store, self.pending, self.keep_cameras_stat = store, pending, keep_cameras_stat
 
+    def _images_since(self, version: int) -> DataFrame:
+        before = set(self.store.folders("image", version))
+        new = [folder for folder in self.store.folders("image") if folder not in before]
+        spark = self.store.spark
+        return spark.read.schema(schemas.IMAGE).parquet(*new) if new else spark.createDataFrame([], schemas.IMAGE)
+
     def merge_batch(self, batch: DataFrame, epoch_id: int) -> None:
         store = self.store
+        started = int(store.setting("image_start", str(store.version("image"))))
         meta = clean_metadata(latest_probes_of(batch, self.pending.select("url").distinct()))
-        current = store.read("image").select("post_id", "url")
-        todo = merge.pending_images(self.pending, current)
-        rows = merge.new_image_rows(todo, meta)
-        image = store.append("image", rows)
+        todo = merge.pending_images(self.pending, self._images_since(started).select("post_id", "url"))
+        store.append("image", merge.new_image_rows(todo, meta))
         if self.keep_cameras_stat:
-            store.replace("cameras_stat", reports.cameras_stat(merge.stored_images_by_key(image), store.read("post")))
+            self._count_cameras()
+
+    def _count_cameras(self) -> None:
+        store, current = self.store, self.store.version("image")
+        counts = store.read("camera_counts", CAMERA_COUNTS)
+        covered = counts.agg(F.max("image_version")).first()[0]
+        if covered == current:
+            return
+        # the first count covers the stored images, of which a few may be there twice
+        images = merge.stored_images_by_key(store.read("image")) if covered is None else self._images_since(covered)
+        new = label_years(images, store.read("post"), "exif_camera_model", with_first_seen=True)
+        columns = ("exif_camera_model", "year", "_hit")
+        both = counts.drop("image_version").unionByName(new.select(*columns, "_n", "_first"))
+        total = both.groupBy(*columns).agg(F.sum("_n").alias("_n"), F.min("_first").alias("_first"))
+        # the report goes first: a crash in between leaves the old counts, and the next batch makes both anew
+        written = total.withColumn("image_version", F.lit(current)).checkpoint()
+        store.replace("cameras_stat", reports.cameras_stat_of_counts(written))
+        store.replace("camera_counts", written)
 
 
 def run_stream(stream: DataFrame, sink, checkpoint: str, available_now: bool = True):

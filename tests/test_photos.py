@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import struct
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -74,6 +75,12 @@ def test_other_formats_state_their_size():
         assert got["readable"], name
         assert (got["width"], got["height"]) == size, name
     assert probe(ib.tiff(300, 200))["exif_camera_model"] == "Cam T"
+    for order in "<>":  # cut right after the entries that give the size, and just before
+        whole = ib.tiff(300, 200, order)
+        entry = {tag: whole.index(struct.pack(order + "HH", tag, kind)) for tag, kind in ((0x0100, 3), (0x0101, 4))}
+        end = max(entry.values()) + 12
+        assert [probe(whole[:end])[k] for k in ("readable", "width", "height")] == [True, 300, 200]
+        assert not probe(whole[: end - 4])["readable"]
 
 
 def test_unreadable_bytes():

@@ -11,7 +11,7 @@ import pytest
 
 from photoledger import schemas
 from photoledger.operators import merge
-from photoledger.plans import crawl, images
+from photoledger.plans import crawl, images, reports
 from photoledger.sources.store import TableStore
 from photoledger.streaming import IMAGE_METADATA, ImageAppendStream, ImageMetadataStream, PostStream, read_stream, run_stream
 from tests import imagebytes as ib
@@ -153,3 +153,27 @@ def test_replayed_batch_completes_a_crashed_one(spark, monkeypatch, lost):
     assert "html" not in store.read("page_state").columns
     want = merge.upsert_posts(stored, crawl.incoming_posts(crawl.parsed_posts(everything)))
     assert sorted(map(tuple, store.read("post").collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_camera_counts_follow_the_stream(spark, monkeypatch):
+    """Each batch adds its rows to stored counts, also when one is replayed after a crash."""
+    store = TableStore(spark, tempfile.mkdtemp(prefix="stream-cameras-"))
+    cell = (None, None, None, None, None)
+    # image 2 repeats image 1; post 9 is unknown
+    stored = [(1, 7, "x", 1, 1, 1, "Cam", *cell), (2, 7, "x", 1, 1, 1, "Cam", *cell), (3, 9, "y", 1, 1, 1, "Cam", *cell)]
+    store.replace("image", spark.createDataFrame(stored, schemas.IMAGE))
+    store.replace("post", spark.createDataFrame([(7, "p", None, at(0), None, None), (8, "q", None, None, None, None)], schemas.POST))
+    pending = spark.createDataFrame([(p, f"http://img.example/{i}.jpg") for p in (7, 8) for i in range(400)], "post_id long, url string")
+    picture = ib.jpeg(4, 3, ib.tiff_block("<", model="Cam", exif=ib.six_tags()))
+    batches = [spark.createDataFrame([(f"http://img.example/{i}.jpg", picture, at(1)) for i in part], schemas.IMAGE_BLOBS)
+               for part in (range(100), range(50, 300), range(400))]
+    sink = ImageAppendStream(store, pending, keep_cameras_stat=True)
+    sink.merge_batch(batches[0], 0)
+    with monkeypatch.context() as m:  # the images are written, the counts are not
+        m.setattr(sink, "_count_cameras", lambda: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            sink.merge_batch(batches[1], 1)
+    for epoch in (1, 2, 2):
+        sink.merge_batch(batches[epoch], epoch)
+    want = reports.cameras_stat(merge.stored_images_by_key(store.read("image")), store.read("post")).collect()
+    assert [r.total for r in want] == [801] and store.read("cameras_stat").collect() == want
