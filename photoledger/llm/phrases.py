@@ -7,9 +7,10 @@ quotient, which says where the phrase's counter stands, and a remainder, which i
 ids, so no two phrases ever share a counter. Every task fills such filters; those of one shard (the quotient's
 first bits) are merged by one task. Shards are as many as the words need, so each stays small.
 
-A phrase can only be frequent if its parts are. Frequent words and pairs are therefore marked in a bitmap of
-bounded size before longer phrases are counted. Where it fills up, more phrases are counted and the results are
-the same.
+Most phrases are rare, and their counters would be the bulk of what is moved. So phrases are counted roughly
+first, by the quotient alone, which takes about three bytes each: where all phrases with one quotient together
+are rare, none of them is frequent. The quotients that remain are marked in a bitmap of bounded size, and only
+phrases marked there get a whole counter. Where the bitmap fills up, more of them do and the results are the same.
 
 NULL and empty texts have no words; a NULL language counts as ``und``. Repeated rows count each time. An empty table
 gives no rows. Columns other than ``text`` and ``lang`` are ignored.
@@ -18,6 +19,8 @@ gives no rows. Columns other than ``text`` and ``lang`` are ignored.
 from __future__ import annotations
 
 import functools
+from collections import Counter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +31,8 @@ from photoledger.llm.text import byte_table, mix, pieces, prepare_workers, words
 from photoledger.operators.skew import attach_groups
 
 LONGEST = 4
-SHARD_WORDS = 2_000_000  # a shard merges at most about this many counters for each phrase length
-HELD = 1_000_000  # counters that a task keeps before it passes them on
+SHARD_BYTES = 1 << 24  # text for each shard: at most about as many counters as that has words
+HELD = 2_000_000  # counters that a task keeps before it passes them on
 LARGEST_BITMAP = 1 << 28  # bits
 
 _PIECE_ENDS = b".,;:!?\n\v\f\r"
@@ -78,31 +81,31 @@ def add_up(keys: np.ndarray, others: np.ndarray, counts: np.ndarray) -> tuple[np
     return keys[order][first], others[order][first], np.add.reduceat(counts[order], first)
 
 
-def pack(keys: np.ndarray, others: np.ndarray, counts: np.ndarray, shard_bits: int) -> list[bytes]:
+def pack(keys: np.ndarray, others: np.ndarray, counts: np.ndarray, shard_bits: int, width: int = 64) -> list[bytes]:
     """A filter of sorted counters of one shard: entries by quotient, remainders, other ids, counters of one byte,
-    and the whole values of those that need more."""
-    bits = max(8, len(keys).bit_length())
-    left = 64 - shard_bits - bits
+    and the whole values of those that need more. Keys have ``width`` bits, from the top."""
+    bits = min(max(8, len(keys).bit_length()), width - shard_bits)
+    left = width - shard_bits - bits
     quotients = (keys << _U(shard_bits)) >> _U(64 - bits)
-    remainders = (keys & _U((1 << left) - 1)).view(np.uint8).reshape(-1, 8)[:, : -(-left // 8)]
-    occupied = np.bincount(quotients.astype(np.int64), minlength=1 << bits).astype(np.uint32)
+    remainders = ((keys >> _U(64 - width)) & _U((1 << left) - 1)).view(np.uint8).reshape(-1, 8)[:, : -(-left // 8)]
+    occupied = np.bincount(quotients.astype(np.int64), minlength=1 << bits)
     widest = np.uint8 if occupied.max(initial=0) < 256 else np.uint32
     arrays = (occupied.astype(widest), remainders, others, np.minimum(counts, 255).astype(np.uint8), counts[counts >= 255])
     return [bytes([bits, np.dtype(widest).itemsize]), *(np.ascontiguousarray(a).tobytes() for a in arrays)]
 
 
-def unpack(packed: list[bytes], shard: int, shard_bits: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The counters of ``pack``, for phrases of ``size`` words."""
-    bits, width = packed[0]
-    left = 64 - shard_bits - bits
+def unpack(packed: list[bytes], shard: int, shard_bits: int, others: int, width: int = 64):
+    """The counters of ``pack``, with ``others`` ids beside each key."""
+    bits, item = packed[0]
+    left = width - shard_bits - bits
     counts = np.frombuffer(packed[4], np.uint8).astype(np.int64)
     counts[counts == 255] = np.frombuffer(packed[5], np.int64)
     remainders = np.zeros((len(counts), 8), np.uint8)
     remainders[:, : -(-left // 8)] = np.frombuffer(packed[2], np.uint8).reshape(len(counts), -(-left // 8))
-    occupied = np.frombuffer(packed[1], np.uint8 if width == 1 else np.uint32)
+    occupied = np.frombuffer(packed[1], np.uint8 if item == 1 else np.uint32)
     quotients = np.repeat(np.arange(1 << bits, dtype=_U), occupied)
-    keys = (_U(shard << (64 - shard_bits)) if shard_bits else _U(0)) | quotients << _U(left) | remainders.view(_U)[:, 0]
-    return keys, np.frombuffer(packed[3], _U).reshape(len(counts), size - 1), counts
+    keys = _U(shard << (64 - shard_bits)) | quotients << _U(64 - shard_bits - bits) | remainders.view(_U)[:, 0] << _U(64 - width)
+    return keys, np.frombuffer(packed[3], _U).reshape(len(counts), others), counts
 
 
 # ---------------------------------------------------------------- passes over the texts
@@ -122,139 +125,159 @@ def _word_ids(batch: pa.RecordBatch, seed: int):
         yield data, found, text, ids, follows
 
 
-def _count_words(batches, seed: int):
-    """``(id, lang, word, n)`` of the different words of each part, and each language's words with no ``word``."""
-    for batch in batches:
-        for data, found, text, ids, _ in _word_ids(batch, seed):
-            different, first, n = np.unique(ids, return_index=True, return_counts=True)
-            raw = data.tobytes()
-            texts = [raw[s:e].lower() for s, e in zip(found.starts[first].tolist(), found.ends[first].tolist())]
-            languages = batch.column("lang").take(pa.array(text[first]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(different.view(np.int64)), languages, pa.array(texts, pa.binary()), pa.array(n)],
-                names=["id", "lang", "word", "n"],
-            )
-
-
-def _marked(bitmap: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-    slots = (numbers & _U(8 * len(bitmap) - 1)).astype(np.int64)
-    return (bitmap[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
+class Sizes(NamedTuple):
+    """How finely phrases are counted."""
 
+    shard_bits: int
+    rough_bits: int  # of the keys that rough counts keep
 
-def _filters(sizes, held, shard_bits: int):
-    """One row for each shard that the held counters fall into."""
-    rows = {"size": [], "shard": [], "filter": []}
-    for size in sizes:
-        keys, others, counts = held[size]
-        shards = (keys >> _U(64 - shard_bits)).astype(np.int64) if shard_bits else np.zeros(len(keys), np.int64)
-        edges = np.concatenate([[0], np.flatnonzero(np.diff(shards)) + 1, [len(keys)]]) if len(keys) else [0]
-        for a, b in zip(edges[:-1], edges[1:]):
-            rows["size"].append(size)
-            rows["shard"].append(int(shards[a]))
-            rows["filter"].append(pack(keys[a:b], others[a:b], counts[a:b], shard_bits))
-    types = (pa.int32(), pa.int64(), pa.list_(pa.binary()))
-    return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(rows.values(), types)], names=list(rows))
 
+#: What a pass gives: filters of one shard, words by id (``size`` 0), and the number of words of each language (-1).
+_PASS = "size int, shard long, filter array<binary>, lang string, word binary, n long"
+_PASS_ARROW = pa.schema(
+    [("size", pa.int32()), ("shard", pa.int64()), ("filter", pa.list_(pa.binary())),
+     ("lang", pa.string()), ("word", pa.binary()), ("n", pa.int64())]
+)
 
-def _count_phrases(batches, seed: int, sizes: tuple[int, ...], marks, shard_bits: int):
-    """Filters of the phrases of ``sizes`` words whose words (or, for more than two, neighbouring pairs) are marked."""
-    bitmap = marks.value
-    waiting = {size: [] for size in sizes}
 
-    def merged():
-        return {
-            size: add_up(*(np.concatenate(column) for column in zip(*parts))) if parts
-            else (np.zeros(0, _U), np.zeros((0, size - 1), _U), np.zeros(0, np.int64))
-            for size, parts in waiting.items()
-        }
+def _marked(bitmap: np.ndarray, keys: np.ndarray, sizes: Sizes) -> np.ndarray:
+    slots = ((keys >> _U(64 - sizes.rough_bits)) & _U(8 * len(bitmap) - 1)).astype(np.int64)
+    return (bitmap[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
 
-    for batch in batches:
-        for _, _, _, ids, follows in _word_ids(batch, seed):
-            pair = follows[:-1].copy()
-            if sizes[0] == 2:
-                good = _marked(bitmap, ids)
-                pair &= good[:-1] & good[1:]
-            elif len(pair):
-                pair[pair] = _marked(bitmap, permute(np.column_stack([ids[:-1][pair], ids[1:][pair]])))
-            for size in sizes:
-                begins = pair[: max(0, len(ids) - size + 1)].copy()
-                for i in range(1, size - 1):
-                    begins &= pair[i : i + len(begins)]
-                at = np.flatnonzero(begins)
-                phrases = np.column_stack([ids[at + i] for i in range(size)])
-                waiting[size].append(add_up(permute(phrases), phrases[:, 1:], np.ones(len(at), np.int64)))
-        if sum(len(part[0]) for parts in waiting.values() for part in parts) > HELD:
-            held = merged()
-            waiting = {size: [part] for size, part in held.items()}
-            if sum(len(part[0]) for part in held.values()) > HELD // 2:
-                yield _filters(sizes, held, shard_bits)
-                waiting = {size: [] for size in sizes}
-    yield _filters(sizes, merged(), shard_bits)
 
+def _filters(held: dict, sizes: Sizes, exact: bool) -> pa.RecordBatch:
+    """One row for each shard that the held counters fall into."""
+    rows = []
+    for size, (keys, others, counts) in held.items():
+        shards = (keys >> _U(64 - sizes.shard_bits)).astype(np.int64)
+        edges = np.flatnonzero(np.diff(shards, prepend=-1, append=-1)).tolist()
+        for a, b in zip(edges[:-1], edges[1:]):
+            packed = pack(keys[a:b], others[a:b], counts[a:b], sizes.shard_bits, 64 if exact else sizes.rough_bits)
+            rows.append({"size": size, "shard": int(shards[a]), "filter": packed})
+    return pa.RecordBatch.from_pylist(rows, schema=_PASS_ARROW)
+
+
+def _phrases(ids: np.ndarray, follows: np.ndarray, marks: np.ndarray | None, sizes: Sizes):
+    """The word ids of all phrases of 1, 2, ... words, without those that the ``marks`` show to be rare."""
+    at = np.arange(len(ids))
+    for size in range(1, LONGEST + 1):
+        found = np.column_stack([ids[at + i] for i in range(size)])
+        if marks is not None:
+            frequent = _marked(marks, permute(found), sizes)
+            at, found = at[frequent], found[frequent]
+        yield found
+        at = at[follows[at + size - 1]]  # a longer phrase is rare if its beginning is
+
+
+def _count_phrases(batches, seed: int, marks, sizes: Sizes):
+    """Filters of all phrases: rough ones, or with ``marks`` exact ones and the texts of their words."""
+    exact = marks is not None
+    bitmap = marks.value if exact else None
+    known, totals = np.zeros(0, _U), Counter()
+    rough = ~_U((1 << (64 - sizes.rough_bits)) - 1)
+    waiting, kept = {size: [] for size in range(1, LONGEST + 1)}, 0
+
+    def merged() -> dict:
+        return {size: add_up(*(np.concatenate(column) for column in zip(*parts))) for size, parts in waiting.items() if parts}
 
-def _merge_filters(table: pa.Table, least: int, shard_bits: int) -> pa.Table:
-    """``(size, key, ids, a)`` of the frequent phrases of one shard."""
+    for batch in batches:
+        for data, found, text, ids, follows in _word_ids(batch, seed):
+            for size, phrases in enumerate(_phrases(ids, follows, bitmap, sizes), 1):
+                keys, others = permute(phrases), phrases[:, 1:]
+                if not exact:
+                    keys, others = keys & rough, others[:, :0]
+                waiting[size].append(add_up(keys, others, np.ones(len(keys), np.int64)))
+                if exact and size == 2:  # words outside frequent pairs are never written out
+                    new = np.setdiff1d(phrases, known)
+                    known = np.union1d(known, new)
+                    yield _spelled(batch, data, found, text, ids, new)
+            if exact:
+                for i, n in zip(*(a.tolist() for a in np.unique(text, return_counts=True))):
+                    totals[batch.column("lang")[i].as_py()] += n
+        if sum(len(part[0]) for parts in waiting.values() for part in parts) > kept + HELD:
+            held = merged()
+            waiting = {size: [held[size]] if size in held else [] for size in waiting}
+            kept = sum(len(part[0]) for part in held.values())
+            if kept > HELD:
+                yield _filters(held, sizes, exact)
+                waiting, kept = {size: [] for size in waiting}, 0
+    yield _filters(merged(), sizes, exact)
+    yield pa.RecordBatch.from_pylist([{"size": -1, "lang": lang, "n": n} for lang, n in totals.items()], schema=_PASS_ARROW)
+
+
+def _spelled(batch: pa.RecordBatch, data, found, text, ids, new) -> pa.RecordBatch:
+    """The texts of the words with ``new`` ids."""
+    different, first = np.unique(ids, return_index=True)
+    first = first[np.isin(different, new, assume_unique=True)]
+    spans = zip(found.starts[first].tolist(), found.ends[first].tolist(), text[first].tolist(), ids[first].view(np.int64).tolist())
+    languages = batch.column("lang")
+    rows = [{"size": 0, "shard": i, "lang": languages[t].as_py(), "word": data[s:e].tobytes().lower()} for s, e, t, i in spans]
+    return pa.RecordBatch.from_pylist(rows, schema=_PASS_ARROW)
+
+
+def _merge_filters(table: pa.Table, least: int, sizes: Sizes, exact: bool) -> pa.Table:
+    """``(size, key, ids, a)`` of the frequent counters of one shard; rough ones have no ids."""
     size, shard = table.column("size")[0].as_py(), table.column("shard")[0].as_py()
-    parts = [unpack(packed, shard, shard_bits, size) for packed in table.column("filter").to_pylist()]
+    form = (size - 1, 64) if exact else (0, sizes.rough_bits)
+    parts = [unpack(packed, shard, sizes.shard_bits, *form) for packed in table.column("filter").to_pylist()]
     keys, others, counts = add_up(*(np.concatenate(column) for column in zip(*parts)))
     kept = counts >= least
-    ids = restore(keys[kept], others[kept]).view(np.int64)
-    lists = pa.ListArray.from_arrays(pa.array(np.arange(0, ids.size + 1, size), pa.int32()), pa.array(ids.ravel()))
-    columns = [pa.array(np.full(len(ids), size, np.int32)), pa.array(keys[kept].view(np.int64)), lists, pa.array(counts[kept])]
+    keys, others = keys[kept], others[kept]
+    ids = restore(keys, others).view(np.int64) if exact else np.zeros((len(keys), 0), np.int64)
+    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1) * ids.shape[1], pa.int32()), pa.array(ids.ravel()))
+    columns = [pa.array(np.full(len(keys), size, np.int32)), pa.array(keys.view(np.int64)), lists, pa.array(counts[kept])]
     return pa.table(columns, names=["size", "key", "ids", "a"])
 
 
 # ---------------------------------------------------------------- frequent phrases
 
 
-def _mark(numbers: DataFrame, column: str):
-    """A bitmap in which every value of ``column`` is marked, sent to all workers."""
+def _mark(counters: DataFrame, sizes: Sizes):
+    """A bitmap in which the rough key of every counter is marked, sent to all workers."""
     size = 1 << 20
-    while size < min(16 * numbers.count(), LARGEST_BITMAP):
+    while size < min(16 * counters.count(), LARGEST_BITMAP):
         size *= 2
-    slot = F.col(column).bitwiseAND(F.lit(size - 1)) + 1
-    parts = numbers.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(
+    slot = F.shiftrightunsigned("key", 64 - sizes.rough_bits).bitwiseAND(F.lit(size - 1).cast("long")) + 1
+    parts = counters.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")
     )
     bitmap = np.zeros((size >> 15, 4096), np.uint8)
     for part, bits in parts.collect():  # at most LARGEST_BITMAP bits
         bitmap[part - 1] = np.frombuffer(bits, np.uint8)
-    return numbers.sparkSession.sparkContext.broadcast(bitmap.ravel())
+    return counters.sparkSession.sparkContext.broadcast(bitmap.ravel())
 
 
 def frequent_phrases(documents: DataFrame, least: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``(id, lang, word, a)`` of the words and ``(size, ids, a)`` of the phrases, single words included, that occur at
+    """``(id, lang, word, a)`` of the words in frequent phrases and ``(size, ids, a)`` of the phrases, single words included, that occur at
     least ``least`` times in their language, and ``(lang, n)``, all words of each language."""
     prepare_workers(documents.sparkSession)
     lang = F.coalesce("lang", F.lit("und"))
     texts = documents.select("text", lang.alias("lang"), F.xxhash64(lang).alias("lang_hash"))
+    length = documents.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    # At most four words for each rough key, far fewer than make a phrase frequent
+    sizes = Sizes(max(3, (length // SHARD_BYTES).bit_length()), max(16, (length // 8).bit_length()))
+
+    def count(seed: int, marks=None) -> tuple[DataFrame, DataFrame]:
+        found = texts.mapInArrow(functools.partial(_count_phrases, seed=seed, marks=marks, sizes=sizes), _PASS)
+        found = found.checkpoint() if marks else found
+        filters = found.where("size > 0").select("size", "shard", "filter").groupBy("size", "shard")
+        merge = functools.partial(_merge_filters, least=least, sizes=sizes, exact=marks is not None)
+        return found, filters.applyInArrow(lambda t: merge(t), "size int, key long, ids array<long>, a long").checkpoint()
+
     for seed in range(8):
-        found = texts.mapInArrow(functools.partial(_count_words, seed=seed), "id long, lang string, word binary, n long")
+        _, rough = count(seed)
+        found, phrases = count(seed, _mark(rough, sizes))
         one = F.struct("lang", "word")
-        counted = found.groupBy("id").agg(F.sum("n").alias("a"), F.min(one).alias("_w"), F.max(one).alias("_other")).checkpoint()
-        frequent = counted.where(F.col("a") >= least)
-        if frequent.where(F.col("_w") != F.col("_other")).isEmpty():
+        spelled = found.where("size = 0").groupBy(F.col("shard").alias("id")).agg(F.min(one).alias("_w"), F.max(one).alias("_other"))
+        single = phrases.where("size = 1").select(F.col("ids")[0].alias("id"), "a")
+        vocabulary = single.join(spelled, "id").checkpoint()
+        if vocabulary.where(F.col("_w") != F.col("_other")).isEmpty():
             break
     else:
         raise ValueError("different words share an id under every hash")
-    totals = counted.groupBy(F.col("_w.lang").alias("lang")).agg(F.sum("a").alias("n")).checkpoint()
-    vocabulary = frequent.select("id", "_w.lang", F.col("_w.word").cast("string").alias("word"), "a").checkpoint()
-
-    total = totals.agg(F.sum("n")).first()[0] or 0
-    shard_bits = max(3, (total // SHARD_WORDS).bit_length())
-    merge = functools.partial(_merge_filters, least=least, shard_bits=shard_bits)
-
-    def count(sizes: tuple[int, ...], marks) -> DataFrame:
-        pass_over = functools.partial(_count_phrases, seed=seed, sizes=sizes, marks=marks, shard_bits=shard_bits)
-        filters = texts.select("text", "lang_hash").mapInArrow(pass_over, "size int, shard long, filter array<binary>")
-        merged = filters.groupBy("size", "shard").applyInArrow(lambda t: merge(t), "size int, key long, ids array<long>, a long")
-        return merged.checkpoint()
-
-    pairs = count((2,), _mark(vocabulary, "id"))
-    longer = count(tuple(range(3, LONGEST + 1)), _mark(pairs, "key"))
-    single = vocabulary.select(F.lit(1).alias("size"), F.array("id").alias("ids"), "a")
-    phrases = single.unionByName(pairs.drop("key")).unionByName(longer.drop("key"))
-    return vocabulary, phrases, totals
+    totals = found.where("size = -1").groupBy("lang").agg(F.sum("n").alias("n"))
+    vocabulary = vocabulary.select("id", "_w.lang", F.col("_w.word").cast("string").alias("word"), "a")
+    return vocabulary, phrases.select("size", "ids", "a"), totals
 
 
 # ---------------------------------------------------------------- collocations

@@ -23,8 +23,11 @@ def test_filters_give_back_what_they_hold():
     for bits in (3, 12):
         shard = int(keys[100]) >> (64 - bits)
         own = (keys >> np.uint64(64 - bits)) == shard
-        held = phrases.unpack(phrases.pack(keys[own], others[own], counts[own], bits), shard, bits, 3)
+        held = phrases.unpack(phrases.pack(keys[own], others[own], counts[own], bits), shard, bits, 2)
         assert all((a == b).all() for a, b in zip(held, (keys[own], others[own], counts[own])))
+        rough = phrases.add_up(keys[own] >> np.uint64(44) << np.uint64(44), others[own][:, :0], counts[own])
+        held = phrases.unpack(phrases.pack(*rough, bits, 20), shard, bits, 0, 20)
+        assert all((a == b).all() for a, b in zip(held, rough))
 
 
 def test_equal_keys_of_different_phrases_stay_apart():
