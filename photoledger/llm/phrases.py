@@ -215,18 +215,31 @@ def _spelled(batch: pa.RecordBatch, data, found, text, ids, new) -> pa.RecordBat
     return pa.RecordBatch.from_pylist(rows, schema=_PASS_ARROW)
 
 
-def _merge_filters(table: pa.Table, least: int, sizes: Sizes, exact: bool) -> pa.Table:
-    """``(size, key, ids, a)`` of the frequent counters of one shard; rough ones have no ids."""
-    size, shard = table.column("size")[0].as_py(), table.column("shard")[0].as_py()
+#: What becomes of the rows of a pass: frequent counters (rough ones have no ids), different words, and totals.
+_MERGED = "size int, key long, ids array<long>, a long, lang string, word binary"
+_MERGED_ARROW = pa.schema(
+    [("size", pa.int32()), ("key", pa.int64()), ("ids", pa.list_(pa.int64())), ("a", pa.int64()), ("lang", pa.string()), ("word", pa.binary())]
+)
+
+
+def _merge(table: pa.Table, least: int, sizes: Sizes, exact: bool) -> pa.Table:
+    """The rows of one size and shard, put together."""
+    size, part = table.column("size")[0].as_py(), table.column("part")[0].as_py()
+    if size <= 0:
+        same = table.group_by(["shard", "lang", "word"]).aggregate([("n", "sum")])
+        n = len(same)
+        columns = [pa.array(np.full(n, size, np.int32)), same["shard"], pa.nulls(n, pa.list_(pa.int64())), same["n_sum"], same["lang"], same["word"]]
+        return pa.table(columns, schema=_MERGED_ARROW)
     form = (size - 1, 64) if exact else (0, sizes.rough_bits)
-    parts = [unpack(packed, shard, sizes.shard_bits, *form) for packed in table.column("filter").to_pylist()]
+    parts = [unpack(packed, part, sizes.shard_bits, *form) for packed in table.column("filter").to_pylist()]
     keys, others, counts = add_up(*(np.concatenate(column) for column in zip(*parts)))
     kept = counts >= least
     keys, others = keys[kept], others[kept]
-    ids = restore(keys, others).view(np.int64) if exact else np.zeros((len(keys), 0), np.int64)
-    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1) * ids.shape[1], pa.int32()), pa.array(ids.ravel()))
-    columns = [pa.array(np.full(len(keys), size, np.int32)), pa.array(keys.view(np.int64)), lists, pa.array(counts[kept])]
-    return pa.table(columns, names=["size", "key", "ids", "a"])
+    n = len(keys)
+    ids = restore(keys, others).view(np.int64) if exact else np.zeros((n, 0), np.int64)
+    lists = pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * ids.shape[1], pa.int32()), pa.array(ids.ravel()))
+    columns = [pa.array(np.full(n, size, np.int32)), pa.array(keys.view(np.int64)), lists, pa.array(counts[kept])]
+    return pa.table([*columns, pa.nulls(n, pa.string()), pa.nulls(n, pa.binary())], schema=_MERGED_ARROW)
 
 
 # ---------------------------------------------------------------- frequent phrases
@@ -257,25 +270,26 @@ def frequent_phrases(documents: DataFrame, least: int) -> tuple[DataFrame, DataF
     # At most four words for each rough key, far fewer than make a phrase frequent
     sizes = Sizes(max(3, (length // SHARD_BYTES).bit_length()), max(16, (length // 8).bit_length()))
 
-    def count(seed: int, marks=None) -> tuple[DataFrame, DataFrame]:
+    def count(seed: int, marks=None) -> DataFrame:
         found = texts.mapInArrow(functools.partial(_count_phrases, seed=seed, marks=marks, sizes=sizes), _PASS)
-        found = found.checkpoint() if marks else found
-        filters = found.where("size > 0").select("size", "shard", "filter").groupBy("size", "shard")
-        merge = functools.partial(_merge_filters, least=least, sizes=sizes, exact=marks is not None)
-        return found, filters.applyInArrow(lambda t: merge(t), "size int, key long, ids array<long>, a long").checkpoint()
+        of_word = F.shiftrightunsigned("shard", 64 - sizes.shard_bits)
+        of_language = F.pmod(F.xxhash64("lang"), F.lit(1 << sizes.shard_bits))
+        part = F.when(F.col("size") > 0, F.col("shard")).when(F.col("size") == 0, of_word).otherwise(of_language)
+        merge = functools.partial(_merge, least=least, sizes=sizes, exact=marks is not None)
+        return found.withColumn("part", part).groupBy("size", "part").applyInArrow(lambda t: merge(t), _MERGED).checkpoint()
 
     for seed in range(8):
-        _, rough = count(seed)
-        found, phrases = count(seed, _mark(rough, sizes))
+        found = count(seed, _mark(count(seed).where("size > 0"), sizes))
+        phrases = found.where("size > 0")
         one = F.struct("lang", "word")
-        spelled = found.where("size = 0").groupBy(F.col("shard").alias("id")).agg(F.min(one).alias("_w"), F.max(one).alias("_other"))
+        spelled = found.where("size = 0").groupBy(F.col("key").alias("id")).agg(F.min(one).alias("_w"), F.max(one).alias("_other"))
         single = phrases.where("size = 1").select(F.col("ids")[0].alias("id"), "a")
         vocabulary = single.join(spelled, "id").checkpoint()
         if vocabulary.where(F.col("_w") != F.col("_other")).isEmpty():
             break
     else:
         raise ValueError("different words share an id under every hash")
-    totals = found.where("size = -1").groupBy("lang").agg(F.sum("n").alias("n"))
+    totals = found.where("size = -1").select("lang", F.col("a").alias("n"))
     vocabulary = vocabulary.select("id", "_w.lang", F.col("_w.word").cast("string").alias("word"), "a")
     return vocabulary, phrases.select("size", "ids", "a"), totals
 
