@@ -11,13 +11,13 @@ Jaccard similarity of at least 0.75; linked documents, directly or through other
    probability of 1 - (1 - 0.75 ** 6) ** 50, more than 99.99 %.
 4. In each bucket every document is paired with the bucket's most connected one. Pairs whose registers
    estimate enough similarity, after taking off chance matches, are compared on their full sets.
-5. Buckets that still hold several groups are searched again for pairs between groups, all of them. In buckets of
-   more than ``small_bucket`` documents the registers are compared first, block by block, so that only pairs that
-   may be similar enough become rows.
+5. Buckets that still hold several groups are searched again for links between groups, through all pairs. In buckets of
+   more than ``small_bucket`` documents this is done block by block, on registers and then on full sets, and only
+   links that join two groups become rows.
 
 So a group with a third of all documents costs one comparison for each, and no link is dropped for the size of a
 bucket. What still grows with the square of its size is a bucket of documents that are not linked, such as different
-texts around one passage: there every pair of registers is compared.
+texts around one passage: there every pair of registers is compared, in memory.
 """
 
 from __future__ import annotations
@@ -44,7 +44,8 @@ REGISTERS = BANDS * BAND_ROWS
 CHANCE = 1 / 3 / 2**MANTISSA_BITS
 #: Four standard deviations of the estimate at the similarity limit.
 MARGIN = 0.1
-BLOCK = 512  # documents on each side of a block of register comparisons
+BLOCK = 512  # documents on each side of a block of comparisons
+BLOCK_SHINGLES = 2_000_000  # and the size of all their sets: 16 MB
 
 _WORD_FACTORS = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 _BAND_FACTORS = mix(np.arange(11, 11 + REGISTERS, dtype=np.uint64)).reshape(BANDS, BAND_ROWS) | np.uint64(1)
@@ -174,57 +175,80 @@ def _in_several_groups(rows: DataFrame) -> DataFrame:
     return attach_groups(rows, buckets, "band", "n", spread="doc_id").where("n > 1")
 
 
-def _compare_blocks(rows: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``(a, b)`` between groups within the buckets of ``rows`` (``doc_id``, ``component``, ``band``) whose
-    registers estimate enough similarity.
+def _links_in_blocks(rows: DataFrame, signed: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """Links ``(a, b)`` between groups within the buckets of ``rows`` (``doc_id``, ``component``, ``band``).
 
-    A bucket's documents are dealt to parts, and every two parts meet in a block. Parts of its largest group need not
-    meet each other, so one large group and a few others take a number of rows in line with the bucket's size.
+    A bucket's documents are dealt to parts, and every two parts meet in a block with their registers and full sets. Parts
+    of its largest group need not meet each other, so one large group and a few others take a number of rows in line with
+    the bucket's size. A block returns only links that join two groups not yet joined there: fewer than its documents.
     """
-    groups = rows.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
-    buckets = groups.groupBy("band").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"))
-    parts = lambda n: F.ceil(n / BLOCK).cast("int")
-    buckets = buckets.select("band", "n", F.col("main.component").alias("main"), parts(F.col("main.n")).alias("inner"), parts(F.col("n") - F.col("main.n")).alias("outer"))
+    named = small(rows.select("doc_id").distinct().checkpoint())
+    signed = signed.select("doc_id", "n_shingles", "registers").join(named, "doc_id", "left_semi").checkpoint()
+    sized = rows.join(signed.select("doc_id", "n_shingles"), "doc_id")
+    groups = sized.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("held"))
+    buckets = groups.groupBy("band").agg(F.max(F.struct("n", "component", "held")).alias("main"), F.sum("n").alias("n"), F.sum("held").alias("held"))
+    parts = lambda n, held: F.ceil(n / BLOCK + held / BLOCK_SHINGLES).cast("int")
+    outer = parts(F.col("n") - F.col("main.n"), F.col("held") - F.col("main.held"))
+    buckets = buckets.select("band", "n", F.col("main.component").alias("main"), parts(F.col("main.n"), F.col("main.held")).alias("inner"), outer.alias("outer"))
     inside, turn = F.col("component") == F.col("main"), F.xxhash64("doc_id")
     own = F.when(inside, F.col("outer") + F.pmod(turn, "inner")).otherwise(F.pmod(turn, "outer")).cast("int")
     others = F.sequence(F.lit(0), F.when(inside, F.col("outer")).otherwise(F.col("outer") + F.col("inner")) - 1)
     dealt = attach_groups(rows, buckets.checkpoint(), "band", "n", spread="doc_id").select("doc_id", "component", "band", own.alias("own"), others.alias("others"))
-    named = small(rows.select("doc_id").distinct().checkpoint())
-    dealt = dealt.join(signed.select("doc_id", "registers").join(named, "doc_id", "left_semi"), "doc_id").withColumn("other", F.explode("others"))
-    blocks = dealt.select("doc_id", "component", "registers", "own", "band", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
+    sets = docs.select("doc_id", "text").join(named, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles array<long>")
+    full = signed.select("doc_id", "registers").join(sets.dropDuplicates(["doc_id"]), "doc_id")
+    dealt = dealt.join(full, "doc_id").withColumn("other", F.explode("others"))
+    blocks = dealt.select("doc_id", "component", "registers", "shingles", "own", "band", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
 
     def compare(block: pa.Table) -> pa.Table:
-        ids, component, own = (block[name].to_numpy() for name in ("doc_id", "component", "own"))
-        x, y = block["x"][0].as_py(), block["y"][0].as_py()
-        left, right = np.flatnonzero(own == x), np.flatnonzero(own == y)
-        found = pc.list_flatten(block["registers"]).to_numpy().reshape(-1, REGISTERS).T
+        ids, own = block["doc_id"].to_numpy(), block["own"].to_numpy()
+        left, right = np.flatnonzero(own == block["x"][0].as_py()), np.flatnonzero(own == block["y"][0].as_py())
         equal = np.zeros((len(left), len(right)), np.int16)
-        for register in found:
+        for register in pc.list_flatten(block["registers"]).to_numpy().reshape(-1, REGISTERS).T:
             equal += register[left][:, None] == register[right]
         near = (equal / REGISTERS - CHANCE) / (1 - CHANCE) >= similarity - MARGIN
-        near &= component[left][:, None] != component[right]
-        if x == y:
-            near &= ids[left][:, None] < ids[right]
-        a, b = np.nonzero(near)
-        return pa.table({"a": ids[left[a]], "b": ids[right[b]]})
+        group = np.unique(block["component"].to_numpy(), return_inverse=True)[1]
+        known, codes = np.unique(pc.list_flatten(block["shingles"]).to_numpy(), return_inverse=True)
+        sizes = pc.list_value_length(block["shingles"]).to_numpy()
+        sets, own_set = np.split(codes, np.cumsum(sizes)[:-1]), np.zeros(len(known), bool)
+        links = []
+        for document, row in zip(left, near, strict=True):
+            others = right[row]
+            others = others[group[others] != group[document]]
+            if not len(others):
+                continue
+            own_set[sets[document]] = True
+            starts = np.cumsum(sizes[others]) - sizes[others]
+            shared = np.add.reduceat(own_set[np.concatenate([sets[i] for i in others])], starts, dtype=np.int64)
+            own_set[sets[document]] = False
+            for other in others[shared * 100 >= similarity * 100 * (sizes[document] + sizes[others] - shared)]:
+                if group[other] != group[document]:
+                    links.append((ids[document], ids[other]))
+                    group[group == group[other]] = group[document]
+        found = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
     return blocks.groupBy("band", "x", "y").applyInArrow(compare, "a long, b long")
 
 
-def _between_groups(shared: DataFrame, signed: DataFrame, groups: DataFrame, similarity: float, small_bucket: int) -> DataFrame:
-    """Pairs ``(a, b)`` of documents that share a bucket but are in different groups: all that may be similar enough.
+def _pairs_between_groups(rows: DataFrame) -> DataFrame:
+    """All pairs ``(a, b)`` between groups within the small buckets of ``rows`` (``doc_id``, ``component``, ``band``)."""
+    lists = rows.groupBy("band").agg(F.collect_list(F.struct("doc_id", "component")).alias("all"))
+    later = F.filter("all", lambda y: (F.col("x.doc_id") < y["doc_id"]) & (F.col("x.component") != y["component"]))
+    pairs = lists.select(F.explode("all").alias("x"), "all").select("x", F.explode(later).alias("y"))
+    return pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+
+
+def _links_between_groups(shared: DataFrame, tried: DataFrame, groups: DataFrame, signed: DataFrame, docs: DataFrame, similarity: float, small_bucket: int) -> DataFrame:
+    """Links ``(a, b)`` that join the ``groups`` (``node``, ``component``) of documents sharing a bucket; none is missed.
 
-    ``shared`` has ``(doc_id, band)``, ``signed`` has ``(doc_id, registers)`` and ``groups`` has ``(node, component)``.
+    ``shared`` has ``(doc_id, band)``; the pairs ``(a, b)`` of ``tried`` have been compared before.
     """
     named = shared.select("doc_id", "band").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     found = _in_several_groups(named.withColumn("component", F.coalesce("component", "doc_id"))).checkpoint()
     few, large = found.where(F.col("n") <= small_bucket), found.where(F.col("n") > small_bucket).drop("n")
-    lists = few.groupBy("band").agg(F.collect_list(F.struct("doc_id", "component")).alias("all"))
-    pairs = lists.select(F.explode("all").alias("x"), "all").select("x", F.explode(F.filter("all", lambda y: (F.col("x.doc_id") < y["doc_id"]) & (F.col("x.component") != y["component"]))).alias("y"))
-    pairs = pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
-    if not large.isEmpty():
-        pairs = pairs.unionByName(_compare_blocks(large, signed, similarity))
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    before = tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    links = _linked(_pairs_between_groups(few).join(before, ["a", "b"], "left_anti").checkpoint(), signed, docs, similarity)
+    return links if large.isEmpty() else links.unionByName(_links_in_blocks(large, signed, docs, similarity))
 
 
 def near_copies(docs: DataFrame, similarity: float = 0.75, small_bucket: int = 32) -> DataFrame:
@@ -240,16 +264,14 @@ def near_copies(docs: DataFrame, similarity: float = 0.75, small_bucket: int = 3
     named = attach_groups(signed.select("doc_id", "n_shingles", "set_key"), classes, "set_key", "copies", spread="doc_id")
     named = named.select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")).checkpoint()
     firsts = small(classes.select(F.col("first").alias("doc_id")))
-    single = signed.join(firsts, "doc_id", "left_semi").select("doc_id", "registers", "bands")
+    single = signed.join(firsts, "doc_id", "left_semi").select("doc_id", "n_shingles", "registers", "bands")
     shared = _shared_buckets(single.select("doc_id", F.explode("bands").alias("band"))).checkpoint()
     tried = _around_centres(shared).checkpoint()
     links = _linked(tried, single, docs, similarity).checkpoint()
     groups = components_of_pairs(links).checkpoint()
-    more = _between_groups(shared, single, groups, similarity, small_bucket)
-    more = more.join(tried, ["a", "b"], "left_anti").checkpoint()
-    if not more.isEmpty():
-        found = _linked(more, single, docs, similarity).checkpoint()
-        groups = components_of_pairs(groups.toDF("a", "b").unionByName(found)) if not found.isEmpty() else groups
+    found = _links_between_groups(shared, tried, groups, single, docs, similarity, small_bucket).checkpoint()
+    if not found.isEmpty():
+        groups = components_of_pairs(groups.toDF("a", "b").unionByName(found))
     sizes = groups.select(F.col("node").alias("first"), "component").join(named.groupBy("first").agg(F.count(F.lit(1)).alias("n")), "first")
     result = attach_groups(named, sizes, "first", "n", spread="doc_id")
     component = F.coalesce("component", "first")
