@@ -1,13 +1,13 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share a template. Their DOM trees are laid over each other, with repeated siblings (paragraphs,
-list items) as one repeated node. A node whose text is the same on nearly all pages belongs to the template; a node
-whose text varies is a slot. Together they are the host's wrapper.
+Pages of one host share a template. A block of text (a heading, a paragraph, a line of a ``div``) that stands at the same
+place of the DOM tree on nearly all pages that have this place is the template's; all other blocks are slots. The template's
+blocks, in page order, are the host's wrapper.
 
-A page's own article or main element is its article. On other pages the tree is aligned with the host's wrapper by simple
-tree matching, and all text is kept but the template's: text that the wrapper has at the same node. Menus, headers,
-footers, sidebars, notices, adverts, forms and reader comments vary too; they are known by their elements and class names
-and never count as content.
+Each page's tree is aligned with its host's wrapper by simple tree matching, and the blocks matched are dropped, inside
+article elements too. What is left of the page's article or main element is its text or, without such an element, what is
+left of the page. Menus, headers, footers, sidebars, notices, adverts, forms and reader comments vary too; they are known by
+their elements and by the names of containers, and never count as content.
 
 The statistics are partial aggregates over small rows, so a host with a third of all pages is no burden. Pages meet
 their wrapper by broadcast, or beyond a checked size by a join that deals out hot hosts.
@@ -20,7 +20,6 @@ import html
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,7 +30,7 @@ from photoledger.operators.skew import attach_groups
 from photoledger.session import work_root
 
 BROADCAST_HOSTS = 20_000  # wrappers sent to every task: about 2 kB each
-SAME = 0.9  # share of a host's pages on which a template node has the same text
+SAME = 0.9  # share of the pages with some place on which a template's text stands there
 MIN_PAGES = 8  # a template shows only over this many pages
 
 _TOKEN = re.compile(
@@ -39,7 +38,8 @@ _TOKEN = re.compile(
     r"|<(/?)([a-z][a-z0-9:-]*+)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[/!?a-z][^>]*+>?",
     re.IGNORECASE | re.DOTALL,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+BREAK = "\x1f"  # between blocks; white space to ``str.split``
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
@@ -57,19 +57,26 @@ ASIDE_WORDS = frozenset(
     "subscribe signup menu nav navbar navigation breadcrumb breadcrumbs sidebar complementary widget related recommended share sharing social comment "
     "comments disqus replies respond masthead footer contentinfo login search pagination pager".split()
 )
+#: Words that may stand beside those in an id. Other ids, such as those made from a heading's text, say nothing.
+PLACE_WORDS = frozenset("top bottom left right main inner outer site page area bar block box container content list section wrapper".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 pre".split())
 _ARTICLE = frozenset("article main".split())
 
 
-class Node(NamedTuple):
-    """A node of a wrapper: its label path, whether its text is the template's, and the hash of its usual text."""
-
-    path: str
-    constant: bool
-    text: int
+def _marks(tag: str, attributes: str) -> list[str]:
+    """The words in an element's names that mark it as a part beside the article. Only containers can be such parts."""
+    if not attributes or tag in _INLINE or tag in _HEADINGS:
+        return []
+    found: set[str] = set()
+    for name, *values in _NAMES.findall(attributes):
+        words = set(re.findall("[a-z]+", "".join(values).lower()))
+        if name.lower() != "id" or words <= ASIDE_WORDS | PLACE_WORDS:
+            found |= words & ASIDE_WORDS
+    return sorted(found)
 
 
 def segments(page: str) -> list[tuple[str, str]]:
-    """``(label path, text)`` in page order. A block begins and ends with a space; inline elements add nothing."""
+    """``(label path, text)`` in page order. ``BREAK`` stands between blocks; inline elements add nothing."""
     out: list[tuple[str, str]] = []
     tags, paths, at = [""], [""], 0
     for token in _TOKEN.finditer(page):
@@ -80,7 +87,7 @@ def segments(page: str) -> list[tuple[str, str]]:
             continue
         tag = token[3].lower()
         if tag not in _INLINE:
-            out.append((paths[-1], " "))
+            out.append((paths[-1], BREAK))
         if token[2]:
             if tag in tags:
                 while tags.pop() != tag:
@@ -96,18 +103,27 @@ def segments(page: str) -> list[tuple[str, str]]:
                 break
             if tags[i] in _HOLDS:
                 break
-        names = " ".join("".join(x) for x in _NAMES.findall(token[4])).lower() if token[4] else ""
-        marks = ASIDE_WORDS.intersection(re.findall("[a-z]+", names)) if names else ()
         tags.append(tag)
-        if tag in _INLINE and not marks:
-            paths.append(paths[-1])
-        else:
-            paths.append(f"{paths[-1]}/{tag}" + "".join(f".{m}" for m in sorted(marks)))
+        paths.append(paths[-1] if tag in _INLINE else f"{paths[-1]}/{tag}" + "".join(f".{m}" for m in _marks(tag, token[4])))
     if at < len(page):
         out.append((paths[-1], html.unescape(page[at:])))
     return out
 
 
+def blocks(page: str) -> list[tuple[str, str]]:
+    """``(label path, text)`` of every block with text that is not in a part beside the article. White space is single spaces."""
+    out, run, place = [], [], ""
+    for path, text in [*segments(page), ("", BREAK)]:
+        if text != BREAK:
+            run.append(text)
+            place = path
+        elif run:
+            if (whole := " ".join("".join(run).split())) and not beside(place):
+                out.append((place, whole))
+            run = []
+    return out
+
+
 @lru_cache(100_000)
 def beside(path: str) -> bool:
     """Whether a node is in a part that is never article text."""
@@ -156,40 +172,47 @@ def _article(held: dict[str, int]) -> str:
     return max(named, key=lambda p: (inside[p], -len(p)), default="")
 
 
+def _leaf(path: str, text: str) -> str:
+    """A block as a node of the tree: its text's hash below its label path."""
+    return f"{path}/{hash_text(text)}"
+
+
 @lru_cache(20_000)
-def plan(paths: tuple[str, ...], wrapper: tuple[Node, ...]) -> dict[str, int]:
-    """For a page with text at ``paths``: the nodes it shares with the template, and the hashes of the template's text there."""
-    _, shared = match_trees(_tree(paths), _tree(tuple(n.path for n in wrapper)))
-    aligned = set(shared)
-    return {n.path: n.text for n in wrapper if n.constant and n.path in aligned}
+def template_leaves(leaves: tuple[str, ...], wrapper: tuple[str, ...]) -> frozenset[str]:
+    """Those ``leaves`` of a page that align with its host's wrapper."""
+    return frozenset(match_trees(_tree(leaves), _tree(wrapper))[1])
 
 
-def main_text(page: str | None, wrapper: tuple[Node, ...] = ()) -> str:
-    """The article of one page: blocks in page order, white space as single spaces. Empty if there is none."""
-    found = [(path, text) for path, text in segments(page or "") if not beside(path)]
-    own: dict[str, str] = {}
+def main_text(page: str | None, wrapper: tuple[str, ...] = ()) -> str:
+    """The article of one page: blocks in page order, joined by single spaces. Empty if there is none.
+
+    An article element most of whose text is the template's is kept whole: many pages of the host repeat this article.
+    """
+    found = blocks(page or "")
+    held: dict[str, int] = {}
     for path, text in found:
-        if not text.isspace():
-            own[path] = own.get(path, "") + text
-    if article := _article({path: len(text) for path, text in own.items()}):
-        inside = [text for path, text in found if path == article or path.startswith(f"{article}/")]
-        return " ".join("".join(inside).split())
-    usual = plan(tuple(own), wrapper) if wrapper else {}
-    template = {path for path, text in usual.items() if path in own and hash_text(own[path]) == text}
-    text = " ".join("".join(text for path, text in found if path not in template).split())
-    return text or " ".join("".join(text for _, text in found).split())
+        held[path] = held.get(path, 0) + len(text)
+    article = _article(held)
+    inside = [(path, text) for path, text in found if path == article or path.startswith(f"{article}/")]
+    own = inside
+    if wrapper:
+        known, leaves = set(wrapper), [_leaf(*block) for block in inside]
+        template = template_leaves(tuple(leaf for leaf in leaves if leaf in known), wrapper)
+        own = [block for block, leaf in zip(inside, leaves, strict=True) if leaf not in template]
+    if article and 2 * sum(len(text) for _, text in own) < sum(len(text) for _, text in inside):
+        own = inside
+    return " ".join(text for _, text in own)
 
 
 def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    node = pa.struct([("path", pa.string()), ("place", pa.int32()), ("text", pa.int64())])
+    node = pa.struct([("path", pa.string()), ("place", pa.int32()), ("leaf", pa.string())])
     for batch in batches:
         rows = []
         for page in batch["html"]:
-            texts: dict[str, list[str]] = {}
-            for path, text in segments(page.as_py() or ""):
-                if not text.isspace():
-                    texts.setdefault(path, []).append(text)
-            rows.append([{"path": p, "place": i, "text": hash_text("".join(t))} for i, (p, t) in enumerate(texts.items())])
+            found = blocks(page.as_py() or "")
+            nodes = {path: {"path": path, "place": None, "leaf": None} for path, _ in found}
+            nodes |= {leaf: {"path": path, "place": i, "leaf": leaf} for i, (path, text) in enumerate(found) for leaf in [_leaf(path, text)]}
+            rows.append(list(nodes.values()))
         yield pa.RecordBatch.from_arrays([batch["host"], pa.array(rows, pa.list_(node))], names=["host", "nodes"])
 
 
@@ -199,29 +222,29 @@ def hash_text(text: str) -> int:
 
 
 def wrappers(pages: DataFrame) -> DataFrame:
-    """``(host, pages, nodes)``: the wrapper of every host in ``pages`` (``host``, ``html``).
+    """``(host, pages, leaves)``: the wrapper of every host in ``pages`` (``host``, ``html``) that has one, in page order.
 
-    It has the nodes that at least half of the host's pages share, in page order.
+    A host whose pages hold hardly anything else has none: its pages are copies of each other.
     """
-    outlines = pages.select("host", "html").mapInArrow(
-        _outline, "host string, nodes array<struct<path:string,place:int,text:long>>"
-    )
+    outlines = pages.select("host", "html").mapInArrow(_outline, "host string, nodes array<struct<path:string,place:int,leaf:string>>")
     nodes = outlines.select("host", F.explode("nodes").alias("n")).select("host", "n.*")
-    texts = nodes.groupBy("host", "path", "text").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("place"))
-    paths = texts.groupBy("host", "path").agg(F.sum("n").alias("n"), F.max(F.struct("n", "text")).alias("most"), F.min("place").alias("place"))
+    counts = nodes.groupBy("host", "path", "leaf").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("place"))
+    counts = counts.withColumn("at", F.concat_ws(" ", "host", "path")).checkpoint()
+    places = counts.where("leaf is null").select("at", F.col("n").alias("seen"))
+    usual = attach_groups(counts.where(F.col("leaf").isNotNull() & (F.col("n") >= MIN_PAGES)), places, "at", "seen", spread="leaf").where(F.col("n") >= SAME * F.col("seen"))
+    found = usual.groupBy("host").agg(F.sum("n").alias("fixed"), F.array_sort(F.collect_list(F.struct("place", "leaf"))).alias("nodes"))
+    blocks_of = counts.where("leaf is not null").groupBy("host").agg(F.sum("n").alias("all"))
     sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    common = paths.join(sizes, "host").where("n * 2 >= pages")
-    constant = (F.col("n") >= MIN_PAGES) & (F.col("most.n") >= SAME * F.col("n"))
-    node = F.struct("place", "path", constant.alias("constant"), F.col("most.text").alias("text"))
-    return common.groupBy("host").agg(F.max("pages").alias("pages"), F.array_sort(F.collect_list(node)).alias("nodes"))
+    found = found.join(blocks_of, "host").join(sizes, "host").where(F.col("all") - F.col("fixed") >= F.col("pages") / 2)
+    return found.select("host", "pages", F.col("nodes.leaf").alias("leaves"))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, wrapper, last = [], (), None
-        for page, nodes in zip(batch["html"], batch["nodes"], strict=True):
-            if nodes != last:
-                last, wrapper = nodes, tuple(Node(n["path"], n["constant"], n["text"]) for n in nodes.as_py() or ())
+        for page, leaves in zip(batch["html"], batch["leaves"], strict=True):
+            if leaves != last:
+                last, wrapper = leaves, tuple(leaves.as_py() or ())
             texts.append(main_text(page.as_py(), wrapper))
         yield pa.RecordBatch.from_arrays(
             [batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], names=["page_id", "url", "text", "n_chars"]
@@ -232,7 +255,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """``(page_id, url, text, n_chars)`` for every row of ``pages`` (``page_id``, ``url``, ``html``).
 
     NULL or empty pages, and pages without an article, have an empty text. Pages with a NULL or odd URL are treated as
-    one host. ``n_chars`` counts code points.
+    one host. Repeated rows each get their text. ``n_chars`` counts code points.
     """
     work_root(pages.sparkSession)
     pages = pages.select("page_id", "url", "html", host_and_path(F.col("url"))[0].alias("host"))
@@ -241,4 +264,4 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         joined = pages.join(F.broadcast(found.drop("pages")), "host", "left")
     else:
         joined = attach_groups(pages, found, "host", "pages", spread="page_id")
-    return joined.select("page_id", "url", "html", "nodes").mapInArrow(_extract, "page_id long, url string, text string, n_chars long")
+    return joined.select("page_id", "url", "html", "leaves").mapInArrow(_extract, "page_id long, url string, text string, n_chars long")
