@@ -61,7 +61,7 @@ def poisson_steps(rate: Column) -> Column:
 
 def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 17) -> DataFrame:
     """``docs`` repeated by the rates of their sources, in a new global order, with the column ``copy``
-    (1, 2, ... for the repetitions of one document).
+    (1, 2, ... for the repetitions of one document) in place of any earlier one.
 
     ``rates`` is one row per source (see ``repetition_rates``). Documents of one ``doc_id`` are repeated
     alike. Columns of ``docs`` keep their names and order.
@@ -76,6 +76,6 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 17) -> DataFrame:
     below = lambda j: F.size(F.filter("_steps", lambda p: p <= uniform(seed, F.col("doc_id"), j)))
     times = F.aggregate(F.sequence(F.lit(1), F.col("_draws")), F.lit(0), lambda n, j: n + below(j))
     copies = planned.withColumn("_times", times).where("_times > 0")
-    copies = copies.select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), F.col("_times"))).alias("copy"))
+    copies = copies.select(*[docs[c] for c in docs.columns if c != "copy"], F.explode(F.sequence(F.lit(1), F.col("_times"))).alias("copy"))
     order = F.xxhash64(F.lit(seed + 1), "doc_id", "copy")
     return copies.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order").drop("_order")

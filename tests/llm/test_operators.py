@@ -54,7 +54,8 @@ def test_directory_splits_only_overfull_buckets(spark):
     assert min(r.depth for r in rows) == 1 and max(r.depth for r in rows) == 12
 
 
-def test_near_copies_match_all_pairs(spark):
+@pytest.mark.parametrize("small_bucket", [32, 2])
+def test_near_copies_match_all_pairs(spark, small_bucket):
     rng = random.Random(3)
     base, texts = words(rng, 120), [None, "", "  ", "one two", "One  two", "a b c d e"]
     for edits in [0, 0, *range(1, 25)]:  # a group around one text, with members at the limit
@@ -73,7 +74,7 @@ def test_near_copies_match_all_pairs(spark):
             for j, b in enumerate(sets):
                 if a and b and 100 * len(a & b) >= 75 * len(a | b):
                     group[i] = group[j] = min(group[i], group[j])
-    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_dedup.near_copies(table(spark, texts)).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_dedup.near_copies(table(spark, texts), small_bucket=small_bucket).collect()}
     assert got == {i: (len(sets[i]), group[i], group[i] == i) for i in range(len(texts))}
     assert near_dedup.near_copies(table(spark, []).limit(0)).count() == 0
 
@@ -121,6 +122,7 @@ def test_mixing_follows_target_weights(spark):
     docs = docs.withColumn("doc_id", F.monotonically_increasing_id())
     mixed = mixing.mix_sources(docs, mixing.repetition_rates(docs))
     assert mixed.columns == [*docs.columns, "copy"]
+    assert mixing.mix_sources(mixed, mixing.repetition_rates(mixed)).columns == mixed.columns
     shares = {r["source"]: r["count"] for r in mixed.groupBy("source").count().collect()}
     assert shares["big"] == pytest.approx(750, abs=100) and shares[None] == pytest.approx(250, abs=60) and "none" not in shares
     rates = spark.createDataFrame([("big", 40.0)], "source string, rate double")
@@ -255,3 +257,19 @@ def test_main_text_keeps_what_stands_beside_the_longest_part(spark):
     got = {r.page_id: r.text for r in page_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert got[3] == "Day 3 Title 3 " + " ".join(["Long body 3."] * 40)
     assert got[30] == "Head 30 Real text 30" and got[31] == "Day 31 Other text 31"
+
+
+def test_main_text_without_the_template(spark):
+    """Made-up hosts: template text inside and outside article elements, names made from headings, and copies of one page."""
+    story = "<div>Welcome to our site</div><div>Story {0} begins.</div><div>And ends {0}.</div>"
+    inside = "<article><p>Read this first</p><h2 id=related-work>Related {0}</h2><h2 id='search'>Search {0}</h2><p>Use <code class=menu-item>x{0}</code>.</p></article>"
+    hosts = {"a": [story.format(i) for i in range(12)] + ["<div>Welcome to our site</div>"], "b": [inside.format(i) for i in range(12)]}
+    hosts |= {"c": [story.format(0)] * 12, "d": [inside.format(0)] * 12}
+    pages = [(f"http://{host}.example/{i}", page) for host, found in hosts.items() for i, page in enumerate(found)]
+    table = spark.createDataFrame([(i, *page, "x") for i, page in enumerate(pages)], "page_id long, url string, html string, host string")
+    got = {r.url[7:]: r.text for r in page_text.extract_main_text(table).collect()}
+    assert got["a.example/3"] == "Story 3 begins. And ends 3." and got["a.example/12"] == ""
+    assert got["b.example/4"] == "Related 4 Search 4 Use x4."
+    assert got["c.example/5"] == "Welcome to our site Story 0 begins. And ends 0."
+    assert got["d.example/5"] == "Read this first Related 0 Search 0 Use x0."
+    assert page_text.extract_main_text(table.limit(0)).count() == 0
