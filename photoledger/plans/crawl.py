@@ -128,15 +128,16 @@ def parse_post_dates(extracted: DataFrame) -> DataFrame:
     )
 
 
-def incoming_posts(parsed: DataFrame) -> DataFrame:
+def incoming_posts(parsed: DataFrame, *more: str) -> DataFrame:
     """Post rows as the crawl states them: ``(url, title, date_published, date_modified, tags)``
-    for every valid post page, from one parse of each page."""
+    for every valid post page, from one parse of each page, and the columns ``more`` of ``parsed``."""
     return parsed.where(F.col("has_body") & F.col("has_title")).select(
         "url",
         "title",
         parse_post_date(F.col("published_raw")).alias("date_published"),
         parse_post_date(F.col("modified_raw")).alias("date_modified"),
         "tags",
+        *more,
     )
 
 

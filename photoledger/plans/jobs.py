@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from photoledger.operators import merge
 from photoledger.operators.photos import latest_probes
 from photoledger import streaming
-from photoledger.plans import crawl, images, ingest, profiles, repair, reports, scheduled
+from photoledger.plans import crawl, history, images, ingest, profiles, repair, reports, scheduled
 from photoledger.session import ensure_utc, new_run_folder, work_root
 from photoledger.sources import TableStore, read_table, snapshot, table_path
 
@@ -504,3 +504,28 @@ def image_url_case_variants(spark: SparkSession, root: str) -> DataFrame:
     """Over the stored images and those of the older store."""
     image, older = tables(spark, root, "image", "older_image")
     return profiles.image_url_case_variants(image.unionByName(older))
+
+
+def merge_older_images(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Merge the older store's image rows into the stored ones; each picture of a post stays once."""
+    (older,) = tables(spark, root, "older_image")
+    return repair.merge_older_images(_open_store(spark, root, "merge", store), older)
+
+
+def photo_cube(spark: SparkSession, root: str) -> DataFrame:
+    image, post = tables(spark, root, "image", "post")
+    return reports.photo_cube(image, post)
+
+
+def _both_crawls(spark: SparkSession, root: str) -> DataFrame:
+    first, second = tables(spark, root, "crawled_pages", "second_pages")
+    return first.unionByName(second)
+
+
+def post_versions(spark: SparkSession, root: str) -> DataFrame:
+    return history.post_versions(_both_crawls(spark, root))
+
+
+def date_undated_posts(spark: SparkSession, root: str) -> DataFrame:
+    post, image = tables(spark, root, "post", "image")
+    return history.date_undated_posts(_both_crawls(spark, root), post, image)

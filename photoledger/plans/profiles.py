@@ -303,18 +303,23 @@ def suspect_capture_times(image: DataFrame, post: DataFrame, default_dates=("200
 _URL_PARTS = r"(?s)\A(?:(.*?://)([^/?#]*))?([^?#]*?)(\.[^./?#]*)?([?#].*)?\z"
 
 
+def plain_case_url(url: str = "url") -> Column:
+    """The URL with host and file extension in lower case (A to Z) and all else as written."""
+    parts = [F.regexp_extract(url, _URL_PARTS, i) for i in range(1, 6)]
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    for i in (1, 3):
+        parts[i] = F.translate(parts[i], upper, upper.lower())
+    return F.concat(*parts)
+
+
 def image_url_case_variants(image: DataFrame) -> DataFrame:
     """Image URLs of one post that differ only in the case of host or file extension, so that one picture
     is stored as several: ``(post_id, url, group_url, variants)``, where ``group_url`` has both in lower
     case (A to Z) and ``variants`` counts the different URLs of the group."""
-    parts = [F.regexp_extract("url", _URL_PARTS, i) for i in range(1, 6)]
-    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    for i in (1, 3):
-        parts[i] = F.translate(parts[i], upper, upper.lower())
     urls = image.where(F.col("url").isNotNull()).select("post_id", "url").distinct()
     group = Window.partitionBy("post_id", "group_url")
     return (
-        urls.withColumn("group_url", F.concat(*parts))
+        urls.withColumn("group_url", plain_case_url())
         .withColumn("variants", F.count(F.lit(1)).over(group))
         .where(F.col("variants") >= 2)
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from photoledger import schemas
 from photoledger.operators.skew import attach_groups
 from photoledger.plans.ingest import ConstraintError
-from photoledger.plans.profiles import constraint_violations
+from photoledger.plans.profiles import constraint_violations, plain_case_url
 from photoledger.sources.store import TableStore
 
 
@@ -111,3 +111,25 @@ def repair_stored_tables(store: TableStore) -> DataFrame:
             )
         )
     )
+
+
+def merge_older_images(store: TableStore, older: DataFrame) -> DataFrame:
+    """Merge the rows of ``older`` into the ``image`` table of ``store`` so that each picture of a post is stored once.
+
+    Addresses of one post that differ only in the case of host or extension are one picture. Its stored row with the
+    smallest ``id`` stays as it is; a picture that only ``older`` has is added. All other rows are first written whole to
+    ``image_merged``. Returns the image table as written, with ``merged``, the rows set aside for each picture. Merging
+    the same rows again changes nothing.
+    """
+    version = store.version("image")
+    rows = store.read("image").withColumn("_older", F.lit(False)).unionByName(older.select(*schemas.IMAGE_COLUMNS).withColumn("_older", F.lit(True)))
+    whole = F.col("post_id").isNotNull() & F.col("url").isNotNull()
+    rows = rows.withColumn("_picture", F.when(whole, F.struct("post_id", plain_case_url().alias("url")))).withColumn("_row", F.struct("_older", "id"))
+    repeated = rows.where(whole).groupBy("_picture").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    marked = attach_groups(rows, repeated, "_picture", "_n", spread="id").withColumn("_stays", F.coalesce(F.col("_row") == F.col("_first"), F.lit(True)))
+    marked = marked.checkpoint()
+    _set_aside(store, "image_merged", marked.where(~F.col("_stays")).select(*schemas.IMAGE_COLUMNS, F.col("_first.id").alias("kept_id")))
+    merged = F.coalesce(F.col("_n") - 1, F.lit(0)).alias("merged")
+    folder = store.write("image", marked.where("_stays").select(*schemas.IMAGE_COLUMNS, merged))
+    store.switch("image", folder, version)
+    return store.spark.read.parquet(folder)

@@ -367,3 +367,23 @@ def report_changes(old: tuple[DataFrame, DataFrame], new: tuple[DataFrame, DataF
         "report", "row_key", "year", "change",
         F.col("_c.name").alias("column_name"), F.col("_c.old").alias("old_value"), F.col("_c.new").alias("new_value"),
     )
+
+
+CUBE = ("year", "exif_camera_model", "exif_iso", "image_size")
+
+
+def photo_cube(image: DataFrame, post: DataFrame) -> DataFrame:
+    """Photos, different files and different posts for every combination of publication year, camera, ISO and image
+    size, with all subtotals.
+
+    ``dims`` names the columns that a row is grouped by, so that a NULL value can be told from a subtotal. Spark
+    counts different values in two steps spread by value, so the grand total is no task's burden.
+    """
+    photos = images_with_posts(image.select("post_id", "url", "width", "height", *CUBE[1:3]), post).select(
+        utc_year("date_published").alias("year"), *CUBE[1:3], size_label("width", "height").alias("image_size"), "url", "post_id"
+    )
+    dims = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE])
+    counts = photos.cube(*CUBE).agg(
+        dims.alias("dims"), F.count(F.lit(1)).alias("photos"), F.count_distinct("url").alias("files"), F.count_distinct("post_id").alias("posts")
+    )
+    return counts.select("dims", *CUBE, "photos", "files", "posts")
