@@ -98,9 +98,11 @@ def _scan(phrases: Mapping[str, str], templates: tuple[tuple[str, str], ...]):
         joined = b" " + b" ".join(words) + b" "
         places, base, labels, full = [], set(), set(), 0
         for phrase, label in wanted:
-            at = joined.find(phrase)
+            at, counted, before = joined.find(phrase), 0, -1
             while at >= 0:
-                places.append(joined.count(b" ", 0, at + 1) - 1)
+                before += joined.count(b" ", counted, at + 1)
+                counted = at + 1
+                places.append(before)
                 base.add(label)
                 at = joined.find(phrase, at + 1)
         if any(a in joined for a in anchors):
