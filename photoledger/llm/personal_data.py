@@ -27,7 +27,7 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9]){12,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: Numbers of 8 digits or more, and strings of 20 characters or more that hold a digit.
-CANDIDATE = r"(?<![A-Za-z0-9_.+-])(?:[0-9]{8,}+|(?=[A-Za-z_-]{0,19}[0-9])[A-Za-z0-9_-]{20,}+)(?![A-Za-z0-9_@]|\.[0-9])"
+CANDIDATE = r"(?<![A-Za-z0-9_.+-])(?:[0-9]{8,}+|(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{20,}+)(?![A-Za-z0-9_@]|\.[0-9])"
 
 #: Words that announce a secret or an account, and words that announce other numbers.
 SECRET_WORDS = ("token", "key", "secret", "password", "passwd", "pwd", "auth", "bearer", "card", "account", "iban", "passport", "ssn", "pin", "license", "tax", "phone", "tel", "mobile")

@@ -273,3 +273,17 @@ def test_main_text_without_the_template(spark):
     assert got["c.example/5"] == "Welcome to our site Story 0 begins. And ends 0."
     assert got["d.example/5"] == "Read this first Related 0 Search 0 Use x0."
     assert page_text.extract_main_text(table.limit(0)).count() == 0
+
+
+def test_many_notices_in_one_text(spark):
+    text = "x Apache License, Version 2. " + "Under the MIT License; " * 80_000
+    row = licenses.license_notices(table(spark, [text])).first()
+    assert (row.n_words, row.n_base, row.first_word, row.last_word) == (320_005, 80_001, 1, 320_001)
+    assert row.base_labels == "apache-2,mit"
+
+
+def test_long_strings_are_candidates_wherever_their_digits_stand():
+    """Made-up strings."""
+    found = lambda text: re.findall(pii.CANDIDATE, text)
+    late = "abcdefghijklmnopqrstuvwxyz0123456789"
+    assert found(f"key {late} end") == [late] and found("abcdefghijklmnopqrstuvwxyz") == []
