@@ -8,6 +8,8 @@ return the tables as written.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from photoledger import streaming
 from photoledger.plans import crawl, history, images, ingest, profiles, repair, reports, scheduled
 from photoledger.session import ensure_utc, new_run_folder, work_root
 from photoledger.sources import TableStore, read_table, snapshot, table_path
+from photoledger.streaming import ArchiveStream
 
 
 def tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -472,6 +475,26 @@ def stream_cameras_stat(spark: SparkSession, root: str) -> DataFrame:
     return reports.cameras_stat(merge.stored_images_by_key(store.read("image")), store.read("post"))
 
 
+def stream_ingest_archive(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Stream the pages and the downloads of both crawls into one store, and return its posts with their numbers of images.
+
+    The store and the progress of both streams lie in the folder ``store``, by default one below the work root that
+    belongs to ``root``. Running again continues there with what has arrived since."""
+    folder = store or f"{work_root(spark)}/archive-{hashlib.sha256(root.encode()).hexdigest()[:16]}"
+    pages, more_pages = tables(spark, root, "crawled_pages", "second_pages")
+    archive = ArchiveStream(_open_store(spark, root, "archive", folder), pages.unionByName(more_pages))
+    archive.start()
+
+    def both(first: str, second: str) -> DataFrame:
+        return streaming.read_stream(spark, table_path(root, first), first).unionByName(
+            streaming.read_stream(spark, table_path(root, second), first)
+        )
+
+    streaming.run_stream(both("crawled_pages", "second_pages"), archive.merge_pages, f"{folder}/_pages_progress")
+    streaming.run_stream(both("image_blobs", "second_blobs"), archive.merge_downloads, f"{folder}/_downloads_progress")
+    return archive.posts_with_images()
+
+
 def publish_reports(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Compute all default reports and publish them in ``store`` (default: the work root's ``reports`` folder), in
     place of the earlier ones there."""

@@ -60,7 +60,7 @@ def mark_images(image: DataFrame, marked_posts: DataFrame) -> DataFrame:
     )
 
 
-def _set_aside(store: TableStore, name: str, rows: DataFrame) -> None:
+def set_aside(store: TableStore, name: str, rows: DataFrame) -> None:
     """Add ``rows`` to the quarantine table ``name``, except those that a stopped repair has already put there."""
     if store.exists(name):
         columns = [F.col(c).eqNullSafe(F.col(f"_there_{c}")) for c in rows.columns]
@@ -83,8 +83,8 @@ def repair_stored_tables(store: TableStore) -> DataFrame:
     posts = mark_posts(store.read("post")).checkpoint()
     images = mark_images(store.read("image"), posts).checkpoint()
     bad_posts, bad_images = (rows.where(F.col("rule").isNotNull()) for rows in (posts, images))
-    _set_aside(store, "post_quarantine", bad_posts)
-    _set_aside(store, "image_quarantine", bad_images.drop("new_post_id"))
+    set_aside(store, "post_quarantine", bad_posts)
+    set_aside(store, "image_quarantine", bad_images.drop("new_post_id"))
 
     kept_images = images.where(F.col("rule").isNull()).withColumn("post_id", F.col("new_post_id"))
     folders = {
@@ -128,7 +128,7 @@ def merge_older_images(store: TableStore, older: DataFrame) -> DataFrame:
     repeated = rows.where(whole).groupBy("_picture").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
     marked = attach_groups(rows, repeated, "_picture", "_n", spread="id").withColumn("_stays", F.coalesce(F.col("_row") == F.col("_first"), F.lit(True)))
     marked = marked.checkpoint()
-    _set_aside(store, "image_merged", marked.where(~F.col("_stays")).select(*schemas.IMAGE_COLUMNS, F.col("_first.id").alias("kept_id")))
+    set_aside(store, "image_merged", marked.where(~F.col("_stays")).select(*schemas.IMAGE_COLUMNS, F.col("_first.id").alias("kept_id")))
     merged = F.coalesce(F.col("_n") - 1, F.lit(0)).alias("merged")
     folder = store.write("image", marked.where("_stays").select(*schemas.IMAGE_COLUMNS, merged))
     store.switch("image", folder, version)

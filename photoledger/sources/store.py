@@ -164,8 +164,9 @@ class TableStore:
         if self.spark.read.schema(df.schema).parquet(folder).limit(1).count() == 0:
             self._fs.delete(self._Path(folder), True)  # the empty folder this call just wrote
             return self.read(name, None if current else df.schema)
+        self._written.setdefault(name, []).append(folder)
         self._switch(name, current + [folder], expected)
-        return self.read(name)
+        return self.read(name, None if name in schemas.BY_NAME else df.schema)
 
     def share(self, name: str, source: str) -> None:
         """Make ``name`` a new version holding exactly the folders of ``source``. Folders are never
@@ -199,6 +200,7 @@ class TableStore:
             leaf = status.getPath().getName()
             if status.isDirectory() and leaf.startswith(f"{BUCKET}="):
                 written.append(f"{folder}/{leaf}")
+        self._written.setdefault(name, []).extend(written)
         self._switch(name, keep + sorted(written), expected)
 
 

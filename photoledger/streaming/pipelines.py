@@ -231,9 +231,9 @@ class ImageAppendStream:
 
 
 def run_stream(stream: DataFrame, sink, checkpoint: str, available_now: bool = True):
-    """Start ``stream`` into ``sink.merge_batch`` with a checkpoint; with ``available_now`` process
-    everything present and stop."""
-    writer = stream.writeStream.foreachBatch(sink.merge_batch).option("checkpointLocation", checkpoint)
+    """Start ``stream`` into ``sink``, a merge function or an object with ``merge_batch``, with a checkpoint; with
+    ``available_now`` process everything present and stop."""
+    writer = stream.writeStream.foreachBatch(getattr(sink, "merge_batch", sink)).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
