@@ -15,7 +15,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import chain
 
@@ -24,8 +24,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from photoledger.llm.rows import small
+from photoledger.llm.rows import BROADCAST_ROWS
 from photoledger.llm.text import BY_SYMBOL, pieces, words
+from photoledger.session import work_root
 
 MAX_ITEM_WORDS = 5_000_000  # words of a block of items, which the driver and each task can hold
 
@@ -184,10 +185,10 @@ def _joined(spans: Column) -> Column:
     return F.aggregate(F.array_sort(spans), F.array().cast(_SPANS), add)
 
 
-def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13, one_in: int = 20) -> DataFrame:
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13, one_in: int = 20, with_text_key: bool = False) -> DataFrame:
     """For every row of ``docs`` (``doc_id``, ``text``): its number of words, how many are hit, the number of
     items found, a digest of their sorted ids, ``contaminated`` (at least one in ``one_in`` words is hit), and the
-    hit ``spans`` in words.
+    hit ``spans`` in words; ``with_text_key`` adds ``text_key``, the SHA-256 of the text.
 
     A NULL text has no words; NULL or empty items have no windows. Items of more than ``MAX_ITEM_WORDS`` words together
     are searched in blocks, with one pass over ``docs`` for each.
@@ -195,7 +196,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13, one_
     items = (tuple(r) for r in benchmark.select("item_id", "text").toLocalIterator())
     blocks = item_blocks(items, window, MAX_ITEM_WORDS)
     first, second = next(blocks), next(blocks, None)
-    key = F.lit(None).cast("string") if second is None else F.sha2("text", 256)
+    key = F.sha2("text", 256) if with_text_key or second is not None else F.lit(None).cast("string")
     docs = docs.select("doc_id", key.alias("text_key"), "text")
     hits = _block_hits(docs, first, window)
     if second is not None:
@@ -205,14 +206,47 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13, one_
         again = again.agg(F.flatten(F.collect_set("spans")).alias("more_spans"), F.flatten(F.collect_set("items")).alias("more_items"))
         hits = hits.join(again, ["doc_id", "text_key"], "left")
         both = lambda name: F.when(F.col(f"more_{name}").isNull(), F.col(name)).otherwise(F.concat(name, f"more_{name}"))
-        hits = hits.select("doc_id", "n_words", _joined(both("spans")).alias("spans"), F.array_sort(F.array_distinct(both("items"))).alias("items"))
+        hits = hits.select("doc_id", "text_key", "n_words", _joined(both("spans")).alias("spans"), F.array_sort(F.array_distinct(both("items"))).alias("items"))
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-    hits = hits.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "spans")
+    hits = hits.select("doc_id", "text_key", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "spans")
     contaminated = (F.col("n_hit") > 0) & (F.col("n_hit") * one_in >= F.col("n_words"))
-    return hits.select("doc_id", "n_words", "n_hit", "n_items", "items_sha256", contaminated.alias("contaminated"), "spans")
+    more = ["text_key"] if with_text_key else []
+    return hits.select("doc_id", "n_words", "n_hit", "n_items", "items_sha256", contaminated.alias("contaminated"), "spans", *more)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the contaminated ones. Documents with fewer hits stay as they are."""
-    found = benchmark_hits(docs, benchmark).where("contaminated")
-    return docs.join(small(found.select("doc_id").distinct().checkpoint()), "doc_id", "left_anti").select(*docs.columns)
+def _without_spans(text: str, spans: Iterable[Mapping[str, int]]) -> str | None:
+    """``text`` without the words in ``spans`` and what stands between them; None if no word is left."""
+    places = [m.span() for m in _WORD.finditer(text)]
+    kept, at = [], 0
+    for span in spans:
+        kept.append(text[at : places[span["start"]][0]])
+        at = places[span["end"] - 1][1]
+    rest = "".join([*kept, text[at:]])
+    return rest if _WORD.search(rest) else None
+
+
+def cut_benchmark_text(docs: DataFrame, benchmark: DataFrame, length: str | None = None) -> DataFrame:
+    """``docs`` with the benchmark passages cut out of the ``text`` of contaminated ones.
+
+    A document of which no word is left goes. Those that are not contaminated stay as they are, short hits and NULL texts
+    included. ``length`` names a column with the characters of the text, which follows the cut. Rows that repeat a document
+    are treated alike; only texts that are cut are sent to Python again.
+    """
+    work_root(docs.sparkSession)
+    found = benchmark_hits(docs, benchmark, with_text_key=True).where("contaminated")
+    found = found.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("spans").alias("_spans"))
+    found = found.dropDuplicates(["_id", "_key"]).checkpoint()
+    held = found.agg(F.sum(F.size("_spans") + 5)).first()[0] or 0  # in units of a span's 16 bytes
+    found = F.broadcast(found) if held <= BROADCAST_ROWS else found
+
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        pairs = zip(texts, spans, strict=True)
+        return pa.array([_without_spans(t.as_py(), s.as_py()) if t.is_valid else None for t, s in pairs], pa.string())
+
+    same = docs["doc_id"].eqNullSafe(found["_id"]) & (F.sha2(docs["text"], 256) == found["_key"])
+    marked = docs.join(found, same, "left")
+    hit = F.col("_spans").isNotNull()
+    rest = marked.withColumn("_rest", cut(F.when(hit, docs["text"]), F.col("_spans"))).where(~hit | F.col("_rest").isNotNull())
+    new = {"text": F.col("_rest")} | ({length: F.char_length("_rest")} if length else {})
+    return rest.select(*[F.when(hit, new[c]).otherwise(docs[c]).alias(c) if c in new else docs[c] for c in docs.columns])

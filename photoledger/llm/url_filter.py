@@ -4,7 +4,8 @@ A rule is a regular expression over ``host`` + ``path`` with the literal tokens
 digits) that every match must contain whole. Counting over all URLs tells which of these tokens is the
 rarest; the rule is filed under it. A URL's own tokens then fetch the few candidate rules, and only
 those run their expressions. Judging needs no shuffle and no join: the index is one value that every
-task holds, an array of slots in which a token is found by its hash.
+task holds, an array of slots in which a token is found by its hash. Longer lists of rules are applied to the distinct
+URLs in blocks, one index after the other.
 """
 
 from __future__ import annotations
@@ -16,7 +17,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_RULES = 200_000  # the index is held by every task: about 200 bytes a rule
+from photoledger.operators.skew import attach_groups
+from photoledger.session import work_root
+
+MAX_RULES = 200_000  # rules of one index, which every task holds: about 200 bytes a rule
 
 
 class Rule(NamedTuple):
@@ -67,10 +71,11 @@ def _tokens(address: Column) -> Column:
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], otherwise: str = "allow") -> DataFrame:
     """``pages`` (with ``url``) plus ``host``, ``path``, ``rule`` and ``verdict``.
 
-    ``rule`` is NULL and ``verdict`` is ``otherwise`` where no rule fits, as for a NULL or empty URL.
+    ``rule`` is NULL and ``verdict`` is ``otherwise`` where no rule fits, as for a NULL or empty URL. Repeated rows are judged
+    alike.
     """
     if len(rules) > MAX_RULES:
-        raise ValueError(f"{len(rules)} rules; the index takes at most {MAX_RULES}")
+        return _judge_in_blocks(pages, rules, otherwise)
     spark = pages.sparkSession
     host, path = host_and_path(F.col("url"))
     pages = pages.select(*[c for c in pages.columns if c not in ("host", "path", "rule", "verdict")], host.alias("host"), path.alias("path"))
@@ -104,3 +109,19 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], otherwise: str = "allow"
     return pages.withColumn("_index", index).withColumn("_best", longest).select(
         *pages.columns, F.col("_best.name").alias("rule"), F.coalesce("_best.verdict", F.lit(otherwise)).alias("verdict")
     )
+
+
+def _judge_in_blocks(pages: DataFrame, rules: Sequence[Rule], otherwise: str) -> DataFrame:
+    """``judge_urls`` with an index for each ``MAX_RULES`` rules. Only URLs and their best rule so far are written between."""
+    work_root(pages.sparkSession)
+    urls = pages.groupBy("url").agg(F.count(F.lit(1)).alias("_rows"))
+    urls = urls.withColumn("_found", F.lit(None).cast("struct<n:int,name:string,verdict:string>")).checkpoint()
+    for start in range(0, len(rules), MAX_RULES):
+        judged = judge_urls(urls, rules[start : start + MAX_RULES], otherwise)
+        best = F.when(F.col("rule").isNotNull(), F.struct(F.length("rule").alias("n"), F.col("rule").alias("name"), "verdict"))
+        urls = judged.select("url", "_rows", F.greatest("_found", best).alias("_found")).checkpoint()
+    host, path = host_and_path(F.col("url"))
+    kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
+    numbered = pages.select(*kept, host.alias("host"), path.alias("path"), F.monotonically_increasing_id().alias("_row"))
+    found = attach_groups(numbered, urls, "url", "_rows", spread="_row")
+    return found.select(*kept, "host", "path", F.col("_found.name").alias("rule"), F.coalesce("_found.verdict", F.lit(otherwise)).alias("verdict"))
