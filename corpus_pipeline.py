@@ -31,9 +31,9 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that repeat benchmark items go."""
+    """Passages of benchmark items are cut out of the documents that they contaminate; one that is nothing else goes."""
     prepare_workers(spark)
-    return decontamination.drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return decontamination.cut_benchmark_text(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), length="n_chars")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
