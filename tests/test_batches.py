@@ -1,11 +1,15 @@
-"""Workers hand over the results of large pages in parts."""
+"""Workers hand over the results of large pages and downloads in parts."""
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 import pyarrow as pa
 
 from photoledger.operators.batches import in_parts
 from photoledger.operators.markup import Selectors, _parse_batches
+from photoledger.operators.photos import _probe_batches
+from tests import imagebytes as ib
 
 
 def test_slices_hold_every_row_once_and_in_order():
@@ -25,3 +29,13 @@ def test_large_listings_are_parsed_in_parts():
     table = pa.Table.from_batches(parts)
     assert table["kept"].to_pylist() == [1, 2, 3, 4]
     assert [len(links) for links in table["links"]] == [40_000] * 4
+
+
+def test_large_downloads_are_read_in_parts():
+    content = [ib.gif(n + 1, 1) + bytes(3_000_000) for n in range(4)]
+    batch = pa.record_batch({
+        "url": list("abcd"), "digest": list("abcd"), "content": content, "fetched_at": [datetime(2020, 1, 1, tzinfo=timezone.utc)] * 4,
+    })
+    parts = list(_probe_batches([batch]))
+    assert len(parts) > 1
+    assert pa.Table.from_batches(parts)["width"].to_pylist() == [1, 2, 3, 4]
