@@ -61,3 +61,18 @@ def test_fetch_worklist(spark):
         ("post", f"{site}/3.html", None), ("post", f"{site}/4.html", None),
         ("image", "http://img.example/a.jpg", 2), ("image", "http://img.example/b.jpg", 1),
     }
+
+
+def test_new_images_are_worked_out_once(spark, monkeypatch):
+    """The key checks and the write read the new rows; neither joins downloads and pages again."""
+    root = tempfile.mkdtemp(prefix="crawls-")
+    pages, blobs, post_path, image_path = setup(spark, os.path.join(root, "in"))
+    plans, check = [], ingest.check_keys
+
+    def seen(post, new_images, stored_images):
+        plans.append(new_images._jdf.queryExecution().optimizedPlan().toString())
+        check(post, new_images, stored_images)
+
+    monkeypatch.setattr(ingest, "check_keys", seen)
+    ingest.ingest(spark, pages, blobs, ingest.open_store(spark, os.path.join(root, "store"), post_path, image_path))
+    assert len(plans) == 1 and "Join" not in plans[0]
